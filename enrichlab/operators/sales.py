@@ -271,29 +271,16 @@ FEATURE_COLUMNS = [
 ]
 
 
-def entity_features(
-    sell_out: DataFrame,
-    products: DataFrame,
-    p: FeatureParams,
-    keys: DataFrame | None = None,
-) -> DataFrame:
-    """Every sales feature per key in one pass over the lines.
+WINDOWS = ("90d", "365d", "all_time")
 
-    Plan: de-duplicate lines on line_id, attach the product, aggregate per
-    (key, seller) with window-conditional sums, bit masks of listed categories
-    and status flags, then roll up per key.  The roll-up input holds one row
-    per (key, seller), so the largest buyer costs as many rows as it has
-    sellers.  `keys` (a DataFrame with `tax_key`) restricts the work to those
-    buyers before the first shuffle.
-    """
-    lines = with_tax_key(sell_out).filter(
-        F.col("tax_key").isNotNull() & (F.col("sale_date") <= F.lit(p.as_of))
-    )
-    if keys is not None:
-        lines = lines.join(keys.select("tax_key").distinct(), "tax_key", "left_semi")
-    lines = lines.dropDuplicates(["line_id"])
-    x = with_product(lines, products)
 
+def seller_partials(x: DataFrame, p: FeatureParams) -> DataFrame:
+    """Per (key, seller) partial aggregates of de-duplicated lines with products.
+
+    Every column is mergeable (sums, counts, maxima, bit-or), so partials of
+    disjoint line sets combine with `merge_partials` into the partials of
+    their union; the incremental job keeps them as its state.
+    """
     d, vol, rev = F.col("sale_date"), F.col("volume"), F.col("revenue")
     cats = p.sorted_categories
     if len(cats) > 62:
@@ -307,14 +294,13 @@ def entity_features(
     }
     in3 = d.between(F.lit(dates.month_start(p.minus_2)), F.lit(p.ref_end))
     in12 = d.between(F.lit(dates.month_start(p.minus_11)), F.lit(p.ref_end))
-
-    seller_aggs = []
+    aggs = []
     for name, cond in windows.items():
-        seller_aggs += [
+        aggs += [
             F.count(F.when(cond, 1)).alias(f"n_{name}"),
             F.sum(F.when(cond, vol)).alias(f"v_{name}"),
         ]
-    seller_aggs += [
+    aggs += [
         F.sum(F.when(windows["90d"], rev)).alias("r_90d"),
         F.sum(F.when(windows["365d"], rev)).alias("r_365d"),
         F.max(F.when(is_fs, d)).alias("last_fs"),
@@ -324,14 +310,37 @@ def entity_features(
         F.max(F.when(is_fs & in12, 1)).alias("s_12m"),
         F.max(F.when(is_fs, 1)).alias("s_any"),
     ]
-    per_seller = x.groupBy("tax_key", "seller").agg(*seller_aggs)
+    return x.groupBy("tax_key", "seller").agg(*aggs)
+
+
+PARTIAL_COLUMNS = [
+    "n_90d", "v_90d", "n_365d", "v_365d", "n_all_time", "v_all_time",
+    "r_90d", "r_365d", "last_fs", "b_3m", "b_12m", "s_3m", "s_12m", "s_any",
+]
+
 
+def merge_partials(partials: DataFrame, extra_keys=()) -> DataFrame:
+    """Combine partial rows of the same (key, seller) into one."""
+    aggs = []
+    for c in PARTIAL_COLUMNS:
+        if c.startswith(("n_", "v_", "r_")):
+            aggs.append(F.sum(c).alias(c))
+        elif c.startswith("b_"):
+            aggs.append(F.bit_or(c).alias(c))
+        else:
+            aggs.append(F.max(c).alias(c))
+    return partials.groupBy(*extra_keys, "tax_key", "seller").agg(*aggs)
+
+
+def rollup_features(per_seller: DataFrame, p: FeatureParams, extra_keys=()) -> DataFrame:
+    """Per-key features from per-(key, seller) partials."""
+    cats = p.sorted_categories
     seller = F.col("seller")
     key_aggs = [
         F.min(
             F.when(F.col(f"n_{name}") > 0, _best_seller_struct(F.col(f"v_{name}"), seller))
         ).alias(f"best_{name}")
-        for name in windows
+        for name in WINDOWS
     ]
     key_aggs += [
         F.sum("v_90d").alias("volume_90d"),
@@ -345,8 +354,9 @@ def entity_features(
         F.max("s_12m").alias("s_12m"),
         F.max("s_any").alias("s_any"),
     ]
-    per_key = per_seller.groupBy("tax_key").agg(*key_aggs)
+    per_key = per_seller.groupBy(*extra_keys, "tax_key").agg(*key_aggs)
     return per_key.select(
+        *extra_keys,
         "tax_key",
         F.col("best_90d.seller").alias("top_seller_90d"),
         F.col("best_365d.seller").alias("top_seller_365d"),
@@ -362,3 +372,27 @@ def entity_features(
             F.col("s_3m") == 1, F.col("s_12m") == 1, F.col("s_any") == 1
         ).alias("status"),
     )
+
+
+def entity_features(
+    sell_out: DataFrame,
+    products: DataFrame,
+    p: FeatureParams,
+    keys: DataFrame | None = None,
+) -> DataFrame:
+    """Every sales feature per key in one pass over the lines.
+
+    Plan: de-duplicate lines on line_id, attach the product, aggregate per
+    (key, seller) with window-conditional sums, bit masks of listed categories
+    and status flags, then roll up per key.  The roll-up input holds one row
+    per (key, seller), so the largest buyer costs as many rows as it has
+    sellers.  `keys` (a DataFrame with `tax_key`) restricts the work to those
+    buyers before the first shuffle.
+    """
+    lines = with_tax_key(sell_out).filter(
+        F.col("tax_key").isNotNull() & (F.col("sale_date") <= F.lit(p.as_of))
+    )
+    if keys is not None:
+        lines = lines.join(keys.select("tax_key").distinct(), "tax_key", "left_semi")
+    lines = lines.dropDuplicates(["line_id"])
+    return rollup_features(seller_partials(with_product(lines, products), p), p)
