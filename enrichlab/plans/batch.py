@@ -281,3 +281,34 @@ def profile_snapshot_write(spark: SparkSession, data_dir: str, as_of=None) -> Da
     write_profile_snapshot(prof_ops.entity_profile(t, p), p.as_of, table)
     snap = spark.read.parquet(table).filter(F.col("snapshot_date") == F.lit(p.as_of))
     return snap.select("snapshot_date", "tax_key", *catalog.FIELD_NAMES)
+
+
+# Reference SQL (DuckDB) for the job outputs at the default parameters.
+def _sql():
+    from enrichlab.plans.profile import ENTITY_PROFILE_SQL
+    from enrichlab.plans.requests import REQUEST_SELECTION_SQL, SELECT_REQUESTED_FIELDS_SQL
+
+    cols = ", ".join(catalog.FIELD_NAMES)
+    results = f"""
+SELECT r.file_name, CASE WHEN strpos(r.file_name, '_') > 0 THEN split_part(r.file_name, '_', 1) ELSE r.file_name END AS request_id,
+       r.submitted_id, {cols}
+FROM ({SELECT_REQUESTED_FIELDS_SQL}) r
+"""
+    exports = f"""
+WITH r AS ({SELECT_REQUESTED_FIELDS_SQL}), s AS ({REQUEST_SELECTION_SQL})
+SELECT s.file_name, count(*) AS row_count, list_concat(['submitted_id'], s.fields) AS columns
+FROM s JOIN r USING (file_name) GROUP BY s.file_name, s.fields
+"""
+    clean = """
+SELECT DISTINCT line_id,
+  CASE WHEN length(regexp_replace(tax_id, '[^0-9]', '', 'g')) BETWEEN 1 AND 14
+       THEN lpad(regexp_replace(tax_id, '[^0-9]', '', 'g'), 14, '0') END AS tax_key,
+  tax_id, seller, sale_date, sku, volume, revenue, loaded_at
+FROM sell_out
+WHERE length(regexp_replace(tax_id, '[^0-9]', '', 'g')) BETWEEN 1 AND 14
+"""
+    snapshot = f"SELECT DATE '2025-06-30' AS snapshot_date, * FROM ({ENTITY_PROFILE_SQL})"
+    return results, exports, clean, snapshot
+
+
+ENRICH_REQUESTS_BATCH_SQL, EXPORT_REQUEST_RESULTS_SQL, SELL_OUT_CLEAN_SQL, PROFILE_SNAPSHOT_WRITE_SQL = _sql()
