@@ -1,5 +1,9 @@
 """Master data and lookups keyed on the canonical tax-id key.
 
+Lookups are returned as stored rows with their key; callers remove repeated
+rows once, after joining (a profile's final DISTINCT), instead of paying one
+de-duplication shuffle per lookup.
+
 Each lookup is shaped once as (tax_key, values...) and then left-joined to
 the master keys.  All joins use the same key column, so once the master side
 is hash-partitioned by tax_key every later join and the final DISTINCT reuse
@@ -60,7 +64,7 @@ def addresses(entities: DataFrame) -> DataFrame:
 
 
 def master_fields(entities: DataFrame) -> DataFrame:
-    """Master columns of the profile per key, one row per distinct version."""
+    """Master columns of the profile per key, one row per master row."""
     return (
         keyed(entities)
         .select(
@@ -70,12 +74,11 @@ def master_fields(entities: DataFrame) -> DataFrame:
             full_address("street", "street_number").alias("address"),
             "stored_status",
         )
-        .distinct()
     )
 
 
 def details_by_key(details: DataFrame) -> DataFrame:
-    return keyed(details).select("tax_key", "trade_name", "legal_name", "contacts").distinct()
+    return keyed(details).select("tax_key", "trade_name", "legal_name", "contacts")
 
 
 def current_portfolio_by_key(portfolio: DataFrame) -> DataFrame:
@@ -88,29 +91,27 @@ def current_portfolio_by_key(portfolio: DataFrame) -> DataFrame:
             "portfolio_cluster",
             F.col("tax_id").alias("portfolio_tax_id"),
         )
-        .distinct()
     )
 
 
 def scores_by_key(scores: DataFrame) -> DataFrame:
-    return keyed(scores).select("tax_key", "win_score", "potential_sku_count").distinct()
+    return keyed(scores).select("tax_key", "win_score", "potential_sku_count")
 
 
 def registry_by_key(registry: DataFrame, activities: DataFrame, regions: DataFrame) -> DataFrame:
     """Registry rows resolved in two hops to activity text and sales region."""
-    reg = keyed(registry).select("tax_key", "activity_code", "city_code").distinct()
+    reg = keyed(registry).select("tax_key", "activity_code", "city_code")
     return (
         reg.join(activities.select("activity_code", "activity"), "activity_code", "left")
         .join(regions.select("city_code", "sales_region"), "city_code", "left")
         .select("tax_key", "activity", "sales_region")
-        .distinct()
     )
 
 
 def suggestions_by_key(suggestions: DataFrame) -> DataFrame:
     return keyed(suggestions).select(
         "tax_key", format_list("suggested_basket").alias("suggested_basket")
-    ).distinct()
+    )
 
 
 def ever_in_portfolio_by_key(keys: DataFrame, registry: DataFrame, portfolio: DataFrame) -> DataFrame:

@@ -42,10 +42,10 @@ def entity_profile(
     df = master
     master_keys = master.select("tax_key").distinct()
 
+    extra = {}
     if "suggestions" in needed:
-        df = df.join(lookups.suggestions_by_key(t.suggestions), "tax_key", "left").withColumn(
-            "suggested_basket", F.coalesce("suggested_basket", F.lit(""))
-        )
+        df = df.join(lookups.suggestions_by_key(t.suggestions), "tax_key", "left")
+        extra["suggested_basket"] = F.coalesce("suggested_basket", F.lit(""))
     if "details" in needed:
         df = df.join(lookups.details_by_key(t.entity_details), "tax_key", "left")
     if "portfolio" in needed:
@@ -60,9 +60,8 @@ def entity_profile(
         )
     if needed & {"features", "status"}:
         feats = sales.entity_features(t.sell_out, t.products, p, keys=keys)
-        feats = feats.withColumnRenamed("status", "computed_status")
-        df = df.join(feats, "tax_key", "left")
-        df = df.withColumn("status", F.coalesce("computed_status", "stored_status")).withColumn(
-            "churned", yes_no(F.col("computed_status") == F.lit("Churn"))
-        )
-    return df.select("tax_key", *fields).distinct()
+        df = df.join(feats.withColumnRenamed("status", "computed_status"), "tax_key", "left")
+        extra["status"] = F.coalesce("computed_status", "stored_status")
+        extra["churned"] = yes_no(F.col("computed_status") == F.lit("Churn"))
+    cols = [extra[f].alias(f) if f in extra else F.col(f) for f in fields]
+    return df.select("tax_key", *cols).distinct()

@@ -22,7 +22,20 @@ from enrichlab.functions.keys import with_tax_key
 from enrichlab.functions.text import LIST_SEPARATOR
 from enrichlab.operators.params import FeatureParams
 
-LINE_COLUMNS = ["line_id", "tax_key", "tax_id", "seller", "sale_date", "sku", "volume", "revenue"]
+LINE_COLUMNS = ["line_id", "tax_key", "seller", "sale_date", "sku", "volume", "revenue"]
+
+
+def dedupe_lines(df: DataFrame, columns=None) -> DataFrame:
+    """One row per line_id.
+
+    The rows are hash-partitioned on line_id (spreads evenly, whatever the
+    buyer skew) and made distinct inside each partition: the distinct needs
+    no second exchange because line_id is among its columns, and no
+    map-side hash table is built for ids that are nearly all unique.  Copies
+    of a line are exact, so distinct rows are distinct lines.
+    """
+    cols = columns or [c for c in LINE_COLUMNS if c in df.columns]
+    return df.select(*cols).distinct()
 
 
 def sale_lines(
@@ -33,13 +46,15 @@ def sale_lines(
 ) -> DataFrame:
     """Lines with a non-null key dated from `since` through `as_of`.
 
-    Filters run before the de-duplication (copies share every column), so the
-    date bounds reach the Parquet scan and only qualifying lines shuffle.
+    Date bounds are applied to the scan (Parquet row-group skipping).  With
+    `dedupe`, the lines are shuffled on line_id first and keys are
+    normalized after the shuffle, in parallel, before the de-duplication.
     """
-    df = with_tax_key(sell_out).filter(
-        F.col("tax_key").isNotNull() & dates.between_dates("sale_date", since, as_of)
-    )
-    return df.dropDuplicates(["line_id"]) if dedupe else df
+    df = sell_out.filter(dates.between_dates("sale_date", since, as_of))
+    if dedupe:
+        df = df.repartition("line_id")
+    df = with_tax_key(df).filter(F.col("tax_key").isNotNull())
+    return dedupe_lines(df) if dedupe else df
 
 
 def with_product(lines: DataFrame, products: DataFrame, how: str = "left") -> DataFrame:
@@ -389,10 +404,11 @@ def entity_features(
     sellers.  `keys` (a DataFrame with `tax_key`) restricts the work to those
     buyers before the first shuffle.
     """
-    lines = with_tax_key(sell_out).filter(
-        F.col("tax_key").isNotNull() & (F.col("sale_date") <= F.lit(p.as_of))
-    )
+    lines = sell_out.filter(F.col("sale_date") <= F.lit(p.as_of))
     if keys is not None:
-        lines = lines.join(keys.select("tax_key").distinct(), "tax_key", "left_semi")
-    lines = lines.dropDuplicates(["line_id"])
+        # Restrict to the requested buyers before the shuffle.
+        lines = with_tax_key(lines).join(keys.select("tax_key").distinct(), "tax_key", "left_semi")
+        lines = dedupe_lines(lines.repartition("line_id"))
+    else:
+        lines = sale_lines(sell_out, p.as_of)
     return rollup_features(seller_partials(with_product(lines, products), p), p)

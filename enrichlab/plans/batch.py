@@ -33,9 +33,9 @@ from enrichlab.operators import sales
 from enrichlab.operators import profile as prof_ops
 from enrichlab.operators.params import FeatureParams
 from enrichlab.plans import catalog
-from enrichlab.plans.requests import requested_profile
+from enrichlab.plans.requests import prepared_requests, requested_profile
 from enrichlab.plans.run import feature_params
-from enrichlab.session import fresh_work_dir
+from enrichlab.session import checkpoint_root, fresh_work_dir
 from enrichlab.sources import workbooks
 from enrichlab.sources.storage import read_parquet_or_none, write_bytes
 from enrichlab.sources.tables import Tables
@@ -125,6 +125,7 @@ def run_batch(
     export: bool = True,
 ) -> dict[str, DataFrame]:
     """Enrich all pending request files; returns the written tables read back."""
+    checkpoint_root(spark)
     paths = OutputPaths(out_root)
     rows = request_rows if request_rows is not None else t.request_rows
     manifest = rq.request_manifest(rows)
@@ -133,13 +134,11 @@ def run_batch(
     rejected = rq.rejects(pending, rows, t.responses)
     rejected.write.mode("overwrite").parquet(paths.rejects)
 
-    accepted = rq.accepted_files(pending, rows, t.responses)
-    selection = rq.request_selection(accepted)
+    accepted, selection, reqs = prepared_requests(t, rows, pending)
     # The union of chosen fields is at most the 42 catalog fields.
-    needed = [r[0] for r in selection.select(F.explode("fields")).distinct().collect()]
-    needed = [f for f in catalog.FIELD_NAMES if f in set(needed)]
+    needed = {r[0] for r in selection.select(F.explode("fields")).distinct().collect()}
+    needed = [f for f in catalog.FIELD_NAMES if f in needed]
 
-    reqs = rq.normalized_request_ids(rows).join(accepted.select("file_name"), "file_name", "left_semi")
     prof = requested_profile(t, p, reqs, fields=needed)
     result = rq.select_requested(
         rq.enrich_rows(reqs, prof), selection, keep=("file_name", "request_id", "submitted_id")

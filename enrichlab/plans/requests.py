@@ -160,10 +160,11 @@ def requested_profile(t: Tables, p, requests: DataFrame, fields=catalog.FIELD_NA
     fields = list(fields)
     keys = requests.select("tax_key").filter(F.col("tax_key").isNotNull()).distinct()
     prof = profile.entity_profile(t, p, fields=fields, keys=keys)
-    for f in catalog.FIELDS:
-        if f.name not in fields:
-            prof = prof.withColumn(f.name, F.lit(None).cast(f.dtype))
-    return prof.select("tax_key", *catalog.FIELD_NAMES)
+    cols = [
+        F.col(f.name) if f.name in fields else F.lit(None).cast(f.dtype).alias(f.name)
+        for f in catalog.FIELDS
+    ]
+    return prof.select("tax_key", *cols)
 
 
 def enrich_request_rows(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -182,12 +183,30 @@ SELECT r.file_name, r.row_no, r.submitted_id, {FIELDS_SQL} FROM r LEFT JOIN p ON
 """
 
 
+def prepared_requests(t: Tables, rows: DataFrame, pending: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(accepted files, their selection, their first-sheet rows), each computed once.
+
+    These per-run relations are small next to the sales facts but feed
+    several branches of the enrichment plan; a reliable checkpoint in the
+    shared folder keeps the plan from re-deriving them per branch.
+    """
+    accepted = rq.accepted_files(pending, rows, t.responses).checkpoint(eager=True)
+    selection = rq.request_selection(accepted)
+    reqs = (
+        rq.normalized_request_ids(rows)
+        .join(accepted.select("file_name"), "file_name", "left_semi")
+        .checkpoint(eager=True)
+    )
+    return accepted, selection, reqs
+
+
 def select_requested_fields(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Final enriched rows per file: unchosen fields blanked, identical rows removed."""
+    from enrichlab.session import checkpoint_root
+
+    checkpoint_root(spark)
     t = Tables(spark, data_dir)
-    reqs = rq.normalized_request_ids(t.request_rows)
-    selection = rq.request_selection(_accepted(t))
-    reqs = reqs.join(selection.select("file_name"), "file_name", "left_semi")
+    _, selection, reqs = prepared_requests(t, t.request_rows, rq.request_manifest(t.request_rows))
     prof = requested_profile(t, feature_params(spark, as_of), reqs)
     return rq.select_requested(rq.enrich_rows(reqs, prof), selection)
 
