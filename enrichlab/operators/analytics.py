@@ -18,7 +18,7 @@ from enrichlab.operators.params import FeatureParams
 # ------------------------------------------------------------------- RFM --
 def rfm_scores(sell_out: DataFrame, as_of: dt.date) -> DataFrame:
     """Recency, frequency and monetary value over 365 days, scored in quintiles."""
-    lines = sales.sale_lines(sell_out, as_of, dates.days_back(as_of, 365))
+    lines = sales.sale_lines(sell_out, as_of, dates.days_back(as_of, 365), columns=["sale_date", "revenue"])
     base = lines.groupBy("tax_key").agg(
         F.datediff(F.lit(as_of), F.max("sale_date")).cast("int").alias("recency_days"),
         F.count_distinct("sale_date").alias("frequency"),
@@ -192,7 +192,13 @@ def status_transitions(sell_out, products, as_of_a: dt.date, as_of_b: dt.date, c
 
 # ------------------------------------------------------------ reports -----
 def unknown_sku_report(sell_out, products) -> DataFrame:
-    lines = sell_out.join(products.select("sku"), "sku", "left_anti").dropDuplicates(["line_id"])
+    # Copies of a line are exact, so distinct (line, columns used) rows are lines.
+    lines = (
+        sell_out.select("line_id", "sku", "volume", "sale_date")
+        .join(products.select("sku"), "sku", "left_anti")
+        .repartition("line_id")
+        .distinct()
+    )
     return lines.groupBy("sku").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.sum("volume").alias("volume"),
@@ -202,7 +208,10 @@ def unknown_sku_report(sell_out, products) -> DataFrame:
 
 
 def monthly_category_sales(sell_out, products, as_of: dt.date) -> DataFrame:
-    lines = with_tax_key(sell_out.filter(F.col("sale_date") <= F.lit(as_of))).dropDuplicates(["line_id"])
+    lines = sales.dedupe_lines(
+        with_tax_key(sell_out.filter(F.col("sale_date") <= F.lit(as_of)).repartition("line_id")),
+        ["line_id", "tax_key", "sale_date", "sku", "volume", "revenue"],
+    )
     x = sales.with_product(lines, products)
     return x.groupBy(
         dates.year_month("sale_date").alias("sale_month"), "commodity", "category"
@@ -239,7 +248,7 @@ def approx_volume_quantiles_by_segment(sell_out, entities, as_of: dt.date, accur
 
 
 def seller_reach(sell_out, as_of: dt.date) -> DataFrame:
-    lines = sales.sale_lines(sell_out, as_of, dates.days_back(as_of, 365))
+    lines = sales.sale_lines(sell_out, as_of, dates.days_back(as_of, 365), columns=["seller", "volume"])
     top = sales.top_seller(lines)
     tv = lines.groupBy("tax_key").agg(F.sum("volume").alias("volume_365d"))
     x = top.join(tv, "tax_key", "left")

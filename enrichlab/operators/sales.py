@@ -43,18 +43,25 @@ def sale_lines(
     as_of: dt.date | None,
     since: dt.date | None = None,
     dedupe: bool = True,
+    columns=None,
 ) -> DataFrame:
     """Lines with a non-null key dated from `since` through `as_of`.
 
     Date bounds are applied to the scan (Parquet row-group skipping).  With
     `dedupe`, the lines are shuffled on line_id first and keys are
     normalized after the shuffle, in parallel, before the de-duplication.
+    `columns` (line_id and tax_key are always kept) limits what is read and
+    shuffled: a DISTINCT keeps every column it is given.
     """
     df = sell_out.filter(dates.between_dates("sale_date", since, as_of))
+    keep = None
+    if columns is not None:
+        keep = ["line_id", "tax_key", *[c for c in columns if c not in ("line_id", "tax_key")]]
+        df = df.select(*[c for c in keep if c != "tax_key"], "tax_id")
     if dedupe:
         df = df.repartition("line_id")
     df = with_tax_key(df).filter(F.col("tax_key").isNotNull())
-    return dedupe_lines(df) if dedupe else df
+    return dedupe_lines(df, keep) if dedupe else df
 
 
 def with_product(lines: DataFrame, products: DataFrame, how: str = "left") -> DataFrame:
@@ -132,20 +139,23 @@ def top_seller(lines: DataFrame) -> DataFrame:
     )
 
 
+SELLER_COLUMNS = ["seller", "volume"]
+
+
 def top_seller_trailing(sell_out: DataFrame, as_of: dt.date, days: int) -> DataFrame:
     """Top seller over as_of minus `days` days through as_of (both included)."""
-    return top_seller(sale_lines(sell_out, as_of, dates.days_back(as_of, days)))
+    return top_seller(sale_lines(sell_out, as_of, dates.days_back(as_of, days), columns=SELLER_COLUMNS))
 
 
 def top_seller_since(sell_out: DataFrame, as_of: dt.date, year: int) -> DataFrame:
     """Top seller from January 1 of `year` through as_of, ranked by summed volume."""
-    return top_seller(sale_lines(sell_out, as_of, dt.date(year, 1, 1)))
+    return top_seller(sale_lines(sell_out, as_of, dt.date(year, 1, 1), columns=SELLER_COLUMNS))
 
 
 # ----------------------------------------------------------- trailing sums --
 def trailing_sums(sell_out: DataFrame, as_of: dt.date, measure: str) -> DataFrame:
     """Sum of `measure` per key over 90 and 365 days; NULL (not 0) when empty."""
-    lines = sale_lines(sell_out, as_of, dates.days_back(as_of, 365))
+    lines = sale_lines(sell_out, as_of, dates.days_back(as_of, 365), columns=["sale_date", measure])
     in_90 = F.col("sale_date") >= F.lit(dates.days_back(as_of, 90))
     return lines.groupBy("tax_key").agg(
         F.sum(F.when(in_90, F.col(measure))).alias(f"{measure}_90d"),

@@ -51,7 +51,7 @@ FROM sell_out s LEFT JOIN products p ON s.sku = p.sku
 def seller_volume(spark: SparkSession, data_dir: str, as_of=None, from_date=dt.date(2022, 1, 1)) -> DataFrame:
     """Total and largest line volume per (buyer, seller) from from_date through as_of."""
     t = Tables(spark, data_dir)
-    lines = sales.sale_lines(t.sell_out, run_as_of(spark, as_of), from_date)
+    lines = sales.sale_lines(t.sell_out, run_as_of(spark, as_of), from_date, columns=["seller", "volume"])
     return sales.seller_volume(lines)
 
 

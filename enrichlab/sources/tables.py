@@ -103,10 +103,10 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 class Tables:
     """Lazy access to the input tables of one data folder: `Tables(spark, d).sell_out`."""
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.base_dir = base_dir
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, DataFrame] = dict(overrides or {})
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
