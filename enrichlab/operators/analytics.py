@@ -395,3 +395,45 @@ def master_conflicts(entities) -> DataFrame:
     )
     differing = F.array_compact(F.array(*[F.when(F.col(f"d_{c}") > 1, F.lit(c)) for c in cols]))
     return per_col.join(counts, "tax_key").select("tax_key", "n_versions", differing.alias("differing"))
+
+
+# ------------------------------------------------------- added reports ----
+def consultant_summary(entities, portfolio, sell_out, products, p: FeatureParams) -> DataFrame:
+    """Per current consultant and final status: businesses, 365-day volume and revenue.
+
+    A business with several statuses (master versions) counts under each; its
+    sales totals count once per (consultant, status).
+    """
+    st = status_rows(entities, sell_out, products, p).select("tax_key", "status").distinct()
+    current = lookups.current_portfolio_by_key(portfolio).select("tax_key", "consultant").distinct()
+    tv = sales.trailing_volume(sell_out, p.as_of).select("tax_key", "volume_365d")
+    tr = sales.trailing_revenue(sell_out, p.as_of).select("tax_key", "revenue_365d")
+    x = current.join(st, "tax_key").join(tv, "tax_key", "left").join(tr, "tax_key", "left")
+    return x.groupBy("consultant", "status").agg(
+        F.count(F.lit(1)).alias("n_businesses"),
+        F.sum("volume_365d").cast("decimal(38,3)").alias("volume_365d"),
+        F.sum("revenue_365d").cast("decimal(38,2)").alias("revenue_365d"),
+    )
+
+
+FEATURE_FIELDS = [
+    "top_seller_90d", "top_seller_365d", "top_seller_all_time", "volume_90d", "volume_365d",
+    "revenue_90d", "revenue_365d", "last_purchase_date", "basket_3m", "basket_12m", "status",
+]
+
+
+def feature_changes(sell_out, products, as_of_a: dt.date, as_of_b: dt.date) -> DataFrame:
+    """Per buyer, the sales features whose values differ between two as-of dates.
+
+    A buyer absent at one date counts with all features NULL there.
+    """
+    a = sales.entity_features(sell_out, products, FeatureParams(as_of_a))
+    b = sales.entity_features(sell_out, products, FeatureParams(as_of_b))
+    a = a.select("tax_key", *[F.col(c).alias(f"a_{c}") for c in FEATURE_FIELDS])
+    x = b.join(a, "tax_key", "full")
+    changed = F.array_compact(
+        F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"a_{c}")), F.lit(c)) for c in FEATURE_FIELDS])
+    )
+    return x.select("tax_key", changed.alias("changed"), F.col("a_status").alias("status_a"), F.col("status").alias("status_b")).filter(
+        F.size("changed") > 0
+    )

@@ -16,6 +16,7 @@ from enrichlab.plans.features import (
     LINES_SQL,
     TOP_SELLER_90D_SQL,
     TOP_SELLER_365D_SQL,
+    TRAILING_REVENUE_SQL,
     TRAILING_VOLUME_SQL,
     LAST_COMMODITY_PURCHASE_SQL,
 )
@@ -364,3 +365,27 @@ allf AS (SELECT unnest([{', '.join(repr(n) for n in (*catalog.FIELD_NAMES, catal
 SELECT allf.field, coalesce(c.n_files, 0) AS n_files, coalesce(c.n_requests, 0) AS n_requests
 FROM allf LEFT JOIN c USING (field)
 """
+
+
+def consultant_portfolio_summary(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Per current consultant and status: businesses held and their yearly volume and revenue."""
+    t = Tables(spark, data_dir)
+    return analytics.consultant_summary(t.entities, t.portfolio, t.sell_out, t.products, feature_params(spark, as_of))
+
+
+CONSULTANT_PORTFOLIO_SUMMARY_SQL = f"""
+WITH c AS (SELECT DISTINCT {KEY_SQL.format(c='tax_id')} AS tax_key, consultant FROM portfolio
+           WHERE released_on IS NULL AND {KEY_SQL.format(c='tax_id')} IS NOT NULL),
+s AS (SELECT DISTINCT tax_key, status FROM ({STATUS_ROWS_SQL})),
+v AS ({TRAILING_VOLUME_SQL}),
+r AS ({TRAILING_REVENUE_SQL})
+SELECT c.consultant, s.status, count(*) AS n_businesses, CAST(sum(v.volume_365d) AS DECIMAL(38,3)) AS volume_365d,
+       CAST(sum(r.revenue_365d) AS DECIMAL(38,2)) AS revenue_365d
+FROM c JOIN s USING (tax_key) LEFT JOIN v USING (tax_key) LEFT JOIN r USING (tax_key) GROUP BY ALL
+"""
+
+
+def feature_changes(spark: SparkSession, data_dir: str, as_of_a=dt.date(2024, 12, 31), as_of_b=None) -> DataFrame:
+    """Buyers whose sales features changed between two as-of dates, and which ones."""
+    t = Tables(spark, data_dir)
+    return analytics.feature_changes(t.sell_out, t.products, as_of_a, run_as_of(spark, as_of_b))

@@ -127,3 +127,23 @@ def test_snapshot_rewrite_replaces_only_its_date(spark):
     batch.write_profile_snapshot(prof.filter("tax_key = 'b'"), "2025-01-31", table)
     got = sorted((str(r["snapshot_date"]), r["tax_key"]) for r in spark.read.parquet(table).collect())
     assert got == [("2025-01-31", "b"), ("2025-02-28", "a")]
+
+
+def test_response_workbook_and_inbox_manifest(spark):
+    from enrichlab.sources import inbox as inbox_src
+
+    folder = tempfile.mkdtemp(prefix="responses-")
+    # Made-up form answers for the test.
+    data = workbooks.workbook_bytes(
+        ["Id", "Email", "Selecione os campos para enriquecimento dos CNPJs"],
+        [["7", "a@example.com", '["Razão Social"]'], [" 8", None, "[]"]],
+    )
+    with open(os.path.join(folder, "respostas.xlsx"), "wb") as fh:
+        fh.write(data)
+    got = sorted((r["request_id"], r["email"], r["selection"]) for r in inbox_src.read_response_workbooks(spark, folder).collect())
+    assert got == [(" 8", None, "[]"), ("7", "a@example.com", '["Razão Social"]')]
+    man = inbox_src.inbox_manifest(spark, folder).collect()
+    assert [(r["file_name"], r["request_id"]) for r in man] == [("respostas.xlsx", "respostas.xlsx")]
+    inbox_src.register_views({"answers_view": inbox_src.read_response_workbooks(spark, folder)})
+    assert spark.sql("SELECT count(*) FROM answers_view").first()[0] == 2
+    inbox_src.drop_views(spark, ["answers_view"])
