@@ -146,6 +146,7 @@ def run_batch(
     (
         result.repartition("file_name")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy("file_name")
         .parquet(paths.results)
     )
@@ -237,6 +238,7 @@ def write_clean_sell_out(sell_out: DataFrame, out_root: str) -> tuple[str, str]:
     (
         clean.withColumn("sale_month", (F.year("sale_date") * 100 + F.month("sale_date")).cast("int"))
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("sale_month")
         .parquet(clean_path)
     )

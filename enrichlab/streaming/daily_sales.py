@@ -22,7 +22,7 @@ from enrichlab.sources.tables import SCHEMAS
 DAILY_COLUMNS = ["sale_date", "volume", "revenue", "n_lines", "n_late"]
 
 
-def daily_aggregate(lines: DataFrame, late_days: int, dedupe_delay: str = "1 day") -> DataFrame:
+def daily_aggregate(lines: DataFrame, late_days: int, dedupe_delay: str = "3 days") -> DataFrame:
     deduped = lines.withWatermark("loaded_at", dedupe_delay).dropDuplicates(["line_id", "loaded_at"])
     late = F.col("loaded_at") > (
         F.col("sale_date").cast("timestamp") + F.make_interval(days=F.lit(late_days))

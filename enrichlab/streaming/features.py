@@ -112,7 +112,7 @@ def run_incremental_features(
     p: FeatureParams,
     buckets: int = DEFAULT_BUCKETS,
     max_files_per_trigger: int | None = None,
-    dedupe_delay: str = "1 day",
+    dedupe_delay: str = "3 days",
     file_glob: str | None = None,
 ) -> DataFrame:
     """Process every sale-line file now in `source_dir`; returns the feature table."""
