@@ -26,7 +26,9 @@ def digits_only(c: Column | str) -> Column:
 def pad_key(digits: Column | str, width: int = KEY_WIDTH) -> Column:
     """Left-pad a digit string to `width`; NULL when empty or longer than `width`."""
     d = _col(digits)
-    return F.when(F.length(d).between(1, width), F.lpad(d, width, "0"))
+    # One membership test instead of BETWEEN: BETWEEN expands into two
+    # comparisons, each re-evaluating the regular expression underneath.
+    return F.when(F.length(d).isin(*range(1, width + 1)), F.lpad(d, width, "0"))
 
 
 def tax_key(c: Column | str, width: int = KEY_WIDTH) -> Column:
