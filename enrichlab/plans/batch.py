@@ -96,7 +96,9 @@ def _export_group(export_root: str):
         fields = list(pdf["fields"].iloc[0])
         columns = ["submitted_id", *[f for f in catalog.FIELD_NAMES if f in fields]]
         body = pdf[columns].astype(object).where(pdf[columns].notna(), None)
-        body = body.sort_values("submitted_id", kind="stable", na_position="last")
+        # A total order on every exported column: rewriting gives identical bytes.
+        order = body.map(lambda v: "" if v is None else str(v)).sort_values(columns, kind="stable").index
+        body = body.loc[order]
         data = workbooks.workbook_bytes(columns, body.itertuples(index=False, name=None))
         path = posixpath.join(export_root, workbooks.safe_file_name(name))
         write_bytes(path, data)

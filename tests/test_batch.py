@@ -147,3 +147,19 @@ def test_response_workbook_and_inbox_manifest(spark):
     inbox_src.register_views({"answers_view": inbox_src.read_response_workbooks(spark, folder)})
     assert spark.sql("SELECT count(*) FROM answers_view").first()[0] == 2
     inbox_src.drop_views(spark, ["answers_view"])
+
+
+def test_export_rewrite_is_byte_identical(spark):
+    from enrichlab.operators import requests as rq
+    from enrichlab.plans.requests import prepared_requests
+
+    t = Tables(spark, data_dir("sf0.001"))
+    root = tempfile.mkdtemp(prefix="export-test-")
+    p = FeatureParams(as_of="2025-06-30")
+    out = batch.run_batch(spark, t, root, p)
+    _, selection, _ = prepared_requests(t, t.request_rows, rq.request_manifest(t.request_rows))
+    paths = sorted(r["output_path"] for r in out["exports"].collect())
+    before = {q: open(q.replace("file:", ""), "rb").read() for q in paths}
+    again = batch.export_results(out["results"], selection, os.path.join(root, "exports")).collect()
+    after = {r["output_path"]: open(r["output_path"].replace("file:", ""), "rb").read() for r in again}
+    assert before == after
