@@ -28,6 +28,7 @@ from enrichlab.sources.storage import read_parquet_or_none
 from enrichlab.sources.tables import SCHEMAS, Tables
 
 REQUEST_ROWS_DDL = "file_name string, modified_at timestamp, sheet_index int, row_no int, raw_id string"
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def received_path(out_root: str) -> str:
@@ -61,7 +62,12 @@ def inbox_stream(spark: SparkSession, inbox: str, fmt: str = "parquet", max_file
     if fmt == "parquet":
         return reader.schema(SCHEMAS["request_rows"]).parquet(inbox)
     if fmt == "xlsx":
-        return reader.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(inbox)
+        return (
+            reader.format("binaryFile")
+            .schema(BINARY_FILE_SCHEMA)
+            .option("pathGlobFilter", file_glob or "*.xlsx")
+            .load(inbox)
+        )
     raise ValueError(f"unknown inbox format {fmt!r}")
 
 

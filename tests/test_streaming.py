@@ -89,3 +89,30 @@ def test_inbox_drain_retries_and_never_repeats(spark):
     rejected = {r["file_name"] for r in requests.request_rejects(spark, d).collect()}
     assert set(files) == set(names) - rejected
     assert_same(read_results(spark, OutputPaths(out)), duck(d), ENRICH_REQUESTS_BATCH_SQL)
+
+
+def test_workbook_inbox_equals_batch_over_the_same_workbooks(spark):
+    from enrichlab.plans.batch import run_batch
+    from enrichlab.sources import inbox as inbox_src
+    from enrichlab.sources import workbooks
+
+    d = data_dir("sf0.001")
+    rows = pq.read_table(os.path.join(d, "request_rows.parquet")).to_pandas()
+    box = tempfile.mkdtemp(prefix="xlsx-inbox-")
+    for i, (name, grp) in enumerate(sorted(rows[rows.sheet_index == 0].groupby("file_name"))):
+        grp = grp.sort_values("row_no")
+        data = workbooks.workbook_bytes(["cnpj"], [[v] for v in grp["raw_id"]])
+        path = os.path.join(box, name)
+        with open(path, "wb") as fh:
+            fh.write(data)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    t = Tables(spark, d)
+    p = FeatureParams(as_of="2025-06-30")
+    streamed = tempfile.mkdtemp(prefix="xlsx-out-")
+    outbox = inbox.drain_request_inbox(spark, t, box, streamed, p, fmt="xlsx", max_files_per_trigger=4, export=False)
+    batch_root = tempfile.mkdtemp(prefix="xlsx-batch-")
+    ref = run_batch(spark, t, batch_root, p, request_rows=inbox_src.read_request_workbooks(spark, box), export=False)
+    assert sorted(r["file_name"] for r in outbox.collect()) == sorted(r["file_name"] for r in ref["outbox"].collect())
+    got = sorted(tuple(r) for r in read_results(spark, OutputPaths(streamed)).collect())
+    want = sorted(tuple(r) for r in ref["results"].collect())
+    assert got == want and len(got) > 0
