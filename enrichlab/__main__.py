@@ -4,6 +4,7 @@
   python -m enrichlab drain   --data DIR --inbox DIR --out DIR [--format parquet|xlsx]
   python -m enrichlab snapshot --data DIR --table DIR [--as-of YYYY-MM-DD]
   python -m enrichlab table NAME --data DIR --out DIR   (any job below, written as Parquet)
+  python -m enrichlab store   --data DIR --out DIR      (keyed master and lookups, bucketed by key)
 
 Without --master the session uses whatever spark-submit configured.
 """
@@ -32,7 +33,7 @@ for _mod in (features, profile_jobs, requests, reports, models):
 
 def main(argv=None) -> None:
     ap = argparse.ArgumentParser(prog="enrichlab")
-    ap.add_argument("command", choices=["batch", "drain", "snapshot", "table"])
+    ap.add_argument("command", choices=["batch", "drain", "snapshot", "table", "store"])
     ap.add_argument("name", nargs="?")
     ap.add_argument("--data", required=True)
     ap.add_argument("--out")
@@ -51,6 +52,10 @@ def main(argv=None) -> None:
     elif a.command == "drain":
         outbox = inbox.drain_request_inbox(spark, t, a.inbox, a.out, p, fmt=a.format)
         print(f"finished files: {outbox.count()}")
+    elif a.command == "store":
+        from enrichlab.plans import keyed_store
+
+        print(keyed_store.write_keyed_store(t, a.out))
     elif a.command == "snapshot":
         batch.write_profile_snapshot(profile.entity_profile(t, p), p.as_of, a.table)
     else:
