@@ -1,5 +1,7 @@
 """Every job that has reference SQL returns exactly the SQL's rows at sf0.01."""
 
+import os
+
 import pytest
 
 from enrichlab.plans import batch, features, profile, reports, requests, streams
@@ -21,15 +23,28 @@ def _pairs():
 PAIRS = _pairs()
 
 
-@pytest.fixture(scope="module")
-def con():
-    return duck(data_dir("sf0.01"))
+_CONNECTIONS = {}
+
+
+def _con(folder):
+    if folder not in _CONNECTIONS:
+        _CONNECTIONS[folder] = duck(data_dir(folder))
+    return _CONNECTIONS[folder]
+
+
+@pytest.mark.parametrize("name", sorted(PAIRS))
+def test_matches_reference_sql(spark, name):
+    fn, sql = PAIRS[name]
+    assert_same(fn(spark, data_dir("sf0.01")), _con("sf0.01"), sql)
 
 
 @pytest.mark.parametrize("name", sorted(PAIRS))
-def test_matches_reference_sql(spark, con, name):
+def test_matches_reference_sql_on_odd_rows(spark, name):
+    """The small tables with nulls, repeated rows and repeated keys."""
+    if not os.path.isdir(data_dir("odd")):
+        pytest.skip("no odd-row tables next to the scale folders")
     fn, sql = PAIRS[name]
-    assert_same(fn(spark, data_dir("sf0.01")), con, sql)
+    assert_same(fn(spark, data_dir("odd")), _con("odd"), sql)
 
 
 def test_every_job_with_sql_is_covered():
