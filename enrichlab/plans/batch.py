@@ -145,17 +145,17 @@ def run_batch(
     result = rq.select_requested(
         rq.enrich_rows(reqs, prof), selection, keep=("file_name", "request_id", "submitted_id")
     )
+    # Materialized once in the shared checkpoint folder: the per-file write,
+    # the exports and the row counts all read it, and no one has to list the
+    # result table's (one per request file) partition folders again.
+    mine = result.select(*RESULT_COLUMNS).checkpoint(eager=True)
     (
-        result.repartition("file_name")
+        mine.repartition("file_name")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("file_name")
         .parquet(paths.results)
     )
-    written = read_results(spark, paths)
-    if written is None:
-        written = spark.createDataFrame([], result.schema).select(*RESULT_COLUMNS)
-    mine = written.join(accepted.select("file_name"), "file_name", "left_semi")
 
     if export:
         index = export_results(mine, selection, paths.exports)
