@@ -196,7 +196,6 @@ def unknown_sku_report(sell_out, products) -> DataFrame:
     lines = (
         sell_out.select("line_id", "sku", "volume", "sale_date")
         .join(products.select("sku"), "sku", "left_anti")
-        .repartition("line_id")
         .distinct()
     )
     return lines.groupBy("sku").agg(
@@ -209,7 +208,7 @@ def unknown_sku_report(sell_out, products) -> DataFrame:
 
 def monthly_category_sales(sell_out, products, as_of: dt.date) -> DataFrame:
     lines = sales.dedupe_lines(
-        with_tax_key(sell_out.filter(F.col("sale_date") <= F.lit(as_of)).repartition("line_id")),
+        with_tax_key(sell_out.filter(F.col("sale_date") <= F.lit(as_of))),
         ["line_id", "tax_key", "sale_date", "sku", "volume", "revenue"],
     )
     x = sales.with_product(lines, products)

@@ -28,11 +28,10 @@ LINE_COLUMNS = ["line_id", "tax_key", "seller", "sale_date", "sku", "volume", "r
 def dedupe_lines(df: DataFrame, columns=None) -> DataFrame:
     """One row per line_id.
 
-    The rows are hash-partitioned on line_id (spreads evenly, whatever the
-    buyer skew) and made distinct inside each partition: the distinct needs
-    no second exchange because line_id is among its columns, and no
-    map-side hash table is built for ids that are nearly all unique.  Copies
-    of a line are exact, so distinct rows are distinct lines.
+    Copies of a line are exact, so distinct rows over line_id and the columns
+    a job needs are distinct lines.  The DISTINCT aggregates map-side first:
+    however many copies one line has, each task forwards at most one of them,
+    and the exchange hashes on every kept column, which spreads evenly.
     """
     cols = columns or [c for c in LINE_COLUMNS if c in df.columns]
     return df.select(*cols).distinct()
@@ -47,19 +46,15 @@ def sale_lines(
 ) -> DataFrame:
     """Lines with a non-null key dated from `since` through `as_of`.
 
-    Date bounds are applied to the scan (Parquet row-group skipping).  With
-    `dedupe`, the lines are shuffled on line_id first and keys are
-    normalized after the shuffle, in parallel, before the de-duplication.
+    Date bounds are applied to the scan (Parquet row-group skipping).
     `columns` (line_id and tax_key are always kept) limits what is read and
-    shuffled: a DISTINCT keeps every column it is given.
+    shuffled by the de-duplication: a DISTINCT keeps every column it is given.
     """
     df = sell_out.filter(dates.between_dates("sale_date", since, as_of))
     keep = None
     if columns is not None:
         keep = ["line_id", "tax_key", *[c for c in columns if c not in ("line_id", "tax_key")]]
         df = df.select(*[c for c in keep if c != "tax_key"], "tax_id")
-    if dedupe:
-        df = df.repartition("line_id")
     df = with_tax_key(df).filter(F.col("tax_key").isNotNull())
     return dedupe_lines(df, keep) if dedupe else df
 
@@ -418,7 +413,7 @@ def entity_features(
     if keys is not None:
         # Restrict to the requested buyers before the shuffle.
         lines = with_tax_key(lines).join(keys.select("tax_key").distinct(), "tax_key", "left_semi")
-        lines = dedupe_lines(lines.repartition("line_id"))
+        lines = dedupe_lines(lines)
     else:
         lines = sale_lines(sell_out, p.as_of)
     return rollup_features(seller_partials(with_product(lines, products), p), p)

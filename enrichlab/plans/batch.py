@@ -109,13 +109,35 @@ def _export_group(export_root: str):
     return run
 
 
-def export_results(results: DataFrame, selection: DataFrame, export_root: str) -> DataFrame:
+def export_results(results: DataFrame, selection: DataFrame, export_root: str,
+                   results_root: str | None = None) -> DataFrame:
     """Write one workbook per request file with only its chosen columns.
 
-    Each group is one request file, bounded by the worksheet row limit.
+    A workbook is written by one task from one group, so only files within
+    the worksheet row limit become workbooks; a larger file is answered by
+    its partition of the Parquet result table (`results_root`), written in
+    parallel, and is never gathered into one task.
     """
-    x = results.join(selection.select("file_name", "fields"), "file_name", "inner")
-    return x.groupBy("file_name").applyInPandas(_export_group(export_root), EXPORT_SCHEMA)
+    counts = results.groupBy("file_name").agg(F.count(F.lit(1)).alias("n"))
+    small = counts.filter(F.col("n") < workbooks.MAX_SHEET_ROWS).select("file_name")
+    x = results.join(small, "file_name", "left_semi").join(
+        selection.select("file_name", "fields"), "file_name", "inner"
+    )
+    books = x.groupBy("file_name").applyInPandas(_export_group(export_root), EXPORT_SCHEMA)
+    if results_root is None:
+        return books
+    ordered = F.array(*[F.lit(n) for n in catalog.FIELD_NAMES])
+    large = (
+        counts.filter(F.col("n") >= workbooks.MAX_SHEET_ROWS)
+        .join(selection.select("file_name", "fields"), "file_name", "inner")
+        .select(
+            "file_name",
+            F.col("n").alias("row_count"),
+            F.concat(F.array(F.lit("submitted_id")), F.filter(ordered, lambda f: F.array_contains("fields", f))).alias("columns"),
+            F.concat(F.lit(results_root.rstrip("/") + "/file_name="), F.col("file_name")).alias("output_path"),
+        )
+    )
+    return books.unionByName(large)
 
 
 def run_batch(
@@ -149,8 +171,10 @@ def run_batch(
     # the exports and the row counts all read it, and no one has to list the
     # result table's (one per request file) partition folders again.
     mine = result.select(*RESULT_COLUMNS).checkpoint(eager=True)
+    # Range partitioning keeps small files in one task each and splits a very
+    # large request file across several.
     (
-        mine.repartition("file_name")
+        mine.repartitionByRange("file_name", "submitted_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("file_name")
@@ -158,7 +182,7 @@ def run_batch(
     )
 
     if export:
-        index = export_results(mine, selection, paths.exports)
+        index = export_results(mine, selection, paths.exports, paths.results)
     else:
         index = mine.groupBy("file_name").agg(F.count(F.lit(1)).alias("row_count")).select(
             "file_name",
@@ -218,14 +242,14 @@ def write_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_sell_out(sell_out: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean lines, quarantined lines): one row per line_id, keyed or quarantined.
 
-    Copies of a line share every column, so de-duplicating on
-    (sale_date, line_id) equals de-duplicating on line_id; range-partitioning
-    on that pair does the de-duplication and groups dates for the write in
-    the same shuffle.
+    Copies of a line are exact, so a DISTINCT over all columns keeps one row
+    per line; it collapses copies map-side before its shuffle.  The distinct
+    lines are then range-partitioned on (sale_date, line_id), which groups
+    dates for the write and splits even the busiest day across tasks.
     """
-    keyed = with_tax_key(sell_out)
-    ranged = keyed.repartitionByRange("sale_date", "line_id").dropDuplicates(["sale_date", "line_id"])
     cols = ["line_id", "tax_key", "tax_id", "seller", "sale_date", "sku", "volume", "revenue", "loaded_at"]
+    keyed = with_tax_key(sell_out).select(*cols).distinct()
+    ranged = keyed.repartitionByRange("sale_date", "line_id")
     clean = ranged.filter(F.col("tax_key").isNotNull()).select(*cols)
     quarantine = ranged.filter(F.col("tax_key").isNull()).select(
         *[c for c in cols if c != "tax_key"], F.lit("bad_tax_id").alias("reason")

@@ -37,7 +37,7 @@ def received_path(out_root: str) -> str:
 
 def _store_received(rows: DataFrame, out_root: str) -> None:
     (
-        rows.repartition("file_name")
+        rows.repartitionByRange("file_name", "sheet_index", "row_no")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("file_name")

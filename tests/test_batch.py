@@ -163,3 +163,19 @@ def test_export_rewrite_is_byte_identical(spark):
     again = batch.export_results(out["results"], selection, os.path.join(root, "exports")).collect()
     after = {r["output_path"]: open(r["output_path"].replace("file:", ""), "rb").read() for r in again}
     assert before == after
+
+
+def test_files_over_the_sheet_limit_are_answered_by_parquet(spark, monkeypatch):
+    t = Tables(spark, data_dir("sf0.001"))
+    root = tempfile.mkdtemp(prefix="big-export-")
+    monkeypatch.setattr(workbooks, "MAX_SHEET_ROWS", 50)
+    out = batch.run_batch(spark, t, root, FeatureParams(as_of="2025-06-30"))
+    rows = out["exports"].collect()
+    counts = {r["file_name"]: r["count"] for r in out["results"].groupBy("file_name").count().collect()}
+    assert any(r["row_count"] >= 50 for r in rows) and any(r["row_count"] < 50 for r in rows)
+    for r in rows:
+        assert r["row_count"] == counts[r["file_name"]]
+        if r["row_count"] >= 50:
+            assert "/results/file_name=" in r["output_path"]
+        else:
+            assert r["output_path"].endswith(".xlsx") and os.path.exists(r["output_path"].replace("file:", ""))
