@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from enrichlab.operators import requests as rq
-from enrichlab.operators import sales
 from enrichlab.operators import profile as prof_ops
 from enrichlab.operators.params import FeatureParams
 from enrichlab.plans import catalog

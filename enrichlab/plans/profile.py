@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrichlab.functions.keys import with_tax_key
-from enrichlab.operators import lookups, profile
+from enrichlab.functions.text import yes_no
+from enrichlab.operators import lookups, profile, sales
 from enrichlab.operators.requests import union_all
 from enrichlab.plans.catalog import FIELD_NAMES
 from enrichlab.plans.features import ENTITY_FEATURES_SQL, KEY_SQL, LIFECYCLE_STATUS_SQL
@@ -150,9 +151,6 @@ def status_with_fallback(spark: SparkSession, data_dir: str, as_of=None) -> Data
     """Computed lifecycle status, else the stored one; churned ignores the fallback."""
     t = Tables(spark, data_dir)
     p = feature_params(spark, as_of)
-    from enrichlab.operators import sales
-    from enrichlab.functions.text import yes_no
-
     master = lookups.keyed(t.entities).select("tax_key", "stored_status").distinct()
     computed = sales.lifecycle_from_lines(t.sell_out, t.products, p).withColumnRenamed("status", "computed")
     return master.join(computed, "tax_key", "left").select(

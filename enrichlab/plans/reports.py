@@ -24,7 +24,6 @@ from enrichlab.plans.profile import (
     CURRENT_PORTFOLIO_LOOKUP_SQL,
     ENTITY_KEYS_SQL,
     REGISTRY_LOOKUP_SQL,
-    STATUS_WITH_FALLBACK_SQL,
 )
 from enrichlab.plans.requests import REQUEST_SELECTION_SQL, TRANSLATE_FIELD_LABELS_SQL, MANIFEST_SQL, ANSWERS_SQL
 from enrichlab.plans.run import feature_params, run_as_of
