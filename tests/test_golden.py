@@ -41,7 +41,10 @@ def test_golden_features(spark):
     so, prod = _frames(spark)
     p = FeatureParams(as_of=D(2025, 5, 22), ref_month=202504, since_year=2022, categories=("sauce", "broth"))
     got = {r["tax_key"]: r.asDict() for r in sales.entity_features(so, prod, p).collect()}
-    k = lambda n: str(n).zfill(14)
+
+    def k(n):
+        return str(n).zfill(14)
+
     a = got[k(1)]
     assert (a["top_seller_90d"], a["top_seller_365d"], a["top_seller_all_time"]) == ("S1", "S2", "S3")
     assert a["volume_90d"] == Decimal("10.000") and a["volume_365d"] == Decimal("11.000")
