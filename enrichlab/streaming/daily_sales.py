@@ -6,7 +6,7 @@ loaded_at: the de-duplication state only spans the watermark delay, not the
 whole history.  The aggregation by sale_date keeps no watermark, so a line
 that arrives any number of days late still corrects its day; its state is
 one row per calendar day.  Each trigger emits the changed days (update mode)
-and merges them into a versioned table.
+and merges them into a table partitioned by sale month.
 """
 
 from __future__ import annotations
@@ -35,17 +35,14 @@ def daily_aggregate(lines: DataFrame, late_days: int, dedupe_delay: str = "3 day
     )
 
 
-def _versions(table: str) -> str:
-    return posixpath.join(table, "versions")
+def _data(table: str) -> str:
+    return posixpath.join(table, "data")
 
 
 def read_daily(spark: SparkSession, table: str) -> DataFrame | None:
-    """The latest committed version of the daily table."""
-    df = read_parquet_or_none(spark, _versions(table))
-    if df is None:
-        return None
-    latest = df.agg(F.max("version").alias("version"))
-    return df.join(latest, "version", "left_semi").select(*DAILY_COLUMNS)
+    """The daily table as last committed."""
+    df = read_parquet_or_none(spark, _data(table))
+    return None if df is None else df.select(*DAILY_COLUMNS)
 
 
 def run_daily_sales(
@@ -58,9 +55,10 @@ def run_daily_sales(
 ) -> DataFrame:
     """Process every sale-line file now in `source_dir`; returns the daily table.
 
-    Each epoch writes version N = (version N-1 without the changed days) plus
-    the changed days, into its own partition; replaying epoch N rewrites the
-    same partition, and readers take the highest version.
+    The table is partitioned by sale month.  Each epoch rewrites only the
+    months holding changed days: their stored rows minus the changed days,
+    plus the changed days' new totals.  Replaying an epoch writes the same
+    rows again, so a restart never double counts, and no old copies pile up.
     """
     reader = spark.readStream.schema(SCHEMAS["sell_out"])
     if max_files_per_trigger:
@@ -68,28 +66,27 @@ def run_daily_sales(
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     agg = daily_aggregate(reader.parquet(source_dir), late_days)
+    month = (F.year("sale_date") * 100 + F.month("sale_date")).cast("int")
 
     def on_batch(changed: DataFrame, epoch_id: int) -> None:
         s = changed.sparkSession
-        base = read_parquet_or_none(s, _versions(table))
-        if base is not None:
-            base = base.filter(F.col("version") < epoch_id)
-            latest = base.agg(F.max("version").alias("version"))
-            base = base.join(latest, "version", "left_semi").select(*DAILY_COLUMNS)
-            merged = base.join(changed.select("sale_date"), "sale_date", "left_anti").unionByName(
-                changed.select(*DAILY_COLUMNS)
+        changed = changed.select(*DAILY_COLUMNS).withColumn("sale_month", month).checkpoint(eager=True)
+        months = changed.select("sale_month").distinct()
+        stored = read_parquet_or_none(s, _data(table))
+        if stored is not None:
+            kept = stored.join(months, "sale_month", "left_semi").join(
+                changed.select("sale_date"), "sale_date", "left_anti"
             )
-        else:
-            merged = changed.select(*DAILY_COLUMNS)
-        # The merge reads the table it writes to; a reliable checkpoint cuts
-        # that lineage (the table holds one row per day).
-        merged = merged.checkpoint(eager=True)
+            changed = kept.select(*DAILY_COLUMNS, "sale_month").unionByName(changed)
+        # The merge reads the table it replaces; a reliable checkpoint cuts
+        # that lineage before the touched month partitions are overwritten.
+        merged = changed.checkpoint(eager=True)
         (
-            merged.withColumn("version", F.lit(epoch_id).cast("long"))
+            merged.repartition("sale_month")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("version")
-            .parquet(_versions(table))
+            .partitionBy("sale_month")
+            .parquet(_data(table))
         )
 
     query = (
