@@ -5,8 +5,9 @@ declared schema, either as Parquet shaped like `request_rows` or as .xlsx
 workbooks through the `binaryFile` source.  Each micro-batch
 
   1. stores the rows of its files in the `received` table (one partition per
-     file, overwritten on replay, so a replay adds nothing), then
-  2. runs the batch enrichment over every received file that has no outbox
+     file) and the file names in a small received-files manifest, both
+     overwritten on replay, so a replay adds nothing, then
+  2. runs the batch enrichment over the received files that have no outbox
      row yet, which also retries files rejected earlier for a missing or
      conflicting response.
 
@@ -20,6 +21,7 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from enrichlab.operators.params import FeatureParams
 from enrichlab.plans.batch import OutputPaths, read_outbox, run_batch
@@ -35,7 +37,16 @@ def received_path(out_root: str) -> str:
     return posixpath.join(out_root, "received")
 
 
-def _store_received(rows: DataFrame, out_root: str) -> None:
+def received_manifest_path(out_root: str) -> str:
+    return posixpath.join(out_root, "received_manifest")
+
+
+def _store_received(rows: DataFrame, out_root: str, epoch_id: int) -> None:
+    """Keep the batch's rows (one partition per file) and its files (one partition per epoch).
+
+    Both writes replace exactly what a replay of the same epoch would write.
+    """
+    rows = rows.checkpoint(eager=True)
     (
         rows.repartitionByRange("file_name", "sheet_index", "row_no")
         .write.mode("overwrite")
@@ -43,6 +54,15 @@ def _store_received(rows: DataFrame, out_root: str) -> None:
         .partitionBy("file_name")
         .parquet(received_path(out_root))
     )
+    (
+        rows.groupBy("file_name")
+        .agg(F.max("modified_at").alias("modified_at"))
+        .withColumn("epoch", F.lit(epoch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("epoch")
+        .parquet(received_manifest_path(out_root))
+    )
 
 
 def _received(spark: SparkSession, out_root: str) -> DataFrame | None:
@@ -50,6 +70,23 @@ def _received(spark: SparkSession, out_root: str) -> DataFrame | None:
     return None if df is None else df.select(*SCHEMAS["request_rows"].fieldNames())
 
 
+def _pending_rows(spark: SparkSession, out_root: str) -> DataFrame | None:
+    """Rows of received files that have no outbox row yet.
+
+    Pending files come from the small received-files manifest, so a trigger
+    never re-reads the rows of files finished long ago.
+    """
+    files = read_parquet_or_none(spark, received_manifest_path(out_root))
+    rows = _received(spark, out_root)
+    if files is None or rows is None:
+        return None
+    pending = files.select("file_name").distinct()
+    outbox = read_outbox(spark, OutputPaths(out_root))
+    if outbox is not None:
+        pending = pending.join(outbox.select("file_name"), "file_name", "left_anti")
+    return rows.join(pending, "file_name", "left_semi")
+
+
 def inbox_stream(spark: SparkSession, inbox: str, fmt: str = "parquet", max_files_per_trigger: int | None = None,
                  archive_dir: str | None = None, file_glob: str | None = None) -> DataFrame:
     reader = spark.readStream
@@ -92,10 +129,10 @@ def drain_request_inbox(
             rows = batch.select("path", "modificationTime", "content").mapInPandas(
                 workbooks.parse_workbook_batches, REQUEST_ROWS_DDL
             )
-        _store_received(rows, out_root)
-        received = _received(batch.sparkSession, out_root)
-        if received is not None:
-            run_batch(batch.sparkSession, tables, out_root, p, request_rows=received, export=export)
+        _store_received(rows, out_root, epoch_id)
+        pending = _pending_rows(batch.sparkSession, out_root)
+        if pending is not None:
+            run_batch(batch.sparkSession, tables, out_root, p, request_rows=pending, export=export)
 
     query = (
         inbox_stream(spark, inbox, fmt, max_files_per_trigger, archive_dir, file_glob)
@@ -107,7 +144,7 @@ def drain_request_inbox(
     query.awaitTermination()
     # Files rejected in earlier runs get another chance even when no new
     # file arrived (availableNow runs no batch for an empty inbox).
-    received = _received(spark, out_root)
-    if received is not None:
-        run_batch(spark, tables, out_root, p, request_rows=received, export=export)
+    pending = _pending_rows(spark, out_root)
+    if pending is not None:
+        run_batch(spark, tables, out_root, p, request_rows=pending, export=export)
     return read_outbox(spark, OutputPaths(out_root))
