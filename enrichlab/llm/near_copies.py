@@ -12,9 +12,10 @@ share a signature:
 
 A set is small while listing its subsets costs less than the n-grams that a scan
 of its lists reads (`small_limit`).  Small sets near the limit do both.  Each list of
-two or more nodes is then scanned with the sets themselves, and every pair in it
-that isn't connected yet is compared exactly.  Lists longer than `tile` are
-compared in blocks, so that no task holds a whole one.
+two or more nodes joins them to a family.  Each family is then scanned with the
+sets themselves, and every pair in it that isn't connected yet is compared
+exactly.  Families larger than `TILE` are compared in blocks, so that no task
+holds a whole one.
 """
 
 from __future__ import annotations
@@ -28,12 +29,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from enrichlab.llm.filters import likely_in
 from enrichlab.llm.tables import read
 from enrichlab.llm.words import combine, map_texts, mix, split_words
 from enrichlab.operators.graph import connected_components
 from enrichlab.session import checkpoint_root
 
-#: Most sets of one inverted list that are compared in one block.
+#: Most sets of one family, less those of the other half, that are compared in one block.
 TILE = 2048
 
 
@@ -54,7 +56,10 @@ def size_classes(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray]:
     """
     starts = [1]
     while starts[-1] <= largest:
-        starts.append(_largest_partner(_largest_partner(starts[-1], percent) + 1, percent) + 1)
+        end = starts[-1]
+        for _ in range(3):
+            end = _largest_partner(end, percent) + 1
+        starts.append(end)
     blocks = [_apart(end - 1, end - 1, percent) + 1 for end in starts[1:]]
     return np.array(starts[:-1]), np.array(blocks)
 
@@ -169,51 +174,35 @@ def _deal(parts: int):
             lengths = np.diff(np.frombuffer(data.buffers()[1], np.int32)[data.offset : data.offset + len(data) + 1]) // 8
             found = np.frombuffer(b"".join(data.to_pylist()), np.uint64)
             node = np.repeat(batch.column("node").to_numpy(), lengths)
-            part = (found % np.uint64(parts)).astype(np.int32)
+            part = (found % np.uint64(parts)).astype(np.uint16 if parts < 1 << 16 else np.int64)
             order = np.argsort(part, kind="stable")
-            ends = np.concatenate(([0], np.cumsum(np.bincount(part, minlength=parts)))) * 8
+            ends = np.concatenate(([0], np.cumsum(np.bincount(part, minlength=parts))))
             full = np.flatnonzero(np.diff(ends))
+            # Within a range, 32 bits tell lists apart: a rare mix-up costs a comparison, not a link.
+            short = (found >> np.uint64(32)).astype(np.uint32)
             yield pa.RecordBatch.from_arrays([
                 pa.array(full, pa.int32()),
-                _slices(found[order], ends).take(pa.array(full)),
-                _slices(node[order], ends).take(pa.array(full)),
+                _slices(short[order], ends * 4).take(pa.array(full)),
+                _slices(node[order], ends * 8).take(pa.array(full)),
             ], names=["part", "signatures", "nodes"])
 
     return run
 
 
-def _lists(table: pa.Table, tile: int) -> pa.Table:
-    """The inverted lists of one range that hold several sets; lists with the same sets become one."""
-    found = np.frombuffer(b"".join(table.column("signatures").to_pylist()), np.uint64)
+def _lists(table: pa.Table) -> pa.Table:
+    """Edges from each node of the inverted lists in one range to the smallest node of its list."""
+    found = np.frombuffer(b"".join(table.column("signatures").to_pylist()), np.uint32)
     node = np.frombuffer(b"".join(table.column("nodes").to_pylist()), np.int64)
     order = np.lexsort((node, found))
     found, node = found[order], node[order]
-    new = np.ones(len(found), bool)
-    new[1:] = (found[1:] != found[:-1]) | (node[1:] != node[:-1])
-    found, node = found[new], node[new]
     starts = np.flatnonzero(np.concatenate(([True], found[1:] != found[:-1])))
-    sizes = np.diff(np.append(starts, len(found)))
-    several = np.repeat(sizes > 1, sizes)
-    node, sizes = node[several], sizes[sizes > 1]
-    members = mix(_sums(mix(node.view(np.uint64)), sizes) + sizes.astype(np.uint64))
-    _, chosen = np.unique(members, return_index=True)
-    keep = np.zeros(len(sizes), bool)
-    keep[chosen] = True
-    member, owner = node[np.repeat(keep, sizes)], np.repeat(members[keep], sizes[keep])
-    tiles = np.repeat(-(-sizes[keep] // tile), sizes[keep])
-    rows = [(owner[tiles == 1].view(np.int64), member[tiles == 1])]
-    for n in np.unique(tiles[tiles > 1]):
-        # Every pair of tiles meets once: tile i joins the blocks (i, j) and (j, i) for all j.
-        own, at = owner[tiles == n], member[tiles == n]
-        of = mix(at.view(np.uint64)) % np.uint64(n)
-        for other in range(int(n)):
-            low, high = np.minimum(of, np.uint64(other)), np.maximum(of, np.uint64(other))
-            rows.append((combine(own, low * np.uint64(n) + high + np.uint64(1)).view(np.int64), at))
-    return pa.table({"list": np.concatenate([r[0] for r in rows]), "node": np.concatenate([r[1] for r in rows])})
+    least = np.repeat(node[starts], np.diff(np.append(starts, len(found))))
+    edges = np.unique(np.stack([node, least])[:, node != least], axis=1)
+    return pa.table({"a": edges[0], "b": edges[1]})
 
 
 def _links(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
-    """Edges that connect the linked sets of one list: each pair is compared unless it is connected already."""
+    """Edges that connect the linked sets of one block: each pair is compared unless it is connected already."""
     left = np.arange(len(nodes))
     sizes = np.array([len(s) for s in sets])
     while len(left):
@@ -234,7 +223,7 @@ def _links(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator[
 
 
 def _scan(percent: int):
-    """Compares the sets of each list; rows arrive sorted by list, and a list may span batches."""
+    """Compares the sets of each block; rows arrive sorted by block, and a block may span batches."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: list[tuple[int, int, np.ndarray]] = []
@@ -252,7 +241,7 @@ def _scan(percent: int):
                 [pa.array([r[i] for r in rows], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
         for batch in batches:
-            for key, node, grams in zip(*(batch.column(c).to_pylist() for c in ("list", "node", "grams")), strict=True):
+            for key, node, grams in zip(*(batch.column(c).to_pylist() for c in ("block", "node", "grams")), strict=True):
                 if kept and kept[0][0] != key:
                     close()
                 kept.append((key, node, np.frombuffer(grams, np.uint64)))
@@ -282,19 +271,29 @@ def jaccard_components(docs: DataFrame, words: int = 3, percent: int = 90, tile:
     lists = (
         nodes.where("n_shingles > 0").select("node", "signatures")
         .mapInArrow(_deal(parts), "part int, signatures binary, nodes binary")
-        .groupBy("part").applyInArrow(lambda table: _lists(table, tile), "list bigint, node bigint").distinct().checkpoint()
+        .groupBy("part").applyInArrow(_lists, "a bigint, b bigint")
     )
-    # One document of each listed node brings its set; only those texts are read again.
+    families = connected_components(lists, "a", "b")
+    families = families.union(families.select("component", "component").distinct())
+    sizes = families.groupBy("component").agg(F.ceil(F.count("*") / tile).alias("tiles"))
+    # Tile i joins the blocks (i, j) and (j, i) for all j, so that every pair of tiles meets.
+    own = F.pmod(F.xxhash64("node"), "tiles")
+    blocks = F.transform(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1),
+                         lambda other: F.xxhash64("component", F.least(own, other), F.greatest(own, other)))
+    # One document of each node brings its set; only those texts are read again.
     chosen = (
-        nodes.select("node", "doc_id").join(lists.select("node").distinct(), "node")
-        .groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+        nodes.select("node", "doc_id").join(families.join(sizes, "component"), "node")
+        .groupBy("node", "component", "tiles").agg(F.min("doc_id").alias("chosen_id"))
+        .select("node", "chosen_id", blocks.alias("blocks")).checkpoint()
     )
+    texts = likely_in(docs.select("doc_id", "text"), chosen.select(F.col("chosen_id").alias("doc_id")), "doc_id")
     sets = map_texts(
-        docs.select("doc_id", "text").join(chosen, docs["doc_id"].eqNullSafe(chosen["doc_id"])).select("node", "text"),
-        lambda batch: _set_bytes(batch, words), [("own", "bigint"), ("grams", "binary")], ["node"],
-    ).where("node = own").dropDuplicates(["node"]).select("node", "grams")
+        texts.join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen_id"))).select("node", "blocks", "text"),
+        lambda batch: _set_bytes(batch, words), [("own", "bigint"), ("grams", "binary")], ["node", "blocks"],
+    ).where("node = own")
     edges = (
-        lists.join(sets, "node").repartition("list").sortWithinPartitions("list")
+        sets.select(F.explode("blocks").alias("block"), "node", "grams")
+        .repartition("block").sortWithinPartitions("block")
         .mapInArrow(_scan(percent), "a bigint, b bigint")
     )
     linked = connected_components(edges, "a", "b")
