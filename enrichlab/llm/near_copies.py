@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrichlab.llm.filters import likely_in
+from enrichlab.llm.filters import KeyFilter
 from enrichlab.llm.tables import read
 from enrichlab.llm.words import combine, map_texts, mix, split_words
 from enrichlab.operators.graph import connected_components
@@ -286,7 +286,7 @@ def jaccard_components(docs: DataFrame, words: int = 3, percent: int = 90, tile:
         .groupBy("node", "component", "tiles").agg(F.min("doc_id").alias("chosen_id"))
         .select("node", "chosen_id", blocks.alias("blocks")).checkpoint()
     )
-    texts = likely_in(docs.select("doc_id", "text"), chosen.select(F.col("chosen_id").alias("doc_id")), "doc_id")
+    texts = KeyFilter(chosen.select(F.col("chosen_id").alias("doc_id")), "doc_id").likely(docs.select("doc_id", "text"))
     sets = map_texts(
         texts.join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen_id"))).select("node", "blocks", "text"),
         lambda batch: _set_bytes(batch, words), [("own", "bigint"), ("grams", "binary")], ["node", "blocks"],
