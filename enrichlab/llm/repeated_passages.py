@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from enrichlab.llm.filters import KeyFilter
 from enrichlab.llm.tables import read
-from enrichlab.llm.words import Words, combine, map_texts, mix, split_words
+from enrichlab.llm.words import TASK_BYTES, Words, combine, map_texts, mix, pieces, split_words
 from enrichlab.session import checkpoint_root
 
 MIN_WORDS = 13
@@ -60,7 +60,7 @@ def _prefixes(words: Words, at: np.ndarray) -> Iterator[np.ndarray]:
 def _count_prefixes(min_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(PREFIXES), BUCKETS), np.int64)
-        for batch in batches:
+        for batch in pieces(batches):
             words = split_words(batch.column("text"))
             at = words.windows(min_words)[0]
             for level, bucket in enumerate(_prefixes(words, at)):
@@ -75,7 +75,7 @@ def _grow(min_words: int, parts: int, crowded: np.ndarray):
     """Deals each batch's suffixes to parts; repeats within the batch are settled on the spot."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches, TASK_BYTES):
             batch = batch.take(pc.sort_indices(batch.column("doc_id")))
             ids = batch.column("doc_id").to_numpy()
             words = split_words(batch.column("text"))
@@ -140,7 +140,7 @@ def _leaves(table: pa.Table) -> pa.Table:
     order = np.argsort(doc, kind="stable")
     doc, place = doc[order], place[order]
     head = np.flatnonzero(np.concatenate(([True], doc[1:] != doc[:-1]))) if len(doc) else np.zeros(0, np.int64)
-    ends = np.append(head[1:], len(doc))
+    ends = np.append(head, len(doc))[1:]
     return pa.table({
         "doc_id": doc[head],
         "starts": pa.array([place[a:b].tobytes() for a, b in zip(head, ends, strict=True)], pa.binary()),

@@ -21,6 +21,9 @@ WHITESPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 PUNCTUATION = bytes(b for b in range(128) if not chr(b).isalnum())
 
 BLOCK_BYTES = 1 << 20
+#: Text that is worked on at once, and text that is summed up or compared before it leaves a task.
+PIECE_BYTES = 4 << 20
+TASK_BYTES = 16 << 20
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 3
 _POWERS: list[np.ndarray] = []
 
@@ -155,13 +158,25 @@ def split_words(texts: pa.Array, separators: bytes = WHITESPACE, lower: bool = F
     return Words(data, offsets, starts, ends, np.searchsorted(starts, offsets), hashes)
 
 
+def pieces(batches: Iterator[pa.RecordBatch], most: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most `most` bytes of text, or one longer text."""
+    for batch in batches:
+        ends = text_buffer(batch.column("text"))[1][1:]
+        start = 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + most, "right")))
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
 def map_texts(
     df: DataFrame,
     compute: Callable[[pa.RecordBatch], dict[str, object]],
     fields: list[tuple[str, str]],
     keep: list[str],
 ) -> DataFrame:
-    """The kept columns of `df` and those that `compute` makes from each Arrow batch.
+    """The kept columns of `df` and those that `compute` makes from each batch of texts.
 
     A new column takes the place of a kept one of the same name.
     """
@@ -172,13 +187,12 @@ def map_texts(
     ])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                made = compute(batch)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(c) for c in keep] + [pa.array(made[name], ARROW[kind]) for name, kind in fields],
-                    names=keep + [name for name, _ in fields],
-                )
+        for batch in pieces(batches):
+            made = compute(batch)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(c) for c in keep] + [pa.array(made[name], ARROW[kind]) for name, kind in fields],
+                names=keep + [name for name, _ in fields],
+            )
 
     return df.mapInArrow(run, schema)
 
