@@ -116,9 +116,10 @@ def fit_domain_models(docs: DataFrame, target_ids: DataFrame, most_entries: int
     """Count the texts of `target_ids` (`doc_id`) for the target model and all others for the background."""
     spark = docs.sparkSession
     parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The ids grow with the corpus, so they are merged at every size.
     marked = (
         docs.select("doc_id", "text")
-        .join(target_ids.select("doc_id").distinct().withColumn("is_target", F.lit(True)), "doc_id", "left")
+        .join(target_ids.select("doc_id").distinct().withColumn("is_target", F.lit(True)).hint("merge"), "doc_id", "left")
         .select("text", F.coalesce("is_target", F.lit(False)).alias("is_target"))
     )
     kept = (
