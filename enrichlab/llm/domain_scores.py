@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from enrichlab.llm.repeated_passages import pack, unpack
 from enrichlab.llm.tables import read
-from enrichlab.llm.words import TASK_BYTES, Words, combine, map_texts, pieces, split_words
+from enrichlab.llm.words import Words, combine, map_texts, pieces, split_words
 
 #: Most words and pairs that a model keeps: 24 MB for keys and both counts.
 MOST_ENTRIES = 1 << 20
@@ -37,7 +37,7 @@ def _count(parts: int):
     """Counts words and pairs of a task's texts, by hash range, for target and other texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, TASK_BYTES):
+        for batch in pieces(batches):
             words = split_words(batch.column("text"), lower=True)
             target = batch.column("is_target").to_numpy(zero_copy_only=False)[words.text_of]
             at, pairs = _pairs(words)

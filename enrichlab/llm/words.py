@@ -21,9 +21,8 @@ WHITESPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 PUNCTUATION = bytes(b for b in range(128) if not chr(b).isalnum())
 
 BLOCK_BYTES = 1 << 20
-#: Text that is worked on at once, and text that is summed up or compared before it leaves a task.
+#: Text that is worked on at once.
 PIECE_BYTES = 4 << 20
-TASK_BYTES = 8 << 20
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 3
 _POWERS: list[np.ndarray] = []
 
