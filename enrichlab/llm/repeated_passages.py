@@ -26,12 +26,12 @@ from pyspark.sql import functions as F
 
 from enrichlab.llm.filters import KeyFilter
 from enrichlab.llm.tables import read
-from enrichlab.llm.words import TASK_BYTES, Words, combine, map_texts, mix, pieces, split_words
+from enrichlab.llm.words import Words, combine, map_texts, mix, pieces, split_words
 from enrichlab.session import checkpoint_root
 
 MIN_WORDS = 13
 PREFIXES = (1, 2, 4)
-BUCKETS = 1 << 16
+BUCKETS = 1 << 14
 #: Stands for a null doc_id, which counts as the largest.
 LAST = 2**63 - 1
 
@@ -54,7 +54,7 @@ def _prefixes(words: Words, at: np.ndarray) -> Iterator[np.ndarray]:
     for length in PREFIXES:
         while span < length:
             hashes, span = combine(hashes[:-span], hashes[span:]), span * 2
-        yield (hashes[at] >> np.uint64(48)).astype(np.int64)
+        yield (hashes[at] >> np.uint64(50)).astype(np.int64)
 
 
 def _count_prefixes(min_words: int):
@@ -75,7 +75,7 @@ def _grow(min_words: int, parts: int, crowded: np.ndarray):
     """Deals each batch's suffixes to parts; repeats within the batch are settled on the spot."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, TASK_BYTES):
+        for batch in pieces(batches):
             batch = batch.take(pc.sort_indices(batch.column("doc_id")))
             ids = batch.column("doc_id").to_numpy()
             words = split_words(batch.column("text"))
@@ -118,8 +118,8 @@ def _grow(min_words: int, parts: int, crowded: np.ndarray):
     return run
 
 
-def _leaves(table: pa.Table) -> pa.Table:
-    """Positions, by document, at which a passage of an earlier document starts."""
+def _leaves(table: pa.Table, parts: int) -> pa.Table:
+    """Positions at which a passage of an earlier document starts, packed by ranges of documents."""
     paths, ids, places = [], [], []
     for row in table.select(["paths", "words", "ids", "bounds", "counts"]).to_pylist():
         counts = np.diff(unpack(row["counts"]), prepend=0)
@@ -137,9 +137,26 @@ def _leaves(table: pa.Table) -> pa.Table:
         repeats = doc > np.repeat(doc[head], np.diff(np.append(head, len(path))))
         out.append((doc[repeats], place[repeats]))
     doc, place = (np.concatenate([x[i] for x in out]) for i in (0, 1))
+    part = mix(doc.astype(np.uint64)) % np.uint64(parts)
+    order = np.lexsort((doc, part))
+    part, doc, place = part[order], doc[order], place[order]
+    ends = np.searchsorted(part, np.arange(parts + 1))
+    rows = []
+    for i in np.flatnonzero(np.diff(ends)):
+        own = slice(ends[i], ends[i + 1])
+        ids, counts = np.unique(doc[own], return_counts=True)
+        rows.append({"part": int(i), "ids": pack(ids), "counts": pack(np.cumsum(counts)), "starts": place[own].tobytes()})
+    return pa.Table.from_pylist(rows, pa.schema([("part", pa.int32()), ("ids", pa.binary()), ("counts", pa.binary()), ("starts", pa.binary())]))
+
+
+def _by_document(table: pa.Table) -> pa.Table:
+    """One row for each document of a range, with all its positions."""
+    rows = table.select(["ids", "counts", "starts"]).to_pylist()
+    doc = np.concatenate([np.repeat(unpack(r["ids"]), np.diff(unpack(r["counts"]), prepend=0)) for r in rows])
+    place = np.frombuffer(b"".join(r["starts"] for r in rows), np.uint32)
     order = np.argsort(doc, kind="stable")
     doc, place = doc[order], place[order]
-    head = np.flatnonzero(np.concatenate(([True], doc[1:] != doc[:-1]))) if len(doc) else np.zeros(0, np.int64)
+    head = np.flatnonzero(np.concatenate(([True], doc[1:] != doc[:-1])))
     ends = np.append(head, len(doc))[1:]
     return pa.table({
         "doc_id": doc[head],
@@ -152,9 +169,9 @@ def _cut(batch: pa.RecordBatch, min_words: int) -> dict[str, object]:
     words = split_words(batch.column("text"))
     change = np.zeros(len(words.hashes) + min_words + 1, np.int64)
     if "starts" in batch.schema.names:
-        for i, parts in enumerate(batch.column("starts").to_pylist()):
-            if parts:
-                at = np.frombuffer(b"".join(parts), np.uint32).astype(np.int64)
+        for i, starts in enumerate(batch.column("starts").to_pylist()):
+            if starts:
+                at = np.frombuffer(starts, np.uint32).astype(np.int64)
                 at = at[at + min_words <= words.counts[i]] + words.bounds[i]
                 np.add.at(change, at, 1)
                 np.add.at(change, at + min_words, -1)
@@ -199,8 +216,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     repeats = (
         texts.mapInArrow(_grow(min_words, parts, crowded),
                          "part int, paths binary, words binary, ids binary, bounds binary, counts binary")
-        .groupBy("part").applyInArrow(_leaves, "doc_id bigint, starts binary")
-        .groupBy("doc_id").agg(F.collect_list("starts").alias("starts")).checkpoint()
+        .groupBy("part").applyInArrow(lambda table: _leaves(table, parts), "part int, ids binary, counts binary, starts binary")
+        .groupBy("part").applyInArrow(_by_document, "doc_id bigint, starts binary").checkpoint()
     )
     ended = texts.withColumn("text", F.concat("text", F.lit(" ")))
     fields = [("n_words", "bigint"), ("n_removed", "bigint"), ("text", "string")]
