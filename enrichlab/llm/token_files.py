@@ -16,6 +16,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from enrichlab.llm.tables import read
-from enrichlab.llm.words import TASK_BYTES, pieces
+from enrichlab.llm.words import pieces
 from enrichlab.session import fresh_work_dir
 
 END_ID = 2
@@ -34,10 +35,9 @@ END_ID = 2
 PASS_RULES = 2048
 LEAST_USES = 16
 LEAST_SAVING = 0.02
-MOST_CACHED = 250_000
+MOST_CACHED = 500_000
 #: Spaces between two visible characters: no token of byte-level BPE crosses the start of one.
 BREAK = re.compile(r"(?<=\S) (?=\S)")
-ODD_SPACE = re.compile(r" \s|\s |\A\s|\s\Z")
 
 
 class Encoder:
@@ -46,22 +46,43 @@ class Encoder:
     def __init__(self, specification: str):
         self.tokenizer = Tokenizer.from_str(specification)
         self.known: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True  # how tokens spell a space
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode words without spaces together; each one's ids start at a token with a space."""
+        for start in range(0, len(words), 1000):
+            own = words[start : start + 1000]
+            ids = self._ids(" " + " ".join(own))
+            at = [*(4 * np.flatnonzero(self.opens[ids])).tolist(), 4 * len(ids)]
+            data = ids.tobytes()
+            self.known.update(zip(own, [data[a:b] for a, b in zip(at, at[1:])], strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers, as the tokenizer gives them for the whole text."""
-        split = [BREAK.split(t) if ODD_SPACE.search(t) else t.split(" ") for t in texts]
-        starts = self._ids([s[0] for s in split])
-        new = set()
-        for own in split:
-            new.update(own[1:])
+        split = [t.split(" ") for t in texts]
+        new = set().union(*split).difference(self.known)
+        # Next to other white space, a single space may belong to a longer token.
+        odd = {x for x in new if not x or x[0].isspace() or x[-1].isspace()}
+        if odd:
+            split = [own if odd.isdisjoint(own) else BREAK.split(t) for t, own in zip(texts, split, strict=True)]
+            new = set().union(*split).difference(self.known)
         if len(self.known) + len(new) > MOST_CACHED:
             self.known = {}
-        new = list(new.difference(self.known))
-        self.known.update(zip(new, self._ids([" " + x for x in new]), strict=True))
-        return [start + b"".join(map(self.known.__getitem__, own[1:])) for start, own in zip(starts, split, strict=True)]
+            new = set().union(*split)
+        self._learn([x for x in new if " " not in x and x and not x[0].isspace() and not x[-1].isspace()])
+        self.known.update((x, self._ids(" " + x).tobytes()) for x in new.difference(self.known) if x)
+        return [self._ids(own[0]).tobytes() + b"".join(map(self.known.__getitem__, own[1:])) for own in split]
+
+
+@lru_cache(1)
+def encoder_for(specification: str) -> Encoder:
+    """One encoder for each Python worker, so that tasks share what it remembers."""
+    return Encoder(specification)
 
 
 def compress(ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
@@ -132,8 +153,8 @@ def decode(sequence: np.ndarray, expanded: np.ndarray, lengths: np.ndarray, firs
 
 def _write_shards(specification: Broadcast, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = Encoder(specification.value), TaskContext.get().partitionId()
-        for number, batch in enumerate(pieces(batches, TASK_BYTES)):
+        encoder, part = encoder_for(specification.value), TaskContext.get().partitionId()
+        for number, batch in enumerate(pieces(batches)):
             end = np.array([end_id], "<u4").tobytes()
             texts = [x + end for x in encoder.encode([t or "" for t in batch.column("text").to_pylist()])]
             bounds = np.cumsum([0, *map(len, texts)]) // 4
