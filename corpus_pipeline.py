@@ -28,8 +28,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the smallest doc_id of each group whose five-word shingles are 80% alike."""
-    groups = jaccard_components(docs, words=5, percent=80)
+    """Keep the smallest doc_id of each group whose five-word shingles are 90% alike."""
+    groups = jaccard_components(docs, words=5, percent=90)
     return docs.join(groups.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 
