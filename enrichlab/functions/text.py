@@ -37,12 +37,6 @@ def format_list(items: Column | str) -> Column:
     return F.coalesce(F.array_join(_col(items), LIST_SEPARATOR), F.lit(""))
 
 
-def format_basket(categories: Column | str) -> Column:
-    """A category set sorted ascending and joined by ' | '; empty set gives NULL."""
-    c = _col(categories)
-    return F.when(F.size(c) > 0, F.array_join(F.array_sort(c), LIST_SEPARATOR))
-
-
 def request_id_from_name(file_name: Column | str) -> Column:
     """Text before the first underscore of a file name, or the whole name."""
     return F.substring_index(_col(file_name), "_", 1)

@@ -18,10 +18,6 @@ from enrichlab.plans.catalog import FIELD_NAMES, sources_for
 from enrichlab.sources.tables import Tables
 
 
-def status_columns(features: DataFrame) -> DataFrame:
-    return features.select("tax_key", F.col("status").alias("computed_status"))
-
-
 def entity_profile(
     t: Tables,
     p: FeatureParams,

@@ -132,17 +132,19 @@ def answer_per_request(responses: DataFrame) -> DataFrame:
 
 
 def rejects(manifest: DataFrame, request_rows: DataFrame, responses: DataFrame) -> DataFrame:
-    """Files that cannot be answered, with the first reason that applies."""
+    """Files that cannot be answered, with the first reason that applies.
+
+    Rows read from workbooks have a column `error`, which comes before all other reasons.
+    """
     per_request = answer_per_request(responses).select("request_id", "n_answers")
-    has_rows = (
-        request_rows.filter(F.col("sheet_index") == 0)
-        .select("file_name")
-        .distinct()
-        .withColumn("has_rows", F.lit(True))
+    error = F.max("error") if "error" in request_rows.columns else F.lit(None).cast("string")
+    has_rows = request_rows.groupBy("file_name").agg(
+        F.max(F.when(F.col("sheet_index") == 0, True)).alias("has_rows"), error.alias("error")
     )
     joined = manifest.join(per_request, "request_id", "left").join(has_rows, "file_name", "left")
     reason = (
-        F.when(F.col("n_answers").isNull(), F.lit(REJECT_NO_RESPONSE))
+        F.when(F.col("error").isNotNull(), F.col("error"))
+        .when(F.col("n_answers").isNull(), F.lit(REJECT_NO_RESPONSE))
         .when(F.col("n_answers") > 1, F.lit(REJECT_CONFLICT))
         .when(F.col("has_rows").isNull(), F.lit(REJECT_NO_ROWS))
     )
@@ -186,10 +188,15 @@ def request_contact(manifest: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def enrich_rows(requests: DataFrame, profile: DataFrame, fields=catalog.FIELD_NAMES) -> DataFrame:
-    """Left-join submitted rows to the profile: unmatched rows keep NULL fields."""
-    return requests.join(profile, "tax_key", "left").select(
-        "file_name", "row_no", "submitted_id", *fields
-    )
+    """Left-join submitted rows to the profile: unmatched rows keep NULL fields.
+
+    Rows without a key can't match and stay out of the join, whose shuffle would
+    send them all to one task.
+    """
+    columns = ["file_name", "row_no", "submitted_id", *fields]
+    keyed = requests.where("tax_key IS NOT NULL").join(profile, "tax_key", "left").select(*columns)
+    blank = [F.lit(None).cast(profile.schema[f].dataType).alias(f) for f in fields]
+    return keyed.unionByName(requests.where("tax_key IS NULL").select(*columns[:3], *blank))
 
 
 def select_requested(enriched: DataFrame, selection: DataFrame, keep=("file_name", "submitted_id")) -> DataFrame:
@@ -205,7 +212,8 @@ def select_requested(enriched: DataFrame, selection: DataFrame, keep=("file_name
 def match_rates(requests: DataFrame, master_keys: DataFrame) -> DataFrame:
     """Per file: rows, matched, unknown and invalid ids, distinct keys."""
     known = master_keys.withColumn("known", F.lit(True))
-    x = requests.join(known, "tax_key", "left")
+    keyed = requests.where("tax_key IS NOT NULL").select("file_name", "tax_key").join(known, "tax_key", "left")
+    x = keyed.unionByName(requests.where("tax_key IS NULL").select("file_name", "tax_key"), allowMissingColumns=True)
     invalid = F.col("tax_key").isNull()
     unknown = ~invalid & F.col("known").isNull()
     return x.groupBy("file_name").agg(

@@ -59,6 +59,24 @@ def sale_lines(
     return dedupe_lines(df, keep) if dedupe else df
 
 
+KEY_PARTS = 32
+
+
+def lines_of_buyers(sell_out: DataFrame, keys: DataFrame, as_of: dt.date) -> DataFrame:
+    """One row per line of the buyers in `keys`, dated up to `as_of`.
+
+    The lines of a buyer are spread over KEY_PARTS parts by line_id, and the few
+    keys are repeated for each part, so that no task receives all lines of a large
+    buyer.  Copies of a line share a part: the DISTINCT reuses the join's exchange.
+    """
+    part = F.pmod(F.xxhash64("line_id"), F.lit(KEY_PARTS)).cast("int").alias("part")
+    lines = with_tax_key(sell_out.filter(F.col("sale_date") <= F.lit(as_of))).select(*LINE_COLUMNS, part)
+    wanted = keys.select("tax_key").distinct().select(
+        "tax_key", F.explode(F.sequence(F.lit(0), F.lit(KEY_PARTS - 1))).alias("part")
+    )
+    return lines.join(wanted, ["tax_key", "part"], "left_semi").distinct().drop("part")
+
+
 def with_product(lines: DataFrame, products: DataFrame, how: str = "left") -> DataFrame:
     """Attach commodity and category by SKU.
 
@@ -253,26 +271,34 @@ def lifecycle_from_lines(sell_out: DataFrame, products: DataFrame, p: FeaturePar
 
 
 # ------------------------------------------------------------- fused pass --
-def _category_bit(category: Column, ordered: list[str]) -> Column:
-    """Bit i set when the category is the i-th listed one (binary order)."""
-    expr = None
-    for i, name in enumerate(ordered):
-        cond = category == F.lit(name)
-        expr = F.when(cond, F.lit(1 << i)) if expr is None else expr.when(cond, F.lit(1 << i))
-    return expr.cast("long")
+BITS_PER_MASK = 62
+
 
+def _mask_groups(ordered: list[str]) -> list[list[str]]:
+    """The listed categories in groups that fit one bit mask each; at least one group."""
+    return [ordered[i:i + BITS_PER_MASK] for i in range(0, len(ordered), BITS_PER_MASK)] or [[]]
 
-def _decode_bits(mask: Column, ordered: list[str]) -> Column:
+
+def _category_bit(category: Column, group: list[str]) -> Column:
+    """Bit i set when the category is the i-th one of the group."""
+    bit = F.lit(None)
+    for i, name in enumerate(group):
+        bit = F.when(category == F.lit(name), F.lit(1 << i)).otherwise(bit)
+    return bit.cast("long")
+
+
+def _decode_bits(prefix: str, ordered: list[str]) -> Column:
     """The ' | '-joined listed categories whose bits are set; NULL for none."""
     chosen = F.array_compact(
         F.array(
             *[
-                F.when(mask.bitwiseAND(F.lit(1 << i)) != 0, F.lit(name))
-                for i, name in enumerate(ordered)
+                F.when(F.col(f"{prefix}_{g}").bitwiseAND(F.lit(1 << i)) != 0, F.lit(name))
+                for g, group in enumerate(_mask_groups(ordered))
+                for i, name in enumerate(group)
             ]
-        )
+        ).cast("array<string>")
     )
-    return F.when(F.coalesce(mask, F.lit(0)) != 0, F.array_join(chosen, LIST_SEPARATOR))
+    return F.when(F.size(chosen) > 0, F.array_join(chosen, LIST_SEPARATOR))
 
 
 FEATURE_COLUMNS = [
@@ -303,9 +329,6 @@ def seller_partials(x: DataFrame, p: FeatureParams) -> DataFrame:
     """
     d, vol, rev = F.col("sale_date"), F.col("volume"), F.col("revenue")
     cats = p.sorted_categories
-    if len(cats) > 62:
-        raise ValueError("at most 62 basket categories are supported")
-    bit = _category_bit(F.col("category"), cats)
     is_fs = F.col("commodity") == F.lit(p.commodity)
     windows = {
         "90d": d >= F.lit(p.from_90d),
@@ -324,35 +347,33 @@ def seller_partials(x: DataFrame, p: FeatureParams) -> DataFrame:
         F.sum(F.when(windows["90d"], rev)).alias("r_90d"),
         F.sum(F.when(windows["365d"], rev)).alias("r_365d"),
         F.max(F.when(is_fs, d)).alias("last_fs"),
-        F.bit_or(F.when(d >= F.lit(p.from_3m), bit)).alias("b_3m"),
-        F.bit_or(F.when(d >= F.lit(p.from_12m), bit)).alias("b_12m"),
         F.max(F.when(is_fs & in3, 1)).alias("s_3m"),
         F.max(F.when(is_fs & in12, 1)).alias("s_12m"),
         F.max(F.when(is_fs, 1)).alias("s_any"),
     ]
+    for g, group in enumerate(_mask_groups(cats)):
+        bit = _category_bit(F.col("category"), group)
+        aggs += [
+            F.bit_or(F.when(d >= F.lit(p.from_3m), bit)).alias(f"b_3m_{g}"),
+            F.bit_or(F.when(d >= F.lit(p.from_12m), bit)).alias(f"b_12m_{g}"),
+        ]
     return x.groupBy("tax_key", "seller").agg(*aggs)
 
 
-PARTIAL_COLUMNS = [
-    "n_90d", "v_90d", "n_365d", "v_365d", "n_all_time", "v_all_time",
-    "r_90d", "r_365d", "last_fs", "b_3m", "b_12m", "s_3m", "s_12m", "s_any",
-]
-
-
-def merge_partials(partials: DataFrame, extra_keys=()) -> DataFrame:
+def merge_partials(partials: DataFrame) -> DataFrame:
     """Combine partial rows of the same (key, seller) into one."""
     aggs = []
-    for c in PARTIAL_COLUMNS:
+    for c in partials.drop("tax_key", "seller").columns:
         if c.startswith(("n_", "v_", "r_")):
             aggs.append(F.sum(c).alias(c))
         elif c.startswith("b_"):
             aggs.append(F.bit_or(c).alias(c))
         else:
             aggs.append(F.max(c).alias(c))
-    return partials.groupBy(*extra_keys, "tax_key", "seller").agg(*aggs)
+    return partials.groupBy("tax_key", "seller").agg(*aggs)
 
 
-def rollup_features(per_seller: DataFrame, p: FeatureParams, extra_keys=()) -> DataFrame:
+def rollup_features(per_seller: DataFrame, p: FeatureParams) -> DataFrame:
     """Per-key features from per-(key, seller) partials."""
     cats = p.sorted_categories
     seller = F.col("seller")
@@ -368,15 +389,13 @@ def rollup_features(per_seller: DataFrame, p: FeatureParams, extra_keys=()) -> D
         F.sum("r_90d").alias("revenue_90d"),
         F.sum("r_365d").alias("revenue_365d"),
         F.max("last_fs").alias("last_purchase_date"),
-        F.bit_or("b_3m").alias("b_3m"),
-        F.bit_or("b_12m").alias("b_12m"),
         F.max("s_3m").alias("s_3m"),
         F.max("s_12m").alias("s_12m"),
         F.max("s_any").alias("s_any"),
+        *[F.bit_or(c).alias(c) for c in per_seller.columns if c.startswith("b_")],
     ]
-    per_key = per_seller.groupBy(*extra_keys, "tax_key").agg(*key_aggs)
+    per_key = per_seller.groupBy("tax_key").agg(*key_aggs)
     return per_key.select(
-        *extra_keys,
         "tax_key",
         F.col("best_90d.seller").alias("top_seller_90d"),
         F.col("best_365d.seller").alias("top_seller_365d"),
@@ -386,8 +405,8 @@ def rollup_features(per_seller: DataFrame, p: FeatureParams, extra_keys=()) -> D
         "revenue_90d",
         "revenue_365d",
         "last_purchase_date",
-        _decode_bits(F.col("b_3m"), cats).alias("basket_3m"),
-        _decode_bits(F.col("b_12m"), cats).alias("basket_12m"),
+        _decode_bits("b_3m", cats).alias("basket_3m"),
+        _decode_bits("b_12m", cats).alias("basket_12m"),
         status_from_flags(
             F.col("s_3m") == 1, F.col("s_12m") == 1, F.col("s_any") == 1
         ).alias("status"),
@@ -407,13 +426,7 @@ def entity_features(
     and status flags, then roll up per key.  The roll-up input holds one row
     per (key, seller), so the largest buyer costs as many rows as it has
     sellers.  `keys` (a DataFrame with `tax_key`) restricts the work to those
-    buyers before the first shuffle.
+    buyers first.
     """
-    lines = sell_out.filter(F.col("sale_date") <= F.lit(p.as_of))
-    if keys is not None:
-        # Restrict to the requested buyers before the shuffle.
-        lines = with_tax_key(lines).join(keys.select("tax_key").distinct(), "tax_key", "left_semi")
-        lines = dedupe_lines(lines)
-    else:
-        lines = sale_lines(sell_out, p.as_of)
+    lines = sale_lines(sell_out, p.as_of) if keys is None else lines_of_buyers(sell_out, keys, p.as_of)
     return rollup_features(seller_partials(with_product(lines, products), p), p)

@@ -7,9 +7,9 @@ One run enriches every pending request file at once:
      rows; they are written to the rejects table and retried next run
   3. the profile is built only for the submitted keys and only from the
      sources the chosen fields need
-  4. results are written per request file (Parquet partition per file,
-     dynamic overwrite, so a rerun replaces a file's rows instead of adding)
-  5. each file is exported as a workbook under a fixed name, replaced whole
+  4. results are written per request file (Parquet partition per file, named by
+     a hash of its name, so that any name works; a rerun replaces a file's rows)
+  5. each file is exported as workbooks under fixed names, each replaced whole
   6. finally one outbox row per finished file is appended, skipping files
      already present; the outbox is what marks a file as done
 
@@ -21,6 +21,7 @@ ever repeated.
 from __future__ import annotations
 
 import posixpath
+import uuid
 from dataclasses import dataclass
 
 import pandas as pd
@@ -30,13 +31,14 @@ from pyspark.sql import types as T
 
 from enrichlab.operators import requests as rq
 from enrichlab.operators import profile as prof_ops
+from enrichlab.operators import ranking
 from enrichlab.operators.params import FeatureParams
 from enrichlab.plans import catalog
-from enrichlab.plans.requests import prepared_requests, requested_profile
+from enrichlab.plans.requests import REJECTS_SQL, prepared_requests, requested_profile
 from enrichlab.plans.run import feature_params
 from enrichlab.session import checkpoint_root, fresh_work_dir
 from enrichlab.sources import workbooks
-from enrichlab.sources.storage import read_parquet_or_none, write_bytes
+from enrichlab.sources.storage import read_parquet_or_none, write_file
 from enrichlab.sources.tables import Tables
 from enrichlab.functions.keys import with_tax_key
 
@@ -49,7 +51,6 @@ OUTBOX_SCHEMA = T.StructType(
         T.StructField("output_path", T.StringType()),
     ]
 )
-EXPORT_SCHEMA = "file_name string, row_count bigint, columns array<string>, output_path string"
 RESULT_COLUMNS = ["file_name", "request_id", "submitted_id", *catalog.FIELD_NAMES]
 
 
@@ -87,56 +88,46 @@ def read_results(spark: SparkSession, paths: OutputPaths) -> DataFrame | None:
     return None if df is None else df.select(*RESULT_COLUMNS)
 
 
-def _export_group(export_root: str):
-    """applyInPandas body: one request file's rows -> one workbook."""
+ROWS_PER_WORKBOOK = 50_000
+
+
+def _write_part(export_root: str):
+    """applyInPandas body: one part of a request file's rows -> one workbook."""
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        name = pdf["file_name"].iloc[0]
-        fields = list(pdf["fields"].iloc[0])
-        columns = ["submitted_id", *[f for f in catalog.FIELD_NAMES if f in fields]]
-        body = pdf[columns].astype(object).where(pdf[columns].notna(), None)
-        # A total order on every exported column: rewriting gives identical bytes.
-        order = body.map(lambda v: "" if v is None else str(v)).sort_values(columns, kind="stable").index
-        body = body.loc[order]
+        first = pdf.iloc[0]
+        chosen = set(first["fields"])
+        columns = ["submitted_id", *[f for f in catalog.FIELD_NAMES if f in chosen]]
+        body = pdf.sort_values("position")[columns].astype(object)
+        body = body.where(body.notna(), None)
+        part = f"part-{first['part'] + 1:05d}-of-{first['parts']:05d}.xlsx"
         data = workbooks.workbook_bytes(columns, body.itertuples(index=False, name=None))
-        path = posixpath.join(export_root, workbooks.safe_file_name(name))
-        write_bytes(path, data)
-        return pd.DataFrame(
-            {"file_name": [name], "row_count": [len(body)], "columns": [columns], "output_path": [path]}
-        )
+        write_file(export_root, posixpath.join(workbooks.safe_file_name(first["file_name"]), part), data)
+        return pd.DataFrame({"file_name": [first["file_name"]], "row_count": [len(body)], "columns": [columns]})
 
     return run
 
 
-def export_results(results: DataFrame, selection: DataFrame, export_root: str,
-                   results_root: str | None = None) -> DataFrame:
-    """Write one workbook per request file with only its chosen columns.
+def export_results(results: DataFrame, selection: DataFrame, export_root: str) -> DataFrame:
+    """Write each request file's chosen columns as workbooks in a folder named after the file.
 
-    A workbook is written by one task from one group, so only files within
-    the worksheet row limit become workbooks; a larger file is answered by
-    its partition of the Parquet result table (`results_root`), written in
-    parallel, and is never gathered into one task.
+    Every workbook has the header and up to ROWS_PER_WORKBOOK rows, so no task
+    holds a large file; most files have one.  Rows are in order of all their
+    columns: writing again gives the same bytes.
     """
-    counts = results.groupBy("file_name").agg(F.count(F.lit(1)).alias("n"))
-    small = counts.filter(F.col("n") < workbooks.MAX_SHEET_ROWS).select("file_name")
-    x = results.join(small, "file_name", "left_semi").join(
-        selection.select("file_name", "fields"), "file_name", "inner"
+    order = [F.col(c) for c in ("file_name", "submitted_id", *catalog.FIELD_NAMES)]
+    placed = ranking.global_positions(results, order)
+    files = placed.groupBy("file_name").agg(
+        F.min("position").alias("start"), F.ceil(F.count("*") / ROWS_PER_WORKBOOK).alias("parts")
     )
-    books = x.groupBy("file_name").applyInPandas(_export_group(export_root), EXPORT_SCHEMA)
-    if results_root is None:
-        return books
-    ordered = F.array(*[F.lit(n) for n in catalog.FIELD_NAMES])
-    large = (
-        counts.filter(F.col("n") >= workbooks.MAX_SHEET_ROWS)
-        .join(selection.select("file_name", "fields"), "file_name", "inner")
-        .select(
-            "file_name",
-            F.col("n").alias("row_count"),
-            F.concat(F.array(F.lit("submitted_id")), F.filter(ordered, lambda f: F.array_contains("fields", f))).alias("columns"),
-            F.concat(F.lit(results_root.rstrip("/") + "/file_name="), F.col("file_name")).alias("output_path"),
-        )
+    part = F.floor((F.col("position") - F.col("start")) / ROWS_PER_WORKBOOK).alias("part")
+    rows = placed.join(files.join(selection.select("file_name", "fields"), "file_name"), "file_name")
+    written = rows.select("*", part).groupBy("file_name", "part").applyInPandas(
+        _write_part(export_root), "file_name string, row_count bigint, columns array<string>"
     )
-    return books.unionByName(large)
+    return written.groupBy("file_name").agg(
+        F.sum("row_count").alias("row_count"), F.first("columns").alias("columns")
+    ).withColumn("output_path", F.concat(F.lit(export_root + "/"), F.translate("file_name", "/\\", "__")))
 
 
 def run_batch(
@@ -173,21 +164,22 @@ def run_batch(
     # Range partitioning keeps small files in one task each and splits a very
     # large request file across several.
     (
-        mine.repartitionByRange("file_name", "submitted_id")
+        mine.withColumn("file_key", F.md5("file_name"))
+        .repartitionByRange("file_key", "submitted_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_name")
+        .partitionBy("file_key")
         .parquet(paths.results)
     )
 
     if export:
-        index = export_results(mine, selection, paths.exports, paths.results)
+        index = export_results(mine, selection, paths.exports)
     else:
         index = mine.groupBy("file_name").agg(F.count(F.lit(1)).alias("row_count")).select(
             "file_name",
             "row_count",
             F.lit(None).cast("array<string>").alias("columns"),
-            F.concat(F.lit(paths.results + "/file_name="), F.col("file_name")).alias("output_path"),
+            F.concat(F.lit(paths.results + "/file_key="), F.md5("file_name")).alias("output_path"),
         )
     index.write.mode("overwrite").parquet(paths.export_index + "/run")
     index = spark.read.parquet(paths.export_index + "/run")
@@ -230,11 +222,12 @@ def export_request_results(spark: SparkSession, data_dir: str, as_of=None) -> Da
     return out["exports"].select("file_name", "row_count", "columns")
 
 
-def write_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the request files that can't be answered, with one reason each, as a table."""
     t = Tables(spark, data_dir)
-    root = fresh_work_dir(spark, "rejects")
-    rq.rejects(rq.request_manifest(t.request_rows), t.request_rows, t.responses).write.parquet(root)
-    return spark.read.parquet(root)
+    table = OutputPaths(fresh_work_dir(spark, "rejects")).rejects
+    rq.rejects(rq.request_manifest(t.request_rows), t.request_rows, t.responses).write.parquet(table)
+    return spark.read.parquet(table)
 
 
 # ------------------------------------------------------------ sale lines --
@@ -284,19 +277,31 @@ def sell_out_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------- dated snapshots --
 def write_profile_snapshot(profile_df: DataFrame, as_of, table_path: str) -> None:
-    """Replace the slice of `as_of` in a table partitioned by snapshot_date.
+    """Replace the slice of `as_of` in a table of dated slices.
 
-    Dynamic partition overwrite stages the new slice and swaps only that
-    date's partition at commit; other dates are untouched and a run that
-    stops before commit leaves the previous slice in place.
+    The slice is written whole into a new folder and then published by one row in
+    `versions`: a run that stops earlier leaves the previous slice in force.
     """
-    (
-        profile_df.withColumn("snapshot_date", F.lit(as_of).cast("date"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot_date")
-        .parquet(table_path)
+    spark = profile_df.sparkSession
+    version = uuid.uuid4().hex
+    profile_df.write.parquet(f"{table_path}/slices/{version}")
+    published = spark.range(1).select(
+        F.lit(as_of).cast("date").alias("snapshot_date"), F.lit(version).alias("version"),
+        F.current_timestamp().alias("published_at"),
     )
+    published.coalesce(1).write.mode("append").parquet(f"{table_path}/versions")
+
+
+def read_profile_snapshot(spark: SparkSession, table_path: str, as_of) -> DataFrame | None:
+    """The slice last published for `as_of`, or None."""
+    versions = read_parquet_or_none(spark, f"{table_path}/versions")
+    if versions is None:
+        return None
+    day = F.lit(as_of).cast("date")
+    newest = versions.where(F.col("snapshot_date") == day).agg(F.max_by("version", "published_at")).first()[0]
+    if newest is None:
+        return None
+    return spark.read.parquet(f"{table_path}/slices/{newest}").select(day.alias("snapshot_date"), "*")
 
 
 def profile_snapshot_write(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -305,8 +310,7 @@ def profile_snapshot_write(spark: SparkSession, data_dir: str, as_of=None) -> Da
     p = feature_params(spark, as_of)
     table = fresh_work_dir(spark, "profile_snapshots")
     write_profile_snapshot(prof_ops.entity_profile(t, p), p.as_of, table)
-    snap = spark.read.parquet(table).filter(F.col("snapshot_date") == F.lit(p.as_of))
-    return snap.select("snapshot_date", "tax_key", *catalog.FIELD_NAMES)
+    return read_profile_snapshot(spark, table, p.as_of)
 
 
 # Reference SQL (DuckDB) for the job outputs at the default parameters.
@@ -338,3 +342,4 @@ WHERE length(regexp_replace(tax_id, '[^0-9]', '', 'g')) BETWEEN 1 AND 14
 
 
 ENRICH_REQUESTS_BATCH_SQL, EXPORT_REQUEST_RESULTS_SQL, SELL_OUT_CLEAN_SQL, PROFILE_SNAPSHOT_WRITE_SQL = _sql()
+REQUEST_REJECTS_SQL = REJECTS_SQL

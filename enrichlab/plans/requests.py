@@ -84,12 +84,6 @@ FROM x LEFT JOIN lm ON x.label = lm.label LEFT JOIN nm ON lower(x.label) = nm.na
 """
 
 
-def request_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Request files that cannot be answered, with one reason each."""
-    t = Tables(spark, data_dir)
-    return rq.rejects(rq.request_manifest(t.request_rows), t.request_rows, t.responses)
-
-
 ANSWERS_SQL = r"""SELECT DISTINCT response_id, regexp_replace(request_id, '^\s+|\s+$', '', 'g') AS request_id, email, selection FROM responses"""
 
 REJECTS_SQL = f"""
@@ -102,8 +96,6 @@ SELECT m.file_name, m.request_id,
 FROM m LEFT JOIN a USING (request_id) LEFT JOIN r USING (file_name)
 WHERE a.n IS NULL OR a.n > 1 OR r.file_name IS NULL
 """
-REQUEST_REJECTS_SQL = REJECTS_SQL
-
 
 def request_contact(spark: SparkSession, data_dir: str) -> DataFrame:
     """E-mail of the form response of each request file."""

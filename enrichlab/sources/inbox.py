@@ -8,27 +8,17 @@ file metadata, so it never reads file contents.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrichlab.functions.text import request_id_from_name
 from enrichlab.sources import workbooks
 
-REQUEST_ROWS_DDL = "file_name string, modified_at timestamp, sheet_index int, row_no int, raw_id string"
-RESPONSES_DDL = "response_id bigint, submitted_at timestamp, request_id string, email string, selection string"
-
-# Header texts of the response export, matched ignoring case and surrounding
-# spaces, mapped to our column names.
+REQUEST_HEADERS = {"raw_id": "cnpj"}
 RESPONSE_HEADERS = {
-    "id": "request_id",
-    "request_id": "request_id",
-    "email": "email",
-    "e-mail": "email",
-    "selection": "selection",
-    "selecione os campos para enriquecimento dos cnpjs": "selection",
-    "response_id": "response_id",
-    "submitted_at": "submitted_at",
+    "request_id": "id",
+    "email": "Email",
+    "selection": "Selecione os campos para enriquecimento dos CNPJs",
 }
 
 
@@ -47,51 +37,52 @@ def inbox_manifest(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> Da
     )
 
 
-def read_request_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx", id_column: int = 0) -> DataFrame:
-    """First-sheet id cells of every request workbook, shaped like `request_rows`."""
-    files = _files(spark, folder, glob).select("path", "modificationTime", "content")
-    return files.mapInPandas(
-        lambda it: workbooks.parse_workbook_batches(it, id_column), REQUEST_ROWS_DDL
+def named_files(files: DataFrame) -> DataFrame:
+    """file_name, modified_at and content of `binaryFile` rows."""
+    return files.select(
+        F.element_at(F.split("path", "/"), -1).alias("file_name"),
+        F.col("modificationTime").alias("modified_at"),
+        "content",
     )
 
 
-def _response_rows(batches):
-    for pdf in batches:
-        out = []
-        for path, mtime, content in zip(pdf["path"], pdf["modificationTime"], pdf["content"]):
-            try:
-                cells = workbooks.read_cells(bytes(content))
-            except Exception:
-                continue
-            header = {c[2]: RESPONSE_HEADERS.get(c[3].strip().lower()) for c in cells if c[1] == 1}
-            rows: dict[int, dict] = {}
-            for _, r, col, text in cells:
-                if r > 1 and header.get(col):
-                    rows.setdefault(r, {})[header[col]] = text
-            for r, vals in sorted(rows.items()):
-                rid = vals.get("response_id")
-                out.append(
-                    {
-                        "response_id": int(rid) if rid and rid.isdigit() else None,
-                        "submitted_at": mtime,
-                        "request_id": vals.get("request_id"),
-                        "email": vals.get("email"),
-                        "selection": vals.get("selection"),
-                    }
-                )
-        if out:
-            yield pd.DataFrame(out, columns=["response_id", "submitted_at", "request_id", "email", "selection"])
+def scan_requests(files: DataFrame) -> DataFrame:
+    """Submitted ids of request workbooks: file_name, modified_at, row_no, raw_id, error."""
+    return workbooks.scan_workbooks(files, REQUEST_HEADERS, missing="no_id_column")
+
+
+def scan_responses(files: DataFrame) -> DataFrame:
+    """Form answers of exported workbooks: file_name, row_no, request_id, email, selection, error."""
+    found = workbooks.scan_workbooks(files, RESPONSE_HEADERS, missing="missing_column")
+    selection = F.translate("selection", "[]", "").alias("selection")
+    return found.select("file_name", "row_no", "request_id", "email", selection, "error")
+
+
+def request_rows_of(files: DataFrame) -> DataFrame:
+    """Request workbooks shaped like `request_rows`, plus `error`.
+
+    A workbook that can't be read gives one row with its error and no sheet index.
+    """
+    sheet = F.when(F.col("error").isNull(), 0).cast("int").alias("sheet_index")
+    return scan_requests(files).select("file_name", "modified_at", sheet, "row_no", "raw_id", "error")
+
+
+def read_request_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> DataFrame:
+    """Submitted ids of every request workbook in a folder (see `request_rows_of`)."""
+    return request_rows_of(named_files(_files(spark, folder, glob)))
 
 
 def read_response_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> DataFrame:
-    """Form responses exported as workbooks, shaped like `responses`.
+    """Form answers exported as workbooks, shaped like `responses`.
 
-    Rows without a response id get one from the file and row position.
+    An answer's id is a hash of its content, so repeated exports repeat it.
+    Exports that can't be read are listed by `scan_responses`.
     """
-    files = _files(spark, folder, glob).select("path", "modificationTime", "content")
-    rows = files.mapInPandas(_response_rows, RESPONSES_DDL)
-    return rows.withColumn(
-        "response_id", F.coalesce("response_id", F.xxhash64("request_id", "email", "selection", "submitted_at"))
+    files = named_files(_files(spark, folder, glob))
+    answers = scan_responses(files).where("error IS NULL").join(files.select("file_name", "modified_at"), "file_name")
+    return answers.select(
+        F.xxhash64("request_id", "email", "selection").alias("response_id"),
+        F.col("modified_at").alias("submitted_at"), "request_id", "email", "selection",
     )
 
 

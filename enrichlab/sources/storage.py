@@ -3,45 +3,51 @@
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 
-def read_parquet_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """The Parquet table at `path`, or None when nothing has been written yet."""
+def read_parquet_or_none(spark: SparkSession, path: str, schema=None, base_path: str | None = None) -> DataFrame | None:
+    """The Parquet table at `path`, or None when nothing has been written yet.
+
+    `path` may be a pattern for some partition folders of the table at `base_path`.
+    Any problem other than a missing or empty folder is raised.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    if base_path is not None:
+        reader = reader.option("basePath", base_path)
     try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
         return reader.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as problem:
+        if problem.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or one without files
+            return None
+        raise
 
 
-def write_bytes(uri: str, data: bytes) -> None:
-    """Write a whole file at `uri`, replacing any previous one in one step.
+def write_file(folder: str, name: str, data: bytes) -> None:
+    """Write a whole file `name` (which may hold folders) below `folder`, replacing any previous one in one step.
 
+    `folder` is a path or a URI; `name` is taken as it is, whatever characters it has.
     Local and mounted paths write a temporary sibling and rename it; object
     stores receive one PUT, which is atomic by itself.
     """
     import pyarrow.fs as pafs
 
-    fs, path = pafs.FileSystem.from_uri(uri if "://" in uri or uri.startswith("file:") else f"file://{uri}")
+    if re.match("[A-Za-z][A-Za-z0-9+.-]*:", folder):
+        fs, root = pafs.FileSystem.from_uri(folder)
+    else:
+        fs, root = pafs.LocalFileSystem(), folder
+    path = posixpath.join(root, name)
     parent = posixpath.dirname(path)
     fs.create_dir(parent, recursive=True)
     if isinstance(fs, pafs.LocalFileSystem):
-        tmp = posixpath.join(parent, f".{posixpath.basename(path)}.{uuid.uuid4().hex}.tmp")
+        tmp = posixpath.join(parent, f".{uuid.uuid4().hex}.tmp")
         with fs.open_output_stream(tmp) as out:
             out.write(data)
         fs.move(tmp, path)
     else:
         with fs.open_output_stream(path) as out:
             out.write(data)
-
-
-def read_bytes(uri: str) -> bytes:
-    import pyarrow.fs as pafs
-
-    fs, path = pafs.FileSystem.from_uri(uri if "://" in uri or uri.startswith("file:") else f"file://{uri}")
-    with fs.open_input_stream(path) as fh:
-        return fh.read()

@@ -3,22 +3,22 @@
 An .xlsx file is a zip of XML parts.  Only cell values are handled: the
 first worksheet's cells placed by their reference (A1, B7...), shared and
 inline strings, numbers rendered as text.  No styles or formulas.  Reading
-runs per file in `mapInPandas` over the `binaryFile` source; writing runs per
-request file in `applyInPandas`, so neither passes rows through the driver.
+runs per file in `mapInPandas`; writing runs per part of a request file in
+`applyInPandas`, so neither passes rows through the driver.
 """
 
 from __future__ import annotations
 
 import io
-import os
 import re
-import uuid
 import zipfile
-from decimal import Decimal
+import zlib
+from decimal import Decimal, InvalidOperation
 from xml.etree import ElementTree as ET
 from xml.sax.saxutils import escape
 
 import pandas as pd
+from pyspark.sql import DataFrame
 
 NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -43,90 +43,110 @@ def column_letters(index: int) -> str:
 
 
 def _numeric_text(v: str) -> str:
-    """Render a numeric cell as an integer when it is one (191.0 -> '191')."""
+    """A number as plain digits, without exponent or empty decimals (191.0 -> '191')."""
     try:
-        d = Decimal(v)
-    except Exception:
+        text = format(Decimal(v.strip()), "f")
+    except InvalidOperation:
         return v
-    if d == d.to_integral_value():
-        return str(d.quantize(Decimal(1)))
-    return format(d.normalize(), "f")
-
-
-def _sheet_paths(z: zipfile.ZipFile) -> list[str]:
-    """Worksheet part names in workbook order."""
-    wb = ET.fromstring(z.read("xl/workbook.xml"))
-    rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
-    targets = {r.get("Id"): r.get("Target") for r in rels}
-    out = []
-    for s in wb.find("m:sheets", NS):
-        t = targets[s.get(f"{{{REL_NS}}}id")]
-        t = t.lstrip("/")
-        out.append(t if t.startswith("xl/") else f"xl/{t}")
-    return out
-
-
-def read_cells(data: bytes, sheets=(0,)) -> list[tuple[int, int, int, str]]:
-    """(sheet_index, row_no, column_index, text) for every non-empty cell."""
+    whole, _, decimals = text.partition(".")
+    return text if decimals.strip("0") else whole
+
+
+def _text_of(node) -> str:
+    """The text of a shared or inline string: its own or that of its runs, without phonetic hints."""
+    return "".join(t.text or "" for t in [*node.findall("{*}t"), *node.findall("{*}r/{*}t")])
+
+
+def _first_sheet(z: zipfile.ZipFile) -> str:
+    """Part name of the first worksheet in workbook order."""
+    sheet = ET.fromstring(z.read("xl/workbook.xml")).find("{*}sheets/{*}sheet")
+    targets = {r.get("Id"): r.get("Target") for r in ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))}
+    target = targets[sheet.get(f"{{{REL_NS}}}id")].lstrip("/")
+    return target if target.startswith("xl/") else f"xl/{target}"
+
+
+def _cell_text(c, shared: list[str]) -> str | None:
+    kind = c.get("t")
+    if kind == "inlineStr":
+        inline = c.find("{*}is")
+        return None if inline is None else _text_of(inline)
+    v = c.findtext("{*}v")
+    if not v:
+        return None
+    if kind == "s":
+        return shared[int(v)]
+    return v if kind in ("str", "b", "e", "d") else _numeric_text(v)
+
+
+def first_sheet_rows(data: bytes) -> list[tuple[int, dict[int, str]]]:
+    """(row number, text by column index) for every row of the first sheet with a non-empty cell.
+
+    Raises one of UNREADABLE when the file is no workbook or is damaged.
+    """
     z = zipfile.ZipFile(io.BytesIO(data))
-    shared: list[str] = []
+    shared = []
     if "xl/sharedStrings.xml" in z.namelist():
-        for si in ET.fromstring(z.read("xl/sharedStrings.xml")).findall("m:si", NS):
-            shared.append("".join(t.text or "" for t in si.iter(f"{{{NS['m']}}}t")))
-    out = []
-    paths = _sheet_paths(z)
-    for si in sheets:
-        if si >= len(paths):
-            continue
-        root = ET.fromstring(z.read(paths[si]))
-        for row in root.iter(f"{{{NS['m']}}}row"):
-            for c in row.findall("m:c", NS):
-                m = _REF.fullmatch(c.get("r", ""))
-                if not m:
-                    continue
-                kind = c.get("t")
-                if kind == "inlineStr":
-                    text = "".join(t.text or "" for t in c.iter(f"{{{NS['m']}}}t"))
-                else:
-                    v = c.find("m:v", NS)
-                    if v is None or v.text is None:
-                        continue
-                    if kind == "s":
-                        text = shared[int(v.text)]
-                    elif kind in ("str", "b", "e"):
-                        text = v.text
-                    else:
-                        text = _numeric_text(v.text)
-                out.append((si, int(m.group(2)), column_index(m.group(1)), text))
-    return out
-
-
-def request_rows_from_workbook(path: str, modified_at, data: bytes, id_column: int = 0) -> pd.DataFrame:
-    """Data rows (row 2 onward) of the id column of the first sheet."""
-    name = os.path.basename(path)
-    cells = [c for c in read_cells(data) if c[2] == id_column and c[1] > 1]
-    return pd.DataFrame(
-        {
-            "file_name": [name] * len(cells),
-            "modified_at": [modified_at] * len(cells),
-            "sheet_index": [c[0] for c in cells],
-            "row_no": [c[1] for c in cells],
-            "raw_id": [c[3] for c in cells],
-        }
-    )
-
-
-def parse_workbook_batches(batches, id_column: int = 0):
-    """mapInPandas body: binaryFile rows -> request rows (unreadable files give none)."""
-    for pdf in batches:
-        frames = []
-        for path, mtime, content in zip(pdf["path"], pdf["modificationTime"], pdf["content"]):
-            try:
-                frames.append(request_rows_from_workbook(path, mtime, bytes(content), id_column))
-            except (zipfile.BadZipFile, KeyError, ET.ParseError):
+        shared = [_text_of(si) for si in ET.fromstring(z.read("xl/sharedStrings.xml")).findall("{*}si")]
+    rows, row_no = [], 0
+    with z.open(_first_sheet(z)) as xml:
+        for _, row in ET.iterparse(xml):
+            if not row.tag.endswith("}row"):
                 continue
-        if frames:
-            yield pd.concat(frames, ignore_index=True)
+            row_no = int(row.get("r", row_no + 1))
+            cells, column = {}, -1
+            for c in row.findall("{*}c"):
+                ref = _REF.fullmatch(c.get("r", ""))
+                column = column_index(ref.group(1)) if ref else column + 1
+                text = _cell_text(c, shared)
+                if text:
+                    cells[column] = text
+            if cells:
+                rows.append((row_no, cells))
+            row.clear()
+    return rows
+
+
+UNREADABLE = (
+    zipfile.BadZipFile, zlib.error, ET.ParseError, EOFError, LookupError, ValueError, TypeError, AttributeError,
+    NotImplementedError, RuntimeError,
+)
+
+
+def _columns_of(data: bytes, headers: list[str]) -> list[tuple] | None:
+    """(row number, text under each header) of the data rows; None when a header is missing."""
+    rows = first_sheet_rows(data)
+    titles = rows[0][1] if rows and rows[0][0] == 1 else {}
+    found = [min((c for c, title in titles.items() if title.lower() == h.lower()), default=None) for h in headers]
+    if None in found:
+        return None
+    return [(row_no, *[cells.get(c) for c in found]) for row_no, cells in rows if row_no > 1]
+
+
+def scan_workbooks(files: DataFrame, headers: dict[str, str], missing: str) -> DataFrame:
+    """The columns of the first sheet found by their headers in row 1, ignoring case.
+
+    `files` has file_name, modified_at and content; `headers` maps each output
+    column to its header.  One row per data row with any non-empty cell, `error`
+    null.  A file that can't be read gives one row with error 'unreadable', one
+    that lacks a header one with `missing`; no file stops the others.
+    """
+    names = list(headers)
+    columns = ["file_name", "modified_at", "row_no", *names, "error"]
+
+    def read(batches):
+        for pdf in batches:
+            for name, time, content in zip(pdf["file_name"], pdf["modified_at"], pdf["content"]):
+                blank = (None,) * (len(names) + 1)
+                try:
+                    rows = _columns_of(content, list(headers.values()))
+                    found = [(*blank, missing)] if rows is None else [(*r, None) for r in rows]
+                except UNREADABLE:
+                    found = [(*blank, "unreadable")]
+                out = pd.DataFrame([(name, time, *r) for r in found], columns=columns)
+                yield out.astype({"row_no": "Int32"})
+
+    ddl = f"file_name string, modified_at timestamp, row_no int, {', '.join(f'{n} string' for n in names)}, error string"
+    return files.select("file_name", "modified_at", "content").mapInPandas(read, ddl)
 
 
 # ------------------------------------------------------------------ write --
@@ -179,7 +199,7 @@ def workbook_bytes(header: list[str], rows) -> bytes:
     ]
     for r, values in enumerate([header, *rows], start=1):
         if r > MAX_SHEET_ROWS:
-            raise ValueError("result exceeds the worksheet row limit; export it as Parquet")
+            raise ValueError("a worksheet holds at most 1,048,576 rows")
         cells = "".join(_cell(f"{letters[i]}{r}", v) for i, v in enumerate(values))
         parts.append(f'<row r="{r}">{cells}</row>')
     parts.append("</sheetData></worksheet>")
@@ -200,15 +220,5 @@ def workbook_bytes(header: list[str], rows) -> bytes:
     return buf.getvalue()
 
 
-def write_atomically(path: str, data: bytes) -> None:
-    """Write to a unique temporary name in the same folder, then rename over `path`."""
-    folder = os.path.dirname(path)
-    os.makedirs(folder, exist_ok=True)
-    tmp = os.path.join(folder, f".{os.path.basename(path)}.{uuid.uuid4().hex}.tmp")
-    with open(tmp, "wb") as fh:
-        fh.write(data)
-    os.replace(tmp, path)
-
-
 def safe_file_name(name: str) -> str:
     return name.replace("/", "_").replace("\\", "_") or "_"

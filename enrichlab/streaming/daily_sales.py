@@ -1,33 +1,26 @@
 """Daily volume and revenue maintained while sale lines stream in.
 
-Lines arrive in load order.  Reloaded lines are exact copies, loaded_at
-included, so de-duplication keys on (line_id, loaded_at) with a watermark on
-loaded_at: the de-duplication state only spans the watermark delay, not the
-whole history.  The aggregation by sale_date keeps no watermark, so a line
-that arrives any number of days late still corrects its day; its state is
-one row per calendar day.  Each trigger emits the changed days (update mode)
-and merges them into a table partitioned by sale month.
+Each trigger adds one row per sale date it touches; reading the table sums
+them.  A line counts once and corrects its day however late it arrives.
 """
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrichlab.sources.storage import read_parquet_or_none
 from enrichlab.sources.tables import SCHEMAS
+from enrichlab.streaming.merge_table import MergeTable, SeenLines, add_new_lines
 
-DAILY_COLUMNS = ["sale_date", "volume", "revenue", "n_lines", "n_late"]
+LINE_COLUMNS = ["line_id", "sale_date", "volume", "revenue", "loaded_at"]
 
 
-def daily_aggregate(lines: DataFrame, late_days: int, dedupe_delay: str = "3 days") -> DataFrame:
-    deduped = lines.withWatermark("loaded_at", dedupe_delay).dropDuplicates(["line_id", "loaded_at"])
+def daily_totals(lines: DataFrame, late_days: int) -> DataFrame:
+    """Totals of distinct lines per sale date; late lines arrive over `late_days` days after it."""
     late = F.col("loaded_at") > (
         F.col("sale_date").cast("timestamp") + F.make_interval(days=F.lit(late_days))
     )
-    return deduped.groupBy("sale_date").agg(
+    return lines.groupBy("sale_date").agg(
         F.sum("volume").alias("volume"),
         F.sum("revenue").alias("revenue"),
         F.count(F.lit(1)).alias("n_lines"),
@@ -35,66 +28,39 @@ def daily_aggregate(lines: DataFrame, late_days: int, dedupe_delay: str = "3 day
     )
 
 
-def _data(table: str) -> str:
-    return posixpath.join(table, "data")
+def merge_days(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("sale_date").agg(*[F.sum(c).alias(c) for c in ("volume", "revenue", "n_lines", "n_late")])
 
 
-def read_daily(spark: SparkSession, table: str) -> DataFrame | None:
-    """The daily table as last committed."""
-    df = read_parquet_or_none(spark, _data(table))
-    return None if df is None else df.select(*DAILY_COLUMNS)
+def daily_table(root: str) -> MergeTable:
+    return MergeTable(f"{root}/daily", merge_days)
 
 
 def run_daily_sales(
     spark: SparkSession,
     source_dir: str,
-    table: str,
+    root: str,
     late_days: int = 7,
     max_files_per_trigger: int | None = None,
     file_glob: str | None = None,
-) -> DataFrame:
-    """Process every sale-line file now in `source_dir`; returns the daily table.
-
-    The table is partitioned by sale month.  Each epoch rewrites only the
-    months holding changed days: their stored rows minus the changed days,
-    plus the changed days' new totals.  Replaying an epoch writes the same
-    rows again, so a restart never double counts, and no old copies pile up.
-    """
+) -> DataFrame | None:
+    """Process every sale-line file now in `source_dir`; returns the daily table."""
     reader = spark.readStream.schema(SCHEMAS["sell_out"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    agg = daily_aggregate(reader.parquet(source_dir), late_days)
-    month = (F.year("sale_date") * 100 + F.month("sale_date")).cast("int")
+    table, seen = daily_table(root), SeenLines(f"{root}/seen")
 
-    def on_batch(changed: DataFrame, epoch_id: int) -> None:
-        s = changed.sparkSession
-        changed = changed.select(*DAILY_COLUMNS).withColumn("sale_month", month).checkpoint(eager=True)
-        months = changed.select("sale_month").distinct()
-        stored = read_parquet_or_none(s, _data(table))
-        if stored is not None:
-            kept = stored.join(months, "sale_month", "left_semi").join(
-                changed.select("sale_date"), "sale_date", "left_anti"
-            )
-            changed = kept.select(*DAILY_COLUMNS, "sale_month").unionByName(changed)
-        # The merge reads the table it replaces; a reliable checkpoint cuts
-        # that lineage before the touched month partitions are overwritten.
-        merged = changed.checkpoint(eager=True)
-        (
-            merged.repartition("sale_month")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("sale_month")
-            .parquet(_data(table))
-        )
+    def on_batch(lines: DataFrame, trigger: int) -> None:
+        add_new_lines(lines, trigger, seen, table, lambda fresh: daily_totals(fresh, late_days))
 
     query = (
-        agg.writeStream.outputMode("update")
-        .foreachBatch(on_batch)
-        .option("checkpointLocation", posixpath.join(table, "_checkpoint"))
+        reader.parquet(source_dir).select(*LINE_COLUMNS)
+        .writeStream.foreachBatch(on_batch)
+        .option("checkpointLocation", f"{root}/_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return read_daily(spark, table)
+    return table.read(spark)

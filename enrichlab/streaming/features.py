@@ -1,142 +1,65 @@
 """Incremental per-buyer features over streaming sale lines.
 
 With the run parameters fixed, a line's contribution to each feature never
-changes, so the job keeps mergeable partial aggregates per (key, seller) as
-its state (see `sales.seller_partials`) and re-derives the features of a key
-from its few state rows, never from its line history.  A very large buyer
-therefore costs as many rows per trigger as it has sellers.
-
-Storage: the state and the feature table are Parquet tables partitioned by a
-hash bucket of the key.  A trigger rewrites only the buckets holding keys
-that received lines.  Every state row carries the epoch that last merged its
-bucket; replaying an epoch after a crash skips buckets already stamped with
-it, so no line is counted twice, and the feature buckets are rebuilt from the
-state.  Copies of a line are exact (loaded_at included), so the stream drops
-them with a watermark on loaded_at, keeping only a bounded window of line
-ids in the streaming state store.
+changes.  Each trigger therefore adds mergeable partial rows per (key, seller)
+for the buyers that received lines (see `sales.seller_partials`), and the
+features are derived from those rows, never from the line history.  A very large
+buyer costs as many rows per trigger as it has sellers.
 """
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrichlab.functions.keys import with_tax_key
 from enrichlab.operators import sales
 from enrichlab.operators.params import FeatureParams
-from enrichlab.sources.storage import read_parquet_or_none
 from enrichlab.sources.tables import SCHEMAS, Tables
+from enrichlab.streaming.merge_table import MergeTable, SeenLines, add_new_lines
 
-DEFAULT_BUCKETS = 64
-
-
-def bucket_of(key_col: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key_col)), F.lit(buckets)).cast("int")
-
-
-class FeatureStore:
-    def __init__(self, root: str, buckets: int = DEFAULT_BUCKETS):
-        self.root = root
-        self.buckets = buckets
-
-    @property
-    def state(self) -> str:
-        return posixpath.join(self.root, "state")
-
-    @property
-    def features(self) -> str:
-        return posixpath.join(self.root, "features")
-
-    @property
-    def checkpoint(self) -> str:
-        return posixpath.join(self.root, "_checkpoint")
 
+def partials_table(root: str) -> MergeTable:
+    return MergeTable(f"{root}/partials", sales.merge_partials)
 
-def _overwrite_buckets(df: DataFrame, path: str) -> None:
-    (
-        df.repartition("bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
-
-
-def apply_lines(spark: SparkSession, lines: DataFrame, products: DataFrame, p: FeatureParams,
-                store: FeatureStore, epoch_id: int) -> None:
-    """Merge one epoch of de-duplicated lines into the state and features."""
-    keyed = with_tax_key(lines).filter(
-        F.col("tax_key").isNotNull() & (F.col("sale_date") <= F.lit(p.as_of))
-    )
-    # A batch may still hold both copies of a reloaded line.
-    keyed = keyed.dropDuplicates(["line_id"])
-    partials = sales.seller_partials(sales.with_product(keyed, products), p).withColumn(
-        "bucket", bucket_of("tax_key", store.buckets)
-    )
-    partials = partials.checkpoint(eager=True)
-    # Buckets touched by this epoch: at most `buckets` small rows.
-    touched = [r[0] for r in partials.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    old = read_parquet_or_none(spark, store.state)
-    if old is not None:
-        old = old.filter(F.col("bucket").isin(touched))
-        done = [r[0] for r in old.filter(F.col("epoch") >= epoch_id).select("bucket").distinct().collect()]
-        pending = [b for b in touched if b not in set(done)]
-        carried = old.filter(F.col("bucket").isin(pending)).drop("epoch")
-        fresh = partials.filter(F.col("bucket").isin(pending))
-        merged = sales.merge_partials(carried.unionByName(fresh), extra_keys=("bucket",))
-    else:
-        pending = touched
-        merged = sales.merge_partials(partials, extra_keys=("bucket",))
-    if pending:
-        merged = merged.withColumn("epoch", F.lit(epoch_id).cast("long")).checkpoint(eager=True)
-        _overwrite_buckets(merged, store.state)
-    state = spark.read.parquet(store.state).filter(F.col("bucket").isin(touched))
-    feats = sales.rollup_features(state, p, extra_keys=("bucket",)).checkpoint(eager=True)
-    _overwrite_buckets(feats, store.features)
 
-
-def read_features(spark: SparkSession, store: FeatureStore) -> DataFrame | None:
-    df = read_parquet_or_none(spark, store.features)
-    return None if df is None else df.select(*sales.FEATURE_COLUMNS)
+def read_features(spark: SparkSession, root: str, p: FeatureParams) -> DataFrame | None:
+    """The feature table as of the last trigger."""
+    partials = partials_table(root).read(spark)
+    return None if partials is None else sales.rollup_features(partials, p)
 
 
 def run_incremental_features(
     spark: SparkSession,
     source_dir: str,
     tables: Tables,
-    store_root: str,
+    root: str,
     p: FeatureParams,
-    buckets: int = DEFAULT_BUCKETS,
     max_files_per_trigger: int | None = None,
-    dedupe_delay: str = "3 days",
     file_glob: str | None = None,
-) -> DataFrame:
+) -> DataFrame | None:
     """Process every sale-line file now in `source_dir`; returns the feature table."""
-    store = FeatureStore(store_root, buckets)
     reader = spark.readStream.schema(SCHEMAS["sell_out"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    stream = (
-        reader.parquet(source_dir)
-        .withWatermark("loaded_at", dedupe_delay)
-        .dropDuplicates(["line_id", "loaded_at"])
-    )
+    table, seen = partials_table(root), SeenLines(f"{root}/seen")
     products = tables.products
 
-    def on_batch(batch: DataFrame, epoch_id: int) -> None:
-        apply_lines(batch.sparkSession, batch, products, p, store, epoch_id)
+    def on_batch(lines: DataFrame, trigger: int) -> None:
+        keyed = with_tax_key(lines).where(F.col("tax_key").isNotNull() & (F.col("sale_date") <= F.lit(p.as_of)))
+        add_new_lines(
+            keyed.select(*sales.LINE_COLUMNS, "loaded_at"), trigger, seen, table,
+            lambda fresh: sales.seller_partials(sales.with_product(fresh, products), p),
+        )
 
     query = (
-        stream.writeStream.foreachBatch(on_batch)
-        .option("checkpointLocation", store.checkpoint)
+        reader.parquet(source_dir)
+        .writeStream.foreachBatch(on_batch)
+        .option("checkpointLocation", f"{root}/_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return read_features(spark, store)
+    return read_features(spark, root, p)

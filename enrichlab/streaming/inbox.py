@@ -4,12 +4,11 @@ Files arriving in the inbox are read as a file stream (oldest first) with a
 declared schema, either as Parquet shaped like `request_rows` or as .xlsx
 workbooks through the `binaryFile` source.  Each micro-batch
 
-  1. stores the rows of its files in the `received` table (one partition per
-     file) and the file names in a small received-files manifest, both
-     overwritten on replay, so a replay adds nothing, then
+  1. stores the rows of its files in the `received` table and the file names in
+     a small table, both in folders of its own, so a replay adds nothing, then
   2. runs the batch enrichment over the received files that have no outbox
      row yet, which also retries files rejected earlier for a missing or
-     conflicting response.
+     conflicting response.  Unreadable workbooks are rejected with that reason.
 
 The stream checkpoint remembers which inbox files were read; the outbox
 remembers which files are finished.  Input files stay in place unless
@@ -25,66 +24,37 @@ from pyspark.sql import functions as F
 
 from enrichlab.operators.params import FeatureParams
 from enrichlab.plans.batch import OutputPaths, read_outbox, run_batch
-from enrichlab.sources import workbooks
+from enrichlab.sources.inbox import named_files, request_rows_of
 from enrichlab.sources.storage import read_parquet_or_none
 from enrichlab.sources.tables import SCHEMAS, Tables
 
-REQUEST_ROWS_DDL = "file_name string, modified_at timestamp, sheet_index int, row_no int, raw_id string"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def received_path(out_root: str) -> str:
-    return posixpath.join(out_root, "received")
+def _store_received(rows: DataFrame, out_root: str, trigger: int) -> None:
+    """Keep the rows and the file names of one trigger in folders of its own, which a replay replaces."""
+    folder = f"{out_root}/received/trigger={trigger}"
+    rows.repartitionByRange("file_name", "sheet_index", "row_no").write.mode("overwrite").parquet(folder)
+    names = rows.sparkSession.read.parquet(folder).select("file_name").distinct()
+    names.write.mode("overwrite").parquet(f"{out_root}/received_files/trigger={trigger}")
 
 
-def received_manifest_path(out_root: str) -> str:
-    return posixpath.join(out_root, "received_manifest")
+def pending_rows(spark: SparkSession, out_root: str) -> DataFrame | None:
+    """Rows of received files that have no outbox row yet, as last received.
 
-
-def _store_received(rows: DataFrame, out_root: str, epoch_id: int) -> None:
-    """Keep the batch's rows (one partition per file) and its files (one partition per epoch).
-
-    Both writes replace exactly what a replay of the same epoch would write.
-    """
-    rows = rows.checkpoint(eager=True)
-    (
-        rows.repartitionByRange("file_name", "sheet_index", "row_no")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_name")
-        .parquet(received_path(out_root))
-    )
-    (
-        rows.groupBy("file_name")
-        .agg(F.max("modified_at").alias("modified_at"))
-        .withColumn("epoch", F.lit(epoch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("epoch")
-        .parquet(received_manifest_path(out_root))
-    )
-
-
-def _received(spark: SparkSession, out_root: str) -> DataFrame | None:
-    df = read_parquet_or_none(spark, received_path(out_root))
-    return None if df is None else df.select(*SCHEMAS["request_rows"].fieldNames())
-
-
-def _pending_rows(spark: SparkSession, out_root: str) -> DataFrame | None:
-    """Rows of received files that have no outbox row yet.
-
-    Pending files come from the small received-files manifest, so a trigger
-    never re-reads the rows of files finished long ago.
+    The small list of received files tells which triggers brought pending files;
+    only their rows are read.
     """
-    files = read_parquet_or_none(spark, received_manifest_path(out_root))
-    rows = _received(spark, out_root)
-    if files is None or rows is None:
+    files = read_parquet_or_none(spark, f"{out_root}/received_files")
+    if files is None:
         return None
-    pending = files.select("file_name").distinct()
+    pending = files.groupBy("file_name").agg(F.max("trigger").alias("trigger"))
     outbox = read_outbox(spark, OutputPaths(out_root))
     if outbox is not None:
         pending = pending.join(outbox.select("file_name"), "file_name", "left_anti")
-    return rows.join(pending, "file_name", "left_semi")
+    triggers = [r[0] for r in pending.select("trigger").distinct().collect()]
+    rows = spark.read.parquet(f"{out_root}/received").where(F.col("trigger").isin(triggers))
+    return rows.join(pending, ["file_name", "trigger"], "left_semi").drop("trigger")
 
 
 def inbox_stream(spark: SparkSession, inbox: str, fmt: str = "parquet", max_files_per_trigger: int | None = None,
@@ -123,14 +93,10 @@ def drain_request_inbox(
     """Process every file now in the inbox, then retry pending ones; returns the outbox."""
     checkpoint = posixpath.join(out_root, "_inbox_checkpoint")
 
-    def on_batch(batch: DataFrame, epoch_id: int) -> None:
-        rows = batch
-        if fmt == "xlsx":
-            rows = batch.select("path", "modificationTime", "content").mapInPandas(
-                workbooks.parse_workbook_batches, REQUEST_ROWS_DDL
-            )
-        _store_received(rows, out_root, epoch_id)
-        pending = _pending_rows(batch.sparkSession, out_root)
+    def on_batch(batch: DataFrame, trigger: int) -> None:
+        rows = request_rows_of(named_files(batch)) if fmt == "xlsx" else batch
+        _store_received(rows, out_root, trigger)
+        pending = pending_rows(batch.sparkSession, out_root)
         if pending is not None:
             run_batch(batch.sparkSession, tables, out_root, p, request_rows=pending, export=export)
 
@@ -144,7 +110,7 @@ def drain_request_inbox(
     query.awaitTermination()
     # Files rejected in earlier runs get another chance even when no new
     # file arrived (availableNow runs no batch for an empty inbox).
-    pending = _pending_rows(spark, out_root)
+    pending = pending_rows(spark, out_root)
     if pending is not None:
         run_batch(spark, tables, out_root, p, request_rows=pending, export=export)
     return read_outbox(spark, OutputPaths(out_root))

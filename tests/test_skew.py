@@ -9,7 +9,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
+from enrichlab.operators import lookups, sales
+from enrichlab.operators.params import FeatureParams
 from enrichlab.plans import features
+from enrichlab.sources.tables import Tables
 from tests.oracle import TABLES, assert_same, data_dir
 
 
@@ -51,3 +54,24 @@ def test_features_on_skewed_lines(spark, capsys):
     assert not re.search(r"hashpartitioning\(line_id#\d+L?, \d+\)", plan)
     distinct_steps = re.findall(r"HashAggregate\(keys=\[[^\]]*line_id#\d+L?[^\]]*\], functions=\[\]", plan)
     assert len(distinct_steps) >= 2
+
+
+def test_requested_features_spread_a_large_buyer(spark, capsys):
+    """Without broadcasts, no exchange of sale lines gathers a buyer in one task."""
+    folder = _skewed_folder()
+    t, p = Tables(spark, folder), FeatureParams(as_of="2025-06-30")
+    keys = lookups.master_keys(t.entities).union(spark.createDataFrame([("00123456000189",)], "tax_key string"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        some = sales.entity_features(t.sell_out, t.products, p, keys=keys)
+        want = sales.entity_features(t.sell_out, t.products, p).join(keys, "tax_key", "left_semi")
+        assert sorted(map(str, some.collect())) == sorted(map(str, want.collect()))
+        capsys.readouterr()
+        sales.lines_of_buyers(t.sell_out, keys, p.as_of).explain()
+        plan = capsys.readouterr().out
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    of_lines = plan[:plan.index("sell_out.parquet")]
+    assert re.search(r"hashpartitioning\(tax_key#\d+, part#\d+, \d+\)", of_lines)
+    assert not re.search(r"hashpartitioning\(tax_key#\d+, \d+\)", of_lines)

@@ -3,15 +3,19 @@
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from enrichlab.operators.params import FeatureParams
 from enrichlab.plans import features, requests, streams
 from enrichlab.plans.batch import ENRICH_REQUESTS_BATCH_SQL, OutputPaths, read_results
 from enrichlab.sources.tables import Tables
-from enrichlab.streaming import daily_sales, inbox
+from enrichlab.streaming import daily_sales, inbox, merge_table
 from enrichlab.streaming import features as incremental
 from tests.oracle import assert_same, data_dir, duck
 
@@ -26,11 +30,11 @@ def _write_groups(table, key_fn, folder, groups):
         os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
 
 
-def _sale_files(folder, months):
-    """Sale lines split into one file per load month (copies share loaded_at)."""
+def _sale_files(folder, groups):
+    """Sale lines split into one file per group of load months."""
     so = pq.read_table(os.path.join(data_dir("sf0.01"), "sell_out.parquet"))
     key = pc.strftime(so["loaded_at"], format="%Y%m")
-    _write_groups(so, lambda t, g: pc.equal(key, g), folder, months)
+    _write_groups(so, lambda t, g: pc.is_in(key, pa.array(g)), folder, groups)
 
 
 def _months():
@@ -38,31 +42,63 @@ def _months():
     return sorted(set(pc.strftime(so["loaded_at"], format="%Y%m").to_pylist()))
 
 
-def test_daily_sales_and_incremental_features_survive_restart(spark):
-    months = _months()
-    half = len(months) // 2
-    src = tempfile.mkdtemp(prefix="sales-stream-")
-    table = tempfile.mkdtemp(prefix="daily-")
-    store = tempfile.mkdtemp(prefix="feat-")
+P = FeatureParams(as_of="2025-06-30")
+
+
+def _run_both(spark, folder, root, **kw):
     t = Tables(spark, data_dir("sf0.01"))
-    p = FeatureParams(as_of="2025-06-30")
-    _sale_files(os.path.join(src, "a"), months[:half])
-    folder = os.path.join(src, "a")
-    daily_sales.run_daily_sales(spark, folder, table, max_files_per_trigger=7)
-    incremental.run_incremental_features(spark, folder, t, store, p, buckets=8, max_files_per_trigger=7)
-    # Restart with the rest of the files (late lines included) arriving later.
-    rest = os.path.join(src, "b")
-    _sale_files(rest, months[half:])
-    for f in sorted(os.listdir(rest)):
-        os.rename(os.path.join(rest, f), os.path.join(folder, "z" + f))
-    daily = daily_sales.run_daily_sales(spark, folder, table, max_files_per_trigger=7)
-    feats = incremental.run_incremental_features(spark, folder, t, store, p, buckets=8, max_files_per_trigger=7)
+    return (daily_sales.run_daily_sales(spark, folder, os.path.join(root, "daily"), **kw),
+            incremental.run_incremental_features(spark, folder, t, os.path.join(root, "features"), P, **kw))
+
+
+def _assert_complete(daily, feats):
     con = duck(data_dir("sf0.01"))
     assert_same(daily, con, streams.DAILY_SALES_SQL)
     assert_same(feats, con, features.ENTITY_FEATURES_SQL)
-    # Processing the same folder again changes nothing.
-    again = incremental.run_incremental_features(spark, folder, t, store, p, buckets=8)
-    assert_same(again, con, features.ENTITY_FEATURES_SQL)
+
+
+def test_sales_streams_count_every_line_when_newest_loads_come_first(spark, monkeypatch):
+    monkeypatch.setattr(merge_table, "TRIGGERS_PER_SPAN", 2)
+    src, root = tempfile.mkdtemp(prefix="sales-stream-"), tempfile.mkdtemp(prefix="sales-tables-")
+    months = _months()
+    groups = [months[i::5] for i in range(5)]
+    _sale_files(src, groups[::-1])
+    _assert_complete(*_run_both(spark, src, root, max_files_per_trigger=1))
+    # A folder that was loaded before comes again under new names: nothing changes.
+    _sale_files(os.path.join(src, "again"), groups[:1])
+    os.rename(os.path.join(src, "again", "part-00000.parquet"), os.path.join(src, "again.parquet"))
+    _assert_complete(*_run_both(spark, src, root))
+
+
+@pytest.mark.parametrize("after", [False, True])
+def test_sales_streams_stopped_at_each_write_lose_and_repeat_nothing(spark, monkeypatch, after):
+    """Every write of a run fails once, before or after it has written its files."""
+    monkeypatch.setattr(merge_table, "TRIGGERS_PER_SPAN", 2)
+    src, root = tempfile.mkdtemp(prefix="sales-stream-"), tempfile.mkdtemp(prefix="sales-tables-")
+    months = _months()
+    _sale_files(src, [months[i::3] for i in range(3)])
+    write, failed = DataFrameWriter.parquet, set()
+
+    def stop_once(self, path, *args, **kw):
+        if after:
+            write(self, path, *args, **kw)
+        if path not in failed:
+            failed.add(path)
+            raise RuntimeError("stopped for the test")
+        if not after:
+            write(self, path, *args, **kw)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", stop_once)
+    stops = 0
+    while True:
+        try:
+            daily, feats = _run_both(spark, src, root, max_files_per_trigger=1)
+            break
+        except StreamingQueryException:
+            stops += 1
+            assert stops <= len(failed)
+    assert stops >= 10
+    _assert_complete(daily, feats)
 
 
 def test_inbox_drain_retries_and_never_repeats(spark):
