@@ -4,6 +4,7 @@ basket gaps, status history and transitions, and operational reports."""
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,9 @@ from enrichlab.functions import dates
 from enrichlab.functions.keys import with_tax_key
 from enrichlab.functions.text import emails_in
 from enrichlab.operators import lookups, ranking, sales
+from enrichlab.operators.graph import connected_components
 from enrichlab.operators.params import FeatureParams
+from enrichlab.session import checkpoint_root
 
 
 # ------------------------------------------------------------------- RFM --
@@ -61,21 +64,27 @@ def category_sets(sell_out: DataFrame, products: DataFrame, as_of: dt.date, mont
 def frequent_category_sets(baskets: DataFrame, min_support: float, max_size: int) -> DataFrame:
     """Category sets of 2..max_size items in at least min_support of the baskets.
 
-    Spark ML's FP-growth mines the sets without listing item pairs per basket.
+    Equal baskets are counted once.  Sets grow by one category at a time, only from
+    frequent sets and never beyond max_size.
     """
-    from pyspark.ml.fpm import FPGrowth
-
-    baskets = baskets.filter(F.size("items") > 0)
-    n = baskets.count()
-    if n == 0:
-        return baskets.sparkSession.createDataFrame([], "items array<string>, support_count bigint, support double")
-    model = FPGrowth(itemsCol="items", minSupport=max(min_support - 1e-12, 0.0)).fit(baskets)
-    sets = model.freqItemsets
-    size = F.size("items")
-    return sets.filter((size >= 2) & (size <= max_size) & (F.col("freq") >= F.lit(min_support * n - 1e-9))).select(
-        F.array_sort("items").alias("items"),
-        F.col("freq").cast("long").alias("support_count"),
-        (F.col("freq") / F.lit(n)).cast("double").alias("support"),
+    checkpoint_root(baskets.sparkSession)
+    equal = baskets.where(F.size("items") > 0).groupBy("items").agg(F.count("*").alias("n"))
+    equal = equal.withColumn("chosen", F.array().cast("array<string>")).checkpoint()
+    total = equal.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    grown, found = equal, []
+    for _ in range(max_size):
+        later = F.filter("items", lambda x: F.coalesce(x > F.get("chosen", F.size("chosen") - 1), F.lit(True)))
+        longer = grown.select("items", "n", "chosen", F.explode(later).alias("next")).select(
+            "items", "n", F.concat("chosen", F.array("next")).alias("chosen")
+        )
+        counts = longer.groupBy("chosen").agg(F.sum("n").alias("support_count")).where(
+            F.col("support_count") >= F.lit(min_support * total - 1e-9)
+        ).checkpoint()
+        grown = longer.join(counts, "chosen", "left_semi").checkpoint()
+        found.append(counts)
+    return functools.reduce(DataFrame.union, found).where(F.size("chosen") > 1).select(
+        F.col("chosen").alias("items"), "support_count",
+        (F.col("support_count") / F.lit(float(max(total, 1)))).alias("support"),
     )
 
 
@@ -86,43 +95,19 @@ def contact_edges(details: DataFrame) -> DataFrame:
     return keyed.select("tax_key", F.explode(emails_in("contacts")).alias("email")).distinct()
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 50) -> DataFrame:
-    """Label every key with the smallest key reachable through shared e-mails.
+def contact_groups(details: DataFrame) -> DataFrame:
+    """Businesses linked by shared e-mails, however long the chain, with the smallest key as group id.
 
-    Min-label propagation over the key/e-mail graph with pointer jumping;
-    each round is two aggregations and joins, checkpointed to cut lineage.
-    Stops when no label changes.
+    Each business is linked to the smallest key of each of its e-mails, so a widely
+    shared address adds one link per business.
     """
-    edges = edges.checkpoint(eager=True)
-    labels = edges.select("tax_key").distinct().withColumn("label", F.col("tax_key"))
-    for _ in range(max_iterations):
-        by_email = edges.join(labels, "tax_key").groupBy("email").agg(F.min("label").alias("email_label"))
-        proposed = edges.join(by_email, "email").groupBy("tax_key").agg(F.min("email_label").alias("cand"))
-        step = labels.join(proposed, "tax_key", "left").select(
-            "tax_key", F.least("label", F.coalesce("cand", "label")).alias("label")
-        )
-        # Pointer jumping: adopt the label of your label.
-        hop = step.select(F.col("tax_key").alias("label"), F.col("label").alias("label2"))
-        step = step.join(hop, "label", "left").select(
-            "tax_key", F.least("label", F.coalesce("label2", "label")).alias("label")
-        ).checkpoint(eager=True)
-        changed = step.join(labels.withColumnRenamed("label", "old"), "tax_key").filter(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = step
-        if changed == 0:
-            break
-    return labels
-
-
-def contact_groups(details: DataFrame, max_iterations: int = 50) -> DataFrame:
-    labels = connected_components(contact_edges(details), max_iterations)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return (
-        labels.join(sizes, "label")
-        .filter(F.col("group_size") >= 2)
-        .select("tax_key", F.col("label").alias("group_id"), "group_size")
-    )
+    pairs = contact_edges(details)
+    first = pairs.groupBy("email").agg(F.min("tax_key").alias("first"))
+    groups = connected_components(pairs.join(first, "email").select("tax_key", "first"), "tax_key", "first")
+    sizes = groups.groupBy("component").agg(F.count("*").alias("others"))
+    members = groups.union(sizes.select("component", "component")).distinct().toDF("tax_key", "group_id")
+    counted = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return members.join(counted, "group_id").select("tax_key", "group_id", "group_size")
 
 
 # -------------------------------------------------------------- basket gap --

@@ -1,8 +1,7 @@
 """Master data and lookups keyed on the canonical tax-id key.
 
-Lookups are returned as stored rows with their key; callers remove repeated
-rows once, after joining (a profile's final DISTINCT), instead of paying one
-de-duplication shuffle per lookup.
+Lookups are returned as stored rows with their key; `distinct_by_key` removes
+repeated rows in the shuffle that a join by key needs anyway.
 
 Each lookup is shaped once as (tax_key, values...) and then left-joined to
 the master keys.  All joins use the same key column, so once the master side
@@ -130,6 +129,15 @@ def ever_in_portfolio_by_key(keys: DataFrame, registry: DataFrame, portfolio: Da
     )
 
 
+def distinct_by_key(lookup: DataFrame) -> DataFrame:
+    """The distinct rows of a keyed lookup, laid out by key for the join that follows.
+
+    Copies collapse before the only shuffle, so they never multiply in joins.
+    """
+    values = F.collect_set(F.struct(*[c for c in lookup.columns if c != "tax_key"])).alias("values")
+    return lookup.groupBy("tax_key").agg(values).select("tax_key", F.inline("values"))
+
+
 def attach(keys: DataFrame, lookup: DataFrame) -> DataFrame:
     """Left-join a keyed lookup to keys and keep distinct rows."""
     return keys.join(lookup, "tax_key", "left").distinct()

@@ -32,7 +32,7 @@ def entity_profile(
     """
     fields = list(fields)
     needed = sources_for(fields)
-    master = lookups.master_fields(t.entities)
+    master = lookups.distinct_by_key(lookups.master_fields(t.entities))
     if keys is not None:
         master = master.join(keys.select("tax_key").distinct(), "tax_key", "left_semi")
     df = master
@@ -40,16 +40,16 @@ def entity_profile(
 
     extra = {}
     if "suggestions" in needed:
-        df = df.join(lookups.suggestions_by_key(t.suggestions), "tax_key", "left")
+        df = df.join(lookups.distinct_by_key(lookups.suggestions_by_key(t.suggestions)), "tax_key", "left")
         extra["suggested_basket"] = F.coalesce("suggested_basket", F.lit(""))
     if "details" in needed:
-        df = df.join(lookups.details_by_key(t.entity_details), "tax_key", "left")
+        df = df.join(lookups.distinct_by_key(lookups.details_by_key(t.entity_details)), "tax_key", "left")
     if "portfolio" in needed:
-        df = df.join(lookups.current_portfolio_by_key(t.portfolio), "tax_key", "left")
+        df = df.join(lookups.distinct_by_key(lookups.current_portfolio_by_key(t.portfolio)), "tax_key", "left")
     if "scores" in needed:
-        df = df.join(lookups.scores_by_key(t.scores), "tax_key", "left")
+        df = df.join(lookups.distinct_by_key(lookups.scores_by_key(t.scores)), "tax_key", "left")
     if "registry" in needed:
-        df = df.join(lookups.registry_by_key(t.registry, t.activities, t.regions), "tax_key", "left")
+        df = df.join(lookups.distinct_by_key(lookups.registry_by_key(t.registry, t.activities, t.regions)), "tax_key", "left")
     if "ever" in needed:
         df = df.join(
             lookups.ever_in_portfolio_by_key(master_keys, t.registry, t.portfolio), "tax_key", "left"

@@ -34,7 +34,7 @@ from enrichlab.operators import profile as prof_ops
 from enrichlab.operators import ranking
 from enrichlab.operators.params import FeatureParams
 from enrichlab.plans import catalog
-from enrichlab.plans.requests import REJECTS_SQL, prepared_requests, requested_profile
+from enrichlab.plans.requests import MANIFEST_SQL, REJECTS_SQL, prepared_requests, requested_profile
 from enrichlab.plans.run import feature_params
 from enrichlab.session import checkpoint_root, fresh_work_dir
 from enrichlab.sources import workbooks
@@ -222,6 +222,13 @@ def export_request_results(spark: SparkSession, data_dir: str, as_of=None) -> Da
     return out["exports"].select("file_name", "row_count", "columns")
 
 
+def retire_requests(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Run the batch job; return the request files that its outbox doesn't list as finished."""
+    t = Tables(spark, data_dir)
+    done = run_batch(spark, t, fresh_work_dir(spark, "retire"), feature_params(spark, as_of), export=False)
+    return rq.pending_files(rq.request_manifest(t.request_rows), done["outbox"])
+
+
 def request_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the request files that can't be answered, with one reason each, as a table."""
     t = Tables(spark, data_dir)
@@ -343,3 +350,4 @@ WHERE length(regexp_replace(tax_id, '[^0-9]', '', 'g')) BETWEEN 1 AND 14
 
 ENRICH_REQUESTS_BATCH_SQL, EXPORT_REQUEST_RESULTS_SQL, SELL_OUT_CLEAN_SQL, PROFILE_SNAPSHOT_WRITE_SQL = _sql()
 REQUEST_REJECTS_SQL = REJECTS_SQL
+RETIRE_REQUESTS_SQL = f"SELECT m.* FROM ({MANIFEST_SQL}) m SEMI JOIN ({REJECTS_SQL}) r USING (file_name)"

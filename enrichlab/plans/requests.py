@@ -11,6 +11,7 @@ from enrichlab.plans import catalog
 from enrichlab.plans.features import KEY_SQL
 from enrichlab.plans.profile import ENTITY_KEYS_SQL, ENTITY_PROFILE_SQL
 from enrichlab.plans.run import feature_params
+from enrichlab.sources import inbox
 from enrichlab.sources.tables import Tables
 
 
@@ -117,13 +118,14 @@ def request_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return rq.request_selection(_accepted(Tables(spark, data_dir)))
 
 
-def retire_requests(spark: SparkSession, data_dir: str, outbox: DataFrame | None = None) -> DataFrame:
-    """Request files not yet recorded in the outbox (all of them for an empty outbox)."""
-    t = Tables(spark, data_dir)
-    return rq.pending_files(rq.request_manifest(t.request_rows), outbox)
+def request_workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Submitted ids of every uploaded workbook, and each workbook that can't be read."""
+    return inbox.scan_requests(Tables(spark, data_dir).request_workbooks)
 
 
-RETIRE_REQUESTS_SQL = MANIFEST_SQL
+def response_workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The form's exported answers, and each export that can't be read."""
+    return inbox.scan_responses(Tables(spark, data_dir).response_workbooks)
 
 
 def request_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,7 +68,10 @@ def request_rows_of(files: DataFrame) -> DataFrame:
 
 
 def read_request_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> DataFrame:
-    """Submitted ids of every request workbook in a folder (see `request_rows_of`)."""
+    """Submitted ids of every request workbook in a folder (see `request_rows_of`).
+
+    Spark's file sources pass over files of zero bytes.
+    """
     return request_rows_of(named_files(_files(spark, folder, glob)))
 
 

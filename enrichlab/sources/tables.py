@@ -88,6 +88,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("email", S),
         ("selection", S),
     ),
+    "request_workbooks": _schema(("file_name", S), ("modified_at", TS), ("content", T.BinaryType())),
+    "response_workbooks": _schema(("file_name", S), ("modified_at", TS), ("content", T.BinaryType())),
 }
 
 

@@ -3,16 +3,34 @@
 import os
 import tempfile
 import zipfile
+from decimal import Decimal
 
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from enrichlab.operators import requests as rq
 from enrichlab.operators.params import FeatureParams
 from enrichlab.plans import batch, catalog
+from enrichlab.session import checkpoint_root
+from enrichlab.sources import inbox as inbox_src
 from enrichlab.sources import workbooks
 from enrichlab.sources.tables import Tables
 from tests.oracle import data_dir
 
 
+def _parts(path):
+    """Rows (row number, cells) of each workbook in an export's folder."""
+    folder = path.replace("file:", "")
+    return {name: workbooks.first_sheet_rows(_bytes(os.path.join(folder, name))) for name in sorted(os.listdir(folder))
+            if name.endswith(".xlsx")}
+
+
+def _bytes(path):
+    with open(path, "rb") as fh:
+        return fh.read()
+
+
 def test_rerun_adds_no_outbox_rows_and_exports_match(spark):
     t = Tables(spark, data_dir("sf0.001"))
     root = tempfile.mkdtemp(prefix="enrich-test-")
@@ -28,12 +46,11 @@ def test_rerun_adds_no_outbox_rows_and_exports_match(spark):
     assert len({r[0] for r in ob1}) == len(ob1)
     # Every finished file has a workbook with a header and row_count data rows.
     for file_name, _, _, row_count, path in ob1:
-        cells = workbooks.read_cells(open(path.replace("file:", ""), "rb").read())
-        rows = {c[1] for c in cells}
-        header = [c[3] for c in sorted(cells) if c[1] == 1]
+        (rows,) = _parts(path).values()
+        header = list(rows[0][1].values())
         assert header[0] == "submitted_id"
-        assert [h for h in header[1:]] == [f for f in catalog.FIELD_NAMES if f in header]
-        assert max(rows) - 1 == row_count == counts[file_name]
+        assert header[1:] == [f for f in catalog.FIELD_NAMES if f in header]
+        assert rows[-1][0] - 1 == row_count == counts[file_name]
     # Rejected files have no outbox row.
     assert not rejected & {r[0] for r in ob1}
 
@@ -88,26 +105,41 @@ def _handmade_workbook() -> bytes:
     return buf.getvalue()
 
 
-def test_handwritten_workbook_read_through_spark(spark):
+def test_request_workbooks_are_read_by_header_or_rejected(spark):
+    """Made-up uploads: ids in another column, odd numbers, no id column, damaged files."""
     folder = tempfile.mkdtemp(prefix="inbox-test-")
-    with open(os.path.join(folder, "7_lista.xlsx"), "wb") as fh:
-        fh.write(_handmade_workbook())
-    with open(os.path.join(folder, "8_broken.xlsx"), "wb") as fh:
-        fh.write(b"not a zip file")  # made up: a corrupt upload
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder)
-    rows = files.select("path", "modificationTime", "content").mapInPandas(
-        workbooks.parse_workbook_batches,
-        "file_name string, modified_at timestamp, sheet_index int, row_no int, raw_id string",
-    )
-    got = sorted((r["file_name"], r["row_no"], r["raw_id"]) for r in rows.collect())
-    assert got == [("7_lista.xlsx", 2, "00100735000197"), ("7_lista.xlsx", 4, "123"), ("7_lista.xlsx", 6, "00.100.153/0001-00")]
+    good = workbooks.workbook_bytes(["nome", "CNPJ"], [["a", Decimal("1E+30")], ["b", Decimal("191.0")], ["c", None]])
+    uploads = {
+        "7_lista.xlsx": _handmade_workbook(), "8_a b#1%20ção.xlsx": good, "9_x.xlsx": good[: len(good) // 2],
+        "10_x.xlsx": b"PK", "11_x.xlsx": b"not a zip file", "12_x.xlsx": workbooks.workbook_bytes(["nome"], [["a"]]),
+    }
+    for name, data in uploads.items():
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(data)
+    rows = inbox_src.read_request_workbooks(spark, folder)
+    got = sorted((r["file_name"], r["row_no"] or 0, r["raw_id"], r["error"]) for r in rows.collect())
+    assert got == [
+        ("10_x.xlsx", 0, None, "unreadable"),
+        ("11_x.xlsx", 0, None, "unreadable"),
+        ("12_x.xlsx", 0, None, "no_id_column"),
+        ("7_lista.xlsx", 2, "00100735000197", None),
+        ("7_lista.xlsx", 4, "123", None),
+        ("7_lista.xlsx", 5, None, None),
+        ("7_lista.xlsx", 6, "00.100.153/0001-00", None),
+        ("8_a b#1%20ção.xlsx", 2, "1" + "0" * 30, None),
+        ("8_a b#1%20ção.xlsx", 3, "191", None),
+        ("8_a b#1%20ção.xlsx", 4, None, None),
+        ("9_x.xlsx", 0, None, "unreadable"),
+    ]
+    answers = Tables(spark, data_dir("sf0.001")).responses
+    rejects = rq.rejects(rq.request_manifest(rows), rows, answers).collect()
+    reasons = {r["file_name"]: r["reason"] for r in rejects}
+    assert reasons["9_x.xlsx"] == "unreadable" and reasons["12_x.xlsx"] == "no_id_column"
 
 
 def test_workbook_round_trip():
     data = workbooks.workbook_bytes(["submitted_id", "win_score", "city"], [["00123", 0.5, "São <Paulo> & co"], ["9", None, None]])
-    cells = workbooks.read_cells(data)
-    assert (0, 2, 0, "00123") in cells and (0, 2, 2, "São <Paulo> & co") in cells
-    assert (0, 3, 0, "9") in cells and not any(c[1] == 3 and c[2] > 0 for c in cells)
+    assert workbooks.first_sheet_rows(data)[1:] == [(2, {0: "00123", 1: "0.5", 2: "São <Paulo> & co"}), (3, {0: "9"})]
 
 
 def test_clean_sell_out_splits_quarantine(spark):
@@ -119,19 +151,35 @@ def test_clean_sell_out_splits_quarantine(spark):
     assert quarantine.filter(F.col("reason") != "bad_tax_id").count() == 0
 
 
-def test_snapshot_rewrite_replaces_only_its_date(spark):
+def test_stopped_snapshot_leaves_the_previous_slice(spark, monkeypatch):
     table = tempfile.mkdtemp(prefix="snap-test-")
     prof = spark.createDataFrame([("a",), ("b",)], "tax_key string")
+
+    def slices():
+        days = ("2025-01-31", "2025-02-28")
+        return [sorted(r["tax_key"] for r in batch.read_profile_snapshot(spark, table, d).collect()) for d in days]
+
     batch.write_profile_snapshot(prof, "2025-01-31", table)
     batch.write_profile_snapshot(prof.filter("tax_key = 'a'"), "2025-02-28", table)
+    assert slices() == [["a", "b"], ["a"]]
+    write = DataFrameWriter.parquet
+
+    def stop_before_publishing(self, path, *args, **kw):
+        if path.endswith("versions"):
+            raise RuntimeError("stopped for the test")
+        write(self, path, *args, **kw)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", stop_before_publishing)
+        with pytest.raises(RuntimeError):
+            batch.write_profile_snapshot(prof.filter("tax_key = 'b'"), "2025-01-31", table)
+    assert slices() == [["a", "b"], ["a"]]
     batch.write_profile_snapshot(prof.filter("tax_key = 'b'"), "2025-01-31", table)
-    got = sorted((str(r["snapshot_date"]), r["tax_key"]) for r in spark.read.parquet(table).collect())
-    assert got == [("2025-01-31", "b"), ("2025-02-28", "a")]
+    assert slices() == [["b"], ["a"]]
+    assert batch.read_profile_snapshot(spark, table, "2024-01-31") is None
 
 
 def test_response_workbook_and_inbox_manifest(spark):
-    from enrichlab.sources import inbox as inbox_src
-
     folder = tempfile.mkdtemp(prefix="responses-")
     # Made-up form answers for the test.
     data = workbooks.workbook_bytes(
@@ -141,7 +189,7 @@ def test_response_workbook_and_inbox_manifest(spark):
     with open(os.path.join(folder, "respostas.xlsx"), "wb") as fh:
         fh.write(data)
     got = sorted((r["request_id"], r["email"], r["selection"]) for r in inbox_src.read_response_workbooks(spark, folder).collect())
-    assert got == [(" 8", None, "[]"), ("7", "a@example.com", '["Razão Social"]')]
+    assert got == [(" 8", None, ""), ("7", "a@example.com", '"Razão Social"')]
     man = inbox_src.inbox_manifest(spark, folder).collect()
     assert [(r["file_name"], r["request_id"]) for r in man] == [("respostas.xlsx", "respostas.xlsx")]
     inbox_src.register_views({"answers_view": inbox_src.read_response_workbooks(spark, folder)})
@@ -149,33 +197,35 @@ def test_response_workbook_and_inbox_manifest(spark):
     inbox_src.drop_views(spark, ["answers_view"])
 
 
-def test_export_rewrite_is_byte_identical(spark):
-    from enrichlab.operators import requests as rq
-    from enrichlab.plans.requests import prepared_requests
-
-    t = Tables(spark, data_dir("sf0.001"))
-    root = tempfile.mkdtemp(prefix="export-test-")
-    p = FeatureParams(as_of="2025-06-30")
-    out = batch.run_batch(spark, t, root, p)
-    _, selection, _ = prepared_requests(t, t.request_rows, rq.request_manifest(t.request_rows))
-    paths = sorted(r["output_path"] for r in out["exports"].collect())
-    before = {q: open(q.replace("file:", ""), "rb").read() for q in paths}
-    again = batch.export_results(out["results"], selection, os.path.join(root, "exports")).collect()
-    after = {r["output_path"]: open(r["output_path"].replace("file:", ""), "rb").read() for r in again}
-    assert before == after
-
-
-def test_files_over_the_sheet_limit_are_answered_by_parquet(spark, monkeypatch):
-    t = Tables(spark, data_dir("sf0.001"))
-    root = tempfile.mkdtemp(prefix="big-export-")
-    monkeypatch.setattr(workbooks, "MAX_SHEET_ROWS", 50)
-    out = batch.run_batch(spark, t, root, FeatureParams(as_of="2025-06-30"))
-    rows = out["exports"].collect()
-    counts = {r["file_name"]: r["count"] for r in out["results"].groupBy("file_name").count().collect()}
-    assert any(r["row_count"] >= 50 for r in rows) and any(r["row_count"] < 50 for r in rows)
-    for r in rows:
-        assert r["row_count"] == counts[r["file_name"]]
-        if r["row_count"] >= 50:
-            assert "/results/file_name=" in r["output_path"]
-        else:
-            assert r["output_path"].endswith(".xlsx") and os.path.exists(r["output_path"].replace("file:", ""))
+def test_exports_of_any_name_and_size(spark, monkeypatch):
+    """File names keep their characters, large files have several parts, writing again repeats every byte."""
+    names = ["7_a b.xlsx", "7_ação.xlsx", "7_a#1.xlsx", "7_a%20b.xlsx", "7_a+b=c.xlsx"]
+    fields = {f.name: f.dtype for f in catalog.FIELDS}
+    blank = [F.lit(None).cast(t).alias(n) for n, t in fields.items() if n != "city"]
+    rows = [(n, "7", str(i), f"city {i % 3}") for n in names for i in range(25 if n == names[0] else 2)]
+    results = spark.createDataFrame(rows, "file_name string, request_id string, submitted_id string, city string")
+    results = results.select("*", *blank).select(*batch.RESULT_COLUMNS)
+    selection = spark.createDataFrame([(n, ["city"]) for n in names], "file_name string, fields array<string>")
+    monkeypatch.setattr(batch, "ROWS_PER_WORKBOOK", 10)
+    checkpoint_root(spark)
+    root = tempfile.mkdtemp(prefix="export test #1-")
+    index = {r["file_name"]: r for r in batch.export_results(results, selection, root).collect()}
+    assert sorted(os.listdir(root)) == sorted(names) == sorted(index)
+    before = {}
+    for name, r in index.items():
+        parts = _parts(r["output_path"])
+        assert r["output_path"] == os.path.join(root, name) and r["columns"] == ["submitted_id", "city"]
+        assert all(list(p[0][1].values()) == r["columns"] for p in parts.values())
+        found = [tuple(cells.values()) for p in parts.values() for _, cells in p[1:]]
+        assert sorted(found) == sorted(x[2:] for x in rows if x[0] == name) and len(found) == r["row_count"]
+        before |= {(name, part): _bytes(os.path.join(r["output_path"], part)) for part in parts}
+    assert [len(p) - 1 for p in _parts(os.path.join(root, names[0])).values()] == [10, 10, 5]
+    batch.export_results(results, selection, root).collect()
+    assert before == {key: _bytes(os.path.join(root, *key)) for key in before}
+
+
+def test_empty_workbook_content_is_reported(spark):
+    files = spark.createDataFrame([("1_a.xlsx", None, bytearray()), ("2_a.xlsx", None, None)],
+                                  "file_name string, modified_at timestamp, content binary")
+    found = inbox_src.scan_requests(files).collect() + inbox_src.scan_responses(files).collect()
+    assert [r["error"] for r in found] == ["unreadable"] * 4

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from enrichlab.operators.params import FeatureParams
-from enrichlab.plans import features, requests, streams
+from enrichlab.plans import batch, features, streams
 from enrichlab.plans.batch import ENRICH_REQUESTS_BATCH_SQL, OutputPaths, read_results
 from enrichlab.sources.tables import Tables
 from enrichlab.streaming import daily_sales, inbox, merge_table
@@ -122,7 +122,7 @@ def test_inbox_drain_retries_and_never_repeats(spark):
     again = inbox.drain_request_inbox(spark, t, box, out, p, export=False)
     files = [r["file_name"] for r in again.collect()]
     assert len(files) == len(set(files)) == outbox.count()
-    rejected = {r["file_name"] for r in requests.request_rejects(spark, d).collect()}
+    rejected = {r["file_name"] for r in batch.request_rejects(spark, d).collect()}
     assert set(files) == set(names) - rejected
     assert_same(read_results(spark, OutputPaths(out)), duck(d), ENRICH_REQUESTS_BATCH_SQL)
 
