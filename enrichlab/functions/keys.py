@@ -42,7 +42,9 @@ def numeric_tax_key(c: Column | str, width: int = KEY_WIDTH) -> Column:
 
 
 def with_tax_key(df, column: str = "tax_id", out: str = "tax_key"):
-    """Add the canonical key of `column`, whatever its type."""
+    """Add the canonical key of `column`, whatever its type, unless the rows have one."""
+    if out in df.columns:
+        return df
     dtype = dict(df.dtypes)[column]
     expr = tax_key(column) if dtype == "string" else numeric_tax_key(column)
     return df.withColumn(out, expr)

@@ -165,14 +165,13 @@ def monthly_status_history(sell_out, products, first_month: int, last_month: int
 
 
 def status_transitions(sell_out, products, as_of_a: dt.date, as_of_b: dt.date, commodity: str = "FS") -> DataFrame:
-    a = sales.lifecycle_from_lines(sell_out, products, FeatureParams(as_of_a, commodity=commodity))
-    b = sales.lifecycle_from_lines(sell_out, products, FeatureParams(as_of_b, commodity=commodity))
-    x = b.withColumnRenamed("status", "to_status").join(
-        a.withColumnRenamed("status", "from_status"), "tax_key", "left"
-    )
-    return x.groupBy(F.coalesce("from_status", F.lit("Novo")).alias("from_status"), "to_status").agg(
-        F.count(F.lit(1)).alias("n_buyers")
+    """Buyers per pair of statuses at two dates; 'Novo' had bought nothing by the first."""
+    lines = sales.sale_lines(sell_out, as_of_b, dedupe=False, columns=["sale_date", "sku"])
+    statuses = sales.commodity_lines(lines, products, commodity).groupBy("tax_key").agg(
+        F.coalesce(sales.lifecycle_at(FeatureParams(as_of_a)), F.lit("Novo")).alias("from_status"),
+        sales.lifecycle_at(FeatureParams(as_of_b)).alias("to_status"),
     )
+    return statuses.groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("n_buyers"))
 
 
 # ------------------------------------------------------------ reports -----
@@ -232,13 +231,15 @@ def approx_volume_quantiles_by_segment(sell_out, entities, as_of: dt.date, accur
 
 
 def seller_reach(sell_out, as_of: dt.date) -> DataFrame:
+    """Per seller that leads some buyers over 365 days: those buyers and their volume."""
     lines = sales.sale_lines(sell_out, as_of, dates.days_back(as_of, 365), columns=["seller", "volume"])
-    top = sales.top_seller(lines)
-    tv = lines.groupBy("tax_key").agg(F.sum("volume").alias("volume_365d"))
-    x = top.join(tv, "tax_key", "left")
-    agg = x.groupBy(F.col("top_seller").alias("seller")).agg(
+    per_seller = lines.groupBy("tax_key", "seller").agg(F.sum("volume").alias("v"))
+    x = per_seller.groupBy("tax_key").agg(
+        F.min(sales.best_seller_struct(F.col("v"), F.col("seller"))).alias("best"), F.sum("v").alias("volume_365d")
+    )
+    agg = x.groupBy(F.col("best.seller").alias("seller")).agg(
         F.count(F.lit(1)).alias("n_buyers"),
-        F.sum("seller_volume").cast("decimal(38,3)").alias("led_volume"),
+        F.sum("best.volume").cast("decimal(38,3)").alias("led_volume"),
         F.sum("volume_365d").cast("decimal(38,3)").alias("buyers_volume"),
     )
     share = F.when(
@@ -249,16 +250,24 @@ def seller_reach(sell_out, as_of: dt.date) -> DataFrame:
 
 
 def top_seller_changes(sell_out, as_of: dt.date) -> DataFrame:
-    t90 = sales.top_seller_trailing(sell_out, as_of, 90)
-    t365 = sales.top_seller_trailing(sell_out, as_of, 365)
-    x = t90.join(
-        t365.select("tax_key", F.col("top_seller").alias("seller_365d")), "tax_key", "left"
+    """Buyers whose leading seller over 90 days differs from the one over 365 days."""
+    lines = sales.sale_lines(
+        sell_out, as_of, dates.days_back(as_of, 365), columns=["sale_date", "seller", "volume"]
     )
-    return x.filter(~F.col("top_seller").eqNullSafe(F.col("seller_365d"))).select(
-        "tax_key",
-        F.col("top_seller").alias("seller_90d"),
-        "seller_365d",
-        F.col("seller_volume").alias("volume_90d"),
+    recent = F.col("sale_date") >= F.lit(dates.days_back(as_of, 90))
+    per_seller = lines.groupBy("tax_key", "seller").agg(
+        F.count(F.when(recent, 1)).alias("n_90d"),
+        F.sum(F.when(recent, F.col("volume"))).alias("v_90d"),
+        F.sum("volume").alias("v_365d"),
+    )
+    seller = F.col("seller")
+    best = per_seller.groupBy("tax_key").agg(
+        F.min(F.when(F.col("n_90d") > 0, sales.best_seller_struct(F.col("v_90d"), seller))).alias("now"),
+        F.min(sales.best_seller_struct(F.col("v_365d"), seller)).alias("year"),
+    )
+    return best.where(F.col("now").isNotNull() & ~F.col("now.seller").eqNullSafe(F.col("year.seller"))).select(
+        "tax_key", F.col("now.seller").alias("seller_90d"), F.col("year.seller").alias("seller_365d"),
+        F.col("now.volume").alias("volume_90d"),
     )
 
 
@@ -288,15 +297,10 @@ def lifecycle_status_counts(entities, sell_out, products, p: FeatureParams) -> D
 
 
 def churned_by_consultant(entities, portfolio, sell_out, products, p: FeatureParams) -> DataFrame:
-    churned = status_rows(entities, sell_out, products, p).filter(F.col("churned") == "Sim").select("tax_key").distinct()
     current = lookups.current_portfolio_by_key(portfolio).select("tax_key", "consultant").distinct()
-    lp = sales.last_purchase(sell_out, products, p.as_of, p.commodity)
-    tv = sales.trailing_volume(sell_out, p.as_of).select("tax_key", "volume_365d")
-    return (
-        current.join(churned, "tax_key", "left_semi")
-        .join(lp, "tax_key", "left")
-        .join(tv, "tax_key", "left")
-        .select("consultant", "tax_key", "last_purchase_date", "volume_365d")
+    churned = sales.entity_features(sell_out, products, p).where("status = 'Churn'")
+    return current.join(lookups.master_keys(entities), "tax_key", "left_semi").join(churned, "tax_key").select(
+        "consultant", "tax_key", "last_purchase_date", F.col("volume_365d").cast("decimal(28,3)").alias("volume_365d")
     )
 
 
@@ -388,11 +392,14 @@ def consultant_summary(entities, portfolio, sell_out, products, p: FeatureParams
     A business with several statuses (master versions) counts under each; its
     sales totals count once per (consultant, status).
     """
-    st = status_rows(entities, sell_out, products, p).select("tax_key", "status").distinct()
     current = lookups.current_portfolio_by_key(portfolio).select("tax_key", "consultant").distinct()
-    tv = sales.trailing_volume(sell_out, p.as_of).select("tax_key", "volume_365d")
-    tr = sales.trailing_revenue(sell_out, p.as_of).select("tax_key", "revenue_365d")
-    x = current.join(st, "tax_key").join(tv, "tax_key", "left").join(tr, "tax_key", "left")
+    totals = sales.entity_features(sell_out, products, p).select(
+        "tax_key", F.col("status").alias("computed"), "volume_365d", "revenue_365d"
+    )
+    final = lookups.keyed(entities).select("tax_key", "stored_status").join(totals, "tax_key", "left").select(
+        "tax_key", F.coalesce("computed", "stored_status").alias("status"), "volume_365d", "revenue_365d"
+    )
+    x = current.join(final.distinct(), "tax_key")
     return x.groupBy("consultant", "status").agg(
         F.count(F.lit(1)).alias("n_businesses"),
         F.sum("volume_365d").cast("decimal(38,3)").alias("volume_365d"),

@@ -49,14 +49,17 @@ def sale_lines(
     Date bounds are applied to the scan (Parquet row-group skipping).
     `columns` (line_id and tax_key are always kept) limits what is read and
     shuffled by the de-duplication: a DISTINCT keeps every column it is given.
+    Lines that come with a `tax_key` are those of the clean table, which holds each
+    line once: neither the key nor the de-duplication is computed again.
     """
+    clean = "tax_key" in sell_out.columns
     df = sell_out.filter(dates.between_dates("sale_date", since, as_of))
     keep = None
     if columns is not None:
         keep = ["line_id", "tax_key", *[c for c in columns if c not in ("line_id", "tax_key")]]
-        df = df.select(*[c for c in keep if c != "tax_key"], "tax_id")
+        df = df.select(*[c for c in keep if c != "tax_key"], "tax_key" if clean else "tax_id")
     df = with_tax_key(df).filter(F.col("tax_key").isNotNull())
-    return dedupe_lines(df, keep) if dedupe else df
+    return dedupe_lines(df, keep) if dedupe and not clean else df
 
 
 KEY_PARTS = 32
@@ -124,7 +127,7 @@ def rank_sellers(seller_volumes: DataFrame) -> DataFrame:
     )
 
 
-def _best_seller_struct(volume: Column, seller: Column) -> Column:
+def best_seller_struct(volume: Column, seller: Column) -> Column:
     """A struct whose minimum is the rank-1 seller under `seller_order`."""
     return F.struct(
         volume.isNull().alias("v_null"),
@@ -143,7 +146,7 @@ def top_seller(lines: DataFrame) -> DataFrame:
     """
     per_seller = lines.groupBy("tax_key", "seller").agg(F.sum("volume").alias("v"))
     best = per_seller.groupBy("tax_key").agg(
-        F.min(_best_seller_struct(F.col("v"), F.col("seller"))).alias("best")
+        F.min(best_seller_struct(F.col("v"), F.col("seller"))).alias("best")
     )
     return best.select(
         "tax_key",
@@ -255,19 +258,20 @@ def lifecycle_status(flags: DataFrame) -> DataFrame:
     )
 
 
+def lifecycle_at(p: FeatureParams) -> Column:
+    """Aggregate over a buyer's commodity lines: the status at p.as_of, NULL before the first line."""
+    day = F.col("sale_date")
+
+    def bought_since(month: int) -> Column:
+        return F.max(day.between(F.lit(dates.month_start(month)), F.lit(min(p.ref_end, p.as_of))))
+
+    return status_from_flags(bought_since(p.minus_2), bought_since(p.minus_11), F.max(day <= F.lit(p.as_of)))
+
+
 def lifecycle_from_lines(sell_out: DataFrame, products: DataFrame, p: FeatureParams) -> DataFrame:
     """Lifecycle status straight from commodity lines, in one aggregation."""
     lines = commodity_lines(sale_lines(sell_out, p.as_of, dedupe=False), products, p.commodity)
-    d = F.col("sale_date")
-    in3 = d.between(F.lit(dates.month_start(p.minus_2)), F.lit(p.ref_end))
-    in12 = d.between(F.lit(dates.month_start(p.minus_11)), F.lit(p.ref_end))
-    agg = lines.groupBy("tax_key").agg(
-        F.max(in3.cast("int")).alias("a3"), F.max(in12.cast("int")).alias("a12")
-    )
-    return agg.select(
-        "tax_key",
-        status_from_flags(F.col("a3") == 1, F.col("a12") == 1, F.lit(True)).alias("status"),
-    )
+    return lines.groupBy("tax_key").agg(lifecycle_at(p).alias("status"))
 
 
 # ------------------------------------------------------------- fused pass --
@@ -379,7 +383,7 @@ def rollup_features(per_seller: DataFrame, p: FeatureParams) -> DataFrame:
     seller = F.col("seller")
     key_aggs = [
         F.min(
-            F.when(F.col(f"n_{name}") > 0, _best_seller_struct(F.col(f"v_{name}"), seller))
+            F.when(F.col(f"n_{name}") > 0, best_seller_struct(F.col(f"v_{name}"), seller))
         ).alias(f"best_{name}")
         for name in WINDOWS
     ]

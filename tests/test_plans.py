@@ -1,8 +1,10 @@
 """Physical plans: pruning, pushdown, one scan of the facts, no Python or Cartesian steps."""
 
-from enrichlab.operators import profile
+import tempfile
+
+from enrichlab.operators import lookups, profile, sales
 from enrichlab.operators.params import FeatureParams
-from enrichlab.plans import features, requests
+from enrichlab.plans import batch, features, reports, requests
 from enrichlab.sources.tables import Tables
 from tests.oracle import data_dir
 
@@ -41,3 +43,25 @@ def test_request_enrichment_has_no_python_or_cartesian_steps(spark, capsys):
     plan = _plan(requests.enrich_request_rows(spark, data_dir("sf0.001")), capsys)
     assert plan.count("sell_out.parquet") == 1
     assert not any(f in plan for f in FORBIDDEN)
+
+
+def test_clean_lines_give_the_same_features_without_another_distinct(spark, sf001, capsys):
+    t, p = Tables(spark, sf001), FeatureParams(as_of="2025-06-30")
+    path, _ = batch.write_clean_sell_out(t.sell_out, tempfile.mkdtemp(prefix="clean-lines-"))
+    clean = spark.read.parquet(path)
+    keys = lookups.master_keys(t.entities)
+    for only in (None, keys):
+        got, want = (sales.entity_features(x, t.products, p, keys=only) for x in (clean, t.sell_out))
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    capsys.readouterr()
+    sales.sale_lines(clean, p.as_of, columns=["volume"]).explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan and "regexp_replace" not in plan
+
+
+def test_reports_scan_the_sale_lines_once(spark, sf001, capsys):
+    for job in (reports.seller_reach, reports.top_seller_changes, reports.churned_by_consultant,
+                reports.consultant_portfolio_summary, reports.status_transitions):
+        capsys.readouterr()
+        job(spark, sf001).explain()
+        assert capsys.readouterr().out.count("sell_out.parquet") == 1, job.__name__
