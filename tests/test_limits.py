@@ -2,9 +2,12 @@
 
 from pyspark.sql import functions as F
 
-from enrichlab.operators import analytics, sales
+from enrichlab.operators import analytics, lookups, sales
 from enrichlab.operators.params import FeatureParams
+from enrichlab.operators.profile import entity_profile
+from enrichlab.plans.catalog import FIELD_NAMES
 from enrichlab.session import checkpoint_root
+from enrichlab.sources.tables import Tables
 
 
 def test_contact_groups_follow_a_long_chain(spark):
@@ -35,3 +38,18 @@ def test_category_sets_stop_at_the_largest_size(spark):
     assert len(sets) == 30 * 29 // 2 and {len(r["items"]) for r in sets} == {2}
     assert {(r["support_count"], r["support"]) for r in sets} == {(5, 5 / 6)}
     assert analytics.frequent_category_sets(baskets.where("false"), 0.5, 3).count() == 0
+
+
+def test_lookup_copies_change_nothing(spark, sf001):
+    """One business with 100 exact copies of its rows in every lookup."""
+    t, p = Tables(spark, sf001), FeatureParams(as_of="2025-06-30")
+    key = lookups.keyed(t.entity_details).join(lookups.keyed(t.portfolio), "tax_key", "left_semi").agg(F.min("tax_key"))
+    only = spark.createDataFrame(key.collect(), "tax_key string")
+    copied = {}
+    for name in ("entities", "entity_details", "portfolio", "scores", "suggestions", "registry"):
+        rows = getattr(t, name)
+        own = lookups.keyed(rows).join(only, "tax_key", "left_semi").select(*rows.columns)
+        copied[name] = rows.union(own.crossJoin(spark.range(100)).select(*rows.columns))
+    fields = [f for f in FIELD_NAMES if f not in sales.FEATURE_COLUMNS and f != "churned"]
+    want, got = (entity_profile(x, p, fields, keys=only).collect() for x in (t, Tables(spark, sf001, copied)))
+    assert len(want) > 0 and sorted(map(str, want)) == sorted(map(str, got))
