@@ -5,17 +5,16 @@ sets become one node, so that exact copies cost one row.  Two linked sets always
 share a signature:
 
 * A small set lists its fixed-size subsets: itself, and itself less one n-gram.
-* A large set writes to inverted lists.  The n-grams are dealt into one more
-  block than linked sets can differ in, so at least one block holds the same
-  n-grams in both; the lists are kept per block content, which makes them short
-  even for n-grams that many documents share.
-
-A set is small while listing its subsets costs less than the n-grams that a scan
-of its lists reads (`small_limit`).  Small sets near the limit do both.  Each list of
-two or more nodes joins them to a family.  Each family is then scanned with the
-sets themselves, and every pair in it that isn't connected yet is compared
-exactly.  Families larger than `TILE` are compared in blocks, so that no task
-holds a whole one.
+* A large set writes to the inverted lists of its rarest n-grams: one more than it
+  can lack in a linked set.  All sets order n-grams alike, so the rarest n-gram that
+  two linked sets share is among these in both.
+
+A set is small while linked sets become equal by taking at most one n-gram from
+each (`small_limit`).  Small sets near the limit do both.  The sets of each list are
+compared by sketches, which never miss a link, and what may be linked joins to a
+family.  Each family is then scanned with the sets themselves, and every pair in it
+that isn't connected yet is compared exactly.  Lists and families larger than `TILE`
+are compared in blocks, so that no task holds a whole one.
 """
 
 from __future__ import annotations
@@ -31,12 +30,16 @@ from pyspark.sql import functions as F
 
 from enrichlab.llm.filters import KeyFilter
 from enrichlab.llm.tables import read
-from enrichlab.llm.words import combine, map_texts, mix, split_words
+from enrichlab.llm.words import combine, map_texts, mix, pieces, split_words
 from enrichlab.operators.graph import connected_components
 from enrichlab.session import checkpoint_root
 
-#: Most sets of one family, less those of the other half, that are compared in one block.
+#: Most sets of one list or family, less those of the other half, that are compared in one block.
 TILE = 2048
+#: Counters that tell common n-grams from rare ones.  N-grams that share a counter only make lists longer.
+COUNTERS = 1 << 22
+#: Rows in which a task's counters are sent.
+SLICES = 64
 
 
 def _apart(size: int, other: int, percent: int) -> int:
@@ -48,34 +51,17 @@ def _largest_partner(size: int, percent: int) -> int:
     return floor(100 * size / percent)
 
 
-@cache
-def size_classes(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray]:
-    """The smallest set of each size class, and the blocks that its lists use.
-
-    A set's possible partners lie in its own class or a neighbouring one.
-    """
-    starts = [1]
-    while starts[-1] <= largest:
-        end = starts[-1]
-        for _ in range(3):
-            end = _largest_partner(end, percent) + 1
-        starts.append(end)
-    blocks = [_apart(end - 1, end - 1, percent) + 1 for end in starts[1:]]
-    return np.array(starts[:-1]), np.array(blocks)
-
-
 @cache
 def small_limit(percent: int) -> int:
     """The largest size up to which subsets are listed.
 
-    Up to it, linked sets become equal by taking at most one n-gram from each, and
-    the size + 1 subsets cost less than size n-grams for each block's list.
+    Up to it, linked sets become equal by taking at most one n-gram from each.
     """
     size = 0
     while True:
         n = size + 1
         fits = all(n - (n + s - _apart(n, s, percent)) / 2 < 2 for s in range(1, n + 1) if _largest_partner(s, percent) >= n)
-        if n > 1000 or not fits or n + 1 > n * 2 * (_apart(n, n, percent) + 1):
+        if n > 1000 or not fits:
             return size
         size = n
 
@@ -110,51 +96,90 @@ def _sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return total[ends] - total[ends - counts]
 
 
-def signatures(grams: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def _counter(grams: np.ndarray) -> np.ndarray:
+    return (grams % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def _count(words: int):
+    """Counts the texts that hold the n-grams of each counter."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in pieces(batches):
+            total += np.bincount(_counter(shingle_sets(batch.column("text"), words)[0]), minlength=COUNTERS)
+        used = [(i, own) for i, own in enumerate(total.reshape(SLICES, -1)) if own.any()]
+        yield pa.RecordBatch.from_arrays([
+            pa.array([i for i, _ in used], pa.int32()),
+            pa.array([pa.compress(own.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True) for _, own in used], pa.binary()),
+        ], names=["slice", "counts"])
+
+    return run
+
+
+def _add_counts(table: pa.Table) -> pa.Table:
+    total = np.zeros(COUNTERS // SLICES, np.int64)
+    for packed in table.column("counts").to_pylist():
+        planes = np.frombuffer(pa.decompress(packed, total.nbytes, "zstd", asbytes=True), np.uint8).reshape(8, -1)
+        total += np.ascontiguousarray(planes.T).view(np.int64).ravel()
+    # Past 2**31 texts, all are equally common.
+    return pa.table({"slice": table.column("slice")[:1], "counts": [np.minimum(total, 2**31 - 1).astype(np.int32).tobytes()]})
+
+
+def common_grams(docs: DataFrame, words: int) -> np.ndarray:
+    """How common the n-grams of each counter are in the column `text`."""
+    found = (
+        docs.select("text").mapInArrow(_count(words), "slice int, counts binary")
+        .groupBy("slice").applyInArrow(_add_counts, "slice int, counts binary").toArrow().to_pylist()
+    )
+    total = np.zeros((SLICES, COUNTERS // SLICES), np.int32)
+    for row in found:
+        total[row["slice"]] = np.frombuffer(row["counts"], np.int32)
+    return total.ravel()
+
+
+def signatures(grams: np.ndarray, counts: np.ndarray, percent: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The signatures of each set, and the number of the set that each belongs to."""
-    if not len(grams):
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    starts, blocks = size_classes(percent, int(counts.max()) * 2)
     limit = small_limit(percent)
     spread = mix(grams ^ np.uint64(0x5851F42D4C957F2D))
     owner = np.repeat(np.arange(len(counts)), counts)
     sums = _sums(spread, counts)
-    out, sets = [], []
-
     small = np.flatnonzero((counts > 0) & (counts <= limit))
     inside = counts[owner] <= limit
-    out += [mix(sums[small]), mix(sums[owner[inside]] - spread[inside])]
-    sets += [small, owner[inside]]
-
-    own_class = np.searchsorted(starts, counts, side="right") - 1
-    for up in (0, 1):
-        partner = np.floor(100 * counts / percent).astype(np.int64)
-        posts = partner > limit
-        if up:
-            posts &= partner >= starts[own_class + 1]
-        inside = posts[owner]
-        level = own_class[owner[inside]] + up
-        # Blocks are ranges of hashes, so those of a sorted set follow each other.
-        block = ((grams[inside] >> np.uint64(32)) * blocks[level].astype(np.uint64)) >> np.uint64(32)
-        key = owner[inside].astype(np.int64) << 32 | block.astype(np.int64)
-        first = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1]))) if len(key) else np.zeros(0, np.int64)
-        if len(first):
-            content = np.add.reduceat(spread[inside], first)
-            place = (level[first] << 32).astype(np.uint64) + block[first] + np.uint64(1)
-            out.append(combine(content, place))
-            sets.append(key[first] >> 32)
-    return np.concatenate(out), np.concatenate(sets)
-
-
-def _nodes(batch: pa.RecordBatch, words: int, percent: int) -> dict[str, object]:
+
+    posts = 100 * counts // percent > limit
+    # The sort is stable, so that equally common n-grams stay in the order of their hashes.
+    order = np.argsort(owner << 32 | common[_counter(grams)], kind="stable")
+    place = np.arange(len(grams)) - np.repeat(np.cumsum(counts) - counts, counts)
+    rarest = order[posts[owner] & (place <= ((100 - percent) * counts // 100)[owner])]
+    return (
+        np.concatenate([mix(sums[small]), mix(sums[owner[inside]] - spread[inside]), spread[rarest]]),
+        np.concatenate([small, owner[inside], owner[rarest]]),
+    )
+
+
+def sketches(grams: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Each set's size and a row of bits, at least two for each n-gram, that every n-gram flips one of.
+
+    Two sets differ in at least as many n-grams as bits.  The two halves of a row,
+    combined by XOR, are the set's row of half the length.
+    """
+    bits = 64 << np.ceil(np.log2(np.maximum(counts, 32) / 32)).astype(np.int64)
+    ends = np.cumsum(bits)
+    at = np.repeat(ends - bits, counts) + (mix(grams) & np.repeat(bits - 1, counts).astype(np.uint64)).astype(np.int64)
+    rows = np.packbits((np.bincount(at, minlength=int(bits.sum())) & 1).astype(bool), bitorder="little").view(np.uint64)
+    starts = (ends - bits) // 64
+    return _slices(np.insert(rows, starts, counts.astype(np.uint64)), np.append(starts + np.arange(len(bits)), len(rows) + len(bits)) * 8)
+
+
+def _nodes(batch: pa.RecordBatch, words: int, percent: int, common: np.ndarray) -> dict[str, object]:
     grams, counts = shingle_sets(batch.column("text"), words)
     node = mix(_sums(mix(grams), counts) + counts.astype(np.uint64)).view(np.int64)
-    found, sets = signatures(grams, counts, percent)
+    found, sets = signatures(grams, counts, percent, common)
     order = np.argsort(sets, kind="stable")
     ends = np.cumsum(np.bincount(sets, minlength=len(counts))) * 8
     return {
         "node": node, "n_shingles": counts,
-        "signatures": _slices(found[order], np.concatenate(([0], ends))),
+        "signatures": _slices(found[order], np.concatenate(([0], ends))), "sketch": sketches(grams, counts),
     }
 
 
@@ -190,21 +215,67 @@ def _deal(parts: int):
 
 
 def _lists(table: pa.Table) -> pa.Table:
-    """Edges from each node of the inverted lists in one range to the smallest node of its list."""
+    """The nodes of each inverted list in one range that has two or more; lists of the same nodes get the same name."""
     found = np.frombuffer(b"".join(table.column("signatures").to_pylist()), np.uint32)
     node = np.frombuffer(b"".join(table.column("nodes").to_pylist()), np.int64)
     order = np.lexsort((node, found))
     found, node = found[order], node[order]
+    new = np.concatenate(([True], (found[1:] != found[:-1]) | (node[1:] != node[:-1])))
+    found, node = found[new], node[new]
     starts = np.flatnonzero(np.concatenate(([True], found[1:] != found[:-1])))
-    least = np.repeat(node[starts], np.diff(np.append(starts, len(found))))
-    edges = np.unique(np.stack([node, least])[:, node != least], axis=1)
-    return pa.table({"a": edges[0], "b": edges[1]})
-
-
-def _links(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
+    sizes = np.diff(np.append(starts, len(found)))
+    names = np.add.reduceat(mix(node.view(np.uint64)), starts).view(np.int64)
+    several = np.repeat(sizes > 1, sizes)
+    names, node = np.repeat(names, sizes)[several], node[several]
+    _, once = np.unique(np.stack([names, node]), axis=1, return_index=True)
+    return pa.table({"component": names[once], "node": node[once]})
+
+
+class Sets:
+    """Sets as sorted n-gram hashes."""
+
+    def __init__(self, values: list[bytes]):
+        self.sets = [np.frombuffer(v, np.uint64) for v in values]
+        self.sizes = np.array([len(s) for s in self.sets])
+
+    def linked(self, at: int, near: np.ndarray, percent: int) -> np.ndarray:
+        """Which of the sets `near` are linked with the set `at`."""
+        own, sizes = self.sets[at], self.sizes
+        flat = np.concatenate([self.sets[i] for i in near])
+        place = np.minimum(np.searchsorted(own, flat), sizes[at] - 1)
+        common = np.add.reduceat((own[place] == flat).astype(np.int64), np.cumsum(sizes[near]) - sizes[near])
+        return 100 * common >= percent * (sizes[near] + sizes[at] - common)
+
+
+class Sketches:
+    """Sets as `sketches`, by which some more of them look linked."""
+
+    def __init__(self, values: list[bytes]):
+        rows = [np.frombuffer(v, np.uint64) for v in values]
+        self.sizes = np.array([r[0] for r in rows]).astype(np.int64)
+        self.lengths = np.array([len(r) - 1 for r in rows])
+        self.place = np.zeros(len(rows), np.int64)
+        self.rows = {}
+        for length in np.unique(self.lengths):
+            own = np.flatnonzero(self.lengths == length)
+            self.place[own] = np.arange(len(own))
+            self.rows[length] = np.stack([rows[i][1:] for i in own])
+
+    def linked(self, at: int, near: np.ndarray, percent: int) -> np.ndarray:
+        """Which of the sets `near` may be linked with the set `at`."""
+        own = self.rows[self.lengths[at]][self.place[at]]
+        apart = np.zeros(len(near), np.int64)
+        for length in np.unique(self.lengths[near]):
+            these = self.lengths[near] == length
+            short = min(length, len(own))
+            others = np.bitwise_xor.reduce(self.rows[length][self.place[near[these]]].reshape(these.sum(), -1, short), axis=1)
+            apart[these] = np.bitwise_count(others ^ np.bitwise_xor.reduce(own.reshape(-1, short), axis=0)).sum(axis=1)
+        return (100 + percent) * apart <= (100 - percent) * (self.sizes[near] + self.sizes[at])
+
+
+def _links(nodes: np.ndarray, sets: Sets | Sketches, percent: int) -> Iterator[tuple[int, int]]:
     """Edges that connect the linked sets of one block: each pair is compared unless it is connected already."""
-    left = np.arange(len(nodes))
-    sizes = np.array([len(s) for s in sets])
+    left, sizes = np.arange(len(nodes)), sets.sizes
     while len(left):
         queue, left = [left[0]], left[1:]
         while queue and len(left):
@@ -212,26 +283,23 @@ def _links(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator[
             near = left[(100 * np.minimum(sizes[left], sizes[at]) >= percent * np.maximum(sizes[left], sizes[at]))]
             if not len(near):
                 continue
-            flat = np.concatenate([sets[i] for i in near])
-            place = np.minimum(np.searchsorted(sets[at], flat), sizes[at] - 1)
-            common = np.add.reduceat((sets[at][place] == flat).astype(np.int64), np.cumsum(sizes[near]) - sizes[near])
-            linked = near[100 * common >= percent * (sizes[near] + sizes[at] - common)]
+            linked = near[sets.linked(at, near, percent)]
             for i in linked:
                 yield int(nodes[at]), int(nodes[i])
             queue += list(linked)
             left = left[~np.isin(left, linked)]
 
 
-def _scan(percent: int):
+def _scan(kind: type[Sets | Sketches], percent: int):
     """Compares the sets of each block; rows arrive sorted by block, and a block may span batches."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: list[tuple[int, int, np.ndarray]] = []
+        kept: list[tuple[int, int, bytes]] = []
         edges: list[tuple[int, int]] = []
 
         def close() -> None:
             if len(kept) > 1:
-                edges.extend(_links(np.array([k[1] for k in kept]), [k[2] for k in kept], percent))
+                edges.extend(_links(np.array([k[1] for k in kept]), kind([k[2] for k in kept]), percent))
             kept.clear()
 
         def flush() -> pa.RecordBatch:
@@ -241,10 +309,10 @@ def _scan(percent: int):
                 [pa.array([r[i] for r in rows], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
         for batch in batches:
-            for key, node, grams in zip(*(batch.column(c).to_pylist() for c in ("block", "node", "grams")), strict=True):
+            for key, node, value in zip(*(batch.column(c).to_pylist() for c in ("block", "node", "value")), strict=True):
                 if kept and kept[0][0] != key:
                     close()
-                kept.append((key, node, np.frombuffer(grams, np.uint64)))
+                kept.append((key, node, value))
             yield flush()
         close()
         yield flush()
@@ -252,6 +320,25 @@ def _scan(percent: int):
     return run
 
 
+def _blocks(groups: DataFrame, tile: int) -> DataFrame:
+    """`groups` (`component`, `node`) with the blocks in which each node meets all others of its group."""
+    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / tile).alias("tiles"))
+    # Tile i joins the blocks (i, j) and (j, i) for all j, so that every pair of tiles meets.
+    own = F.pmod(F.xxhash64("node"), "tiles")
+    blocks = F.transform(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1),
+                         lambda other: F.xxhash64("component", F.least(own, other), F.greatest(own, other)))
+    return groups.join(sizes, "component").select("node", blocks.alias("blocks"))
+
+
+def _compare(sets: DataFrame, kind: type[Sets | Sketches], percent: int) -> DataFrame:
+    """Edges between linked sets (`node`, `blocks`, `value`) that share a block."""
+    return (
+        sets.select(F.explode("blocks").alias("block"), "node", "value")
+        .repartition("block").sortWithinPartitions("block")
+        .mapInArrow(_scan(kind, percent), "a bigint, b bigint")
+    )
+
+
 def jaccard_components(docs: DataFrame, words: int = 3, percent: int = 90, tile: int = TILE) -> DataFrame:
     """Link documents whose n-gram sets have a Jaccard similarity of `percent`/100 or more.
 
@@ -263,40 +350,33 @@ def jaccard_components(docs: DataFrame, words: int = 3, percent: int = 90, tile:
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
+    common = spark.sparkContext.broadcast(common_grams(docs, words))
     nodes = map_texts(
-        docs.select("doc_id", "text"), lambda batch: _nodes(batch, words, percent),
-        [("node", "bigint"), ("n_shingles", "bigint"), ("signatures", "binary")], ["doc_id"],
+        docs.select("doc_id", "text"), lambda batch: _nodes(batch, words, percent, common.value),
+        [("node", "bigint"), ("n_shingles", "bigint"), ("signatures", "binary"), ("sketch", "binary")], ["doc_id"],
     ).checkpoint()
     parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     lists = (
         nodes.where("n_shingles > 0").select("node", "signatures")
         .mapInArrow(_deal(parts), "part int, signatures binary, nodes binary")
-        .groupBy("part").applyInArrow(_lists, "a bigint, b bigint")
+        .groupBy("part").applyInArrow(_lists, "component bigint, node bigint").distinct().checkpoint()
     )
-    families = connected_components(lists, "a", "b")
+    listed = KeyFilter(lists.select("node").distinct(), "node").likely(nodes.select("node", "sketch"))
+    sketched = _blocks(lists, tile).join(listed.groupBy("node").agg(F.min("sketch").alias("value")), "node")
+    families = connected_components(_compare(sketched, Sketches, percent), "a", "b")
     families = families.union(families.select("component", "component").distinct())
-    sizes = families.groupBy("component").agg(F.ceil(F.count("*") / tile).alias("tiles"))
-    # Tile i joins the blocks (i, j) and (j, i) for all j, so that every pair of tiles meets.
-    own = F.pmod(F.xxhash64("node"), "tiles")
-    blocks = F.transform(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1),
-                         lambda other: F.xxhash64("component", F.least(own, other), F.greatest(own, other)))
     # One document of each node brings its set; only those texts are read again.
     chosen = (
-        nodes.select("node", "doc_id").join(families.join(sizes, "component"), "node")
-        .groupBy("node", "component", "tiles").agg(F.min("doc_id").alias("chosen_id"))
-        .select("node", "chosen_id", blocks.alias("blocks")).checkpoint()
+        nodes.select("node", "doc_id").join(_blocks(families, tile), "node")
+        .groupBy("node", "blocks").agg(F.min("doc_id").alias("chosen_id"))
+        .select("node", "chosen_id", "blocks").checkpoint()
     )
     texts = KeyFilter(chosen.select(F.col("chosen_id").alias("doc_id")), "doc_id").likely(docs.select("doc_id", "text"))
     sets = map_texts(
         texts.join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen_id"))).select("node", "blocks", "text"),
-        lambda batch: _set_bytes(batch, words), [("own", "bigint"), ("grams", "binary")], ["node", "blocks"],
+        lambda batch: _set_bytes(batch, words), [("own", "bigint"), ("value", "binary")], ["node", "blocks"],
     ).where("node = own")
-    edges = (
-        sets.select(F.explode("blocks").alias("block"), "node", "grams")
-        .repartition("block").sortWithinPartitions("block")
-        .mapInArrow(_scan(percent), "a bigint, b bigint")
-    )
-    linked = connected_components(edges, "a", "b")
+    linked = connected_components(_compare(sets, Sets, percent), "a", "b")
     named = (
         nodes.select("doc_id", "node", "n_shingles").join(linked, "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
@@ -311,7 +391,7 @@ def jaccard_components(docs: DataFrame, words: int = 3, percent: int = 90, tile:
 def _set_bytes(batch: pa.RecordBatch, words: int) -> dict[str, object]:
     grams, counts = shingle_sets(batch.column("text"), words)
     own = mix(_sums(mix(grams), counts) + counts.astype(np.uint64)).view(np.int64)
-    return {"own": own, "grams": _slices(grams, np.concatenate(([0], np.cumsum(counts))) * 8)}
+    return {"own": own, "value": _slices(grams, np.concatenate(([0], np.cumsum(counts))) * 8)}
 
 
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:

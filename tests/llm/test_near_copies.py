@@ -54,6 +54,16 @@ def test_long_lists_are_compared_in_blocks(spark):
     assert sorted(tuple(r) for r in jaccard_components(docs, tile=4).collect()) == expected(rows)
 
 
+def test_no_pair_of_short_copies_is_missed(spark):
+    rows = []
+    for pair in range(3000):
+        text = [f"p{pair}w{i}" for i in range(20)]
+        rows += [(2 * pair, " ".join(text)), (2 * pair + 1, " ".join(["first", *text[1:-1], "last"]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    # 16 of 20 different shingles are common to both.
+    assert all(r.component_id == r.doc_id // 2 * 2 for r in jaccard_components(docs, percent=80).collect())
+
+
 def test_empty_table(spark):
     assert jaccard_components(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
