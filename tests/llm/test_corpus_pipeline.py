@@ -21,3 +21,11 @@ def test_run_returns_shards(spark, sf001):
     result = corpus_pipeline.run(spark, sf001)
     assert {"doc_id", "text", "shard", "slot"} <= set(result.columns)
     assert result.select("shard").distinct().count() == 16
+
+
+def test_copies_that_are_80_percent_alike_are_dropped(spark):
+    words = [f"w{i}" for i in range(104)]
+    # 90 of 110 and 80 of 120 different shingles are common with the first text.
+    texts = [words, words[10:] + [f"x{i}" for i in range(10)], words[20:] + [f"y{i}" for i in range(20)]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()) == [0, 2]
