@@ -1,28 +1,27 @@
 """Cross-entropy difference: how much better a target model predicts a text than a background one.
 
 Both models are bigram models over the same table of words and word pairs, with the
-same smoothing; they differ only in whose texts they counted.  All documents are
-counted exactly.  The models then keep the most frequent entries, up to a fixed
-number, and a pair or word outside the table falls back to the next shorter
-context in both models alike.
+same smoothing; they differ only in whose texts they counted.  The table grows with
+the texts and is never held as a whole.  Documents are dealt to pieces.  Each piece
+sends its own words and pairs with their counts to hash ranges, where they are added
+up, and gets the sums of just these entries back to score its documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrichlab.llm.repeated_passages import pack, unpack
 from enrichlab.llm.tables import read
-from enrichlab.llm.words import Words, combine, map_texts, pieces, split_words
+from enrichlab.llm.words import Words, combine, split_words
+from enrichlab.session import checkpoint_root
 
-#: Most words and pairs that a model keeps: 24 MB for keys and both counts.
-MOST_ENTRIES = 1 << 20
+#: Characters of text in a piece, on average.
+PIECE_CHARS = 4 << 20
 #: Weights of the pair, the single word and the uniform chance.
 WEIGHTS = (0.6, 0.35, 0.05)
 
@@ -33,119 +32,119 @@ def _pairs(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return at + 1, combine(hashes, np.full(1, 2, np.uint64))
 
 
+def _entries(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The key of each word and then of each pair, and the place of each pair's second word."""
+    at, pairs = _pairs(words)
+    return (np.concatenate([words.hashes, pairs]) >> np.uint64(1)).view(np.int64), at
+
+
+def _ranges(keys: np.ndarray, parts: int) -> np.ndarray:
+    """Where each hash range starts in ascending keys, and the end."""
+    return np.concatenate(([0], np.searchsorted(keys, np.arange(1, parts) * (2**63 // parts)), [len(keys)]))
+
+
+def _pack_counts(counts: np.ndarray) -> bytes:
+    return pa.compress(counts.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack_counts(packed: bytes, entries: int) -> np.ndarray:
+    """One row for each entry: its counts in background and target texts."""
+    planes = np.frombuffer(pa.decompress(packed, 16 * entries, "zstd", asbytes=True), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<i8").reshape(-1, 2)
+
+
 def _count(parts: int):
-    """Counts words and pairs of a task's texts, by hash range, for target and other texts."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
-            words = split_words(batch.column("text"), lower=True)
-            target = batch.column("is_target").to_numpy(zero_copy_only=False)[words.text_of]
-            at, pairs = _pairs(words)
-            keys = np.concatenate([words.hashes, pairs])
-            # The lowest bit of a key tells target from other texts, so that one sort counts both.
-            keys = keys & ~np.uint64(1) | np.concatenate([target, target[at]]).astype(np.uint64)
-            keys.sort()
-            head = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, np.int64)
-            counts, keys = np.diff(np.append(head, len(keys))), keys[head]
-            ends = np.searchsorted(keys >> np.uint64(1), (np.arange(1, parts) * (2**63 // parts)).astype(np.uint64))
-            ends = np.concatenate(([0], ends, [len(keys)]))
+    """Counts the words and pairs of one piece, by hash range, for target and other texts."""
+
+    def run(docs: pa.Table, targets: pa.Table) -> pa.Table:
+        rows = []
+        if docs.num_rows:
+            words = split_words(docs.column("text"), lower=True)
+            target = pc.is_in(docs.column("doc_id"), pc.drop_null(targets.column("doc_id"))).to_numpy()[words.text_of]
+            found, at = _entries(words)
+            keys, entry = np.unique(found, return_inverse=True)
+            both = np.bincount(2 * entry + np.concatenate([target, target[at]]), minlength=2 * len(keys)).reshape(-1, 2)
+            ends = _ranges(keys, parts)
             rows = [
-                (int(i), pack((keys[a:b] >> np.uint64(1)).view(np.int64)), np.packbits((keys[a:b] & np.uint64(1)).astype(bool)).tobytes(),
-                 pa.compress(counts[a:b].astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True))
+                {"part": i, "piece": docs.column("piece")[0].as_py(), "keys": pack(keys[a:b]), "counts": _pack_counts(both[a:b])}
                 for i, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True)) if b > a
             ]
-            if rows:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, t) for x, t in zip(zip(*rows), [pa.int32(), *[pa.binary()] * 3], strict=True)],
-                    names=["part", "keys", "target", "counts"])
+        return pa.Table.from_pylist(rows, pa.schema([("part", pa.int32()), ("piece", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())]))
 
     return run
 
 
-def _merge(table: pa.Table, most: int) -> pa.Table:
-    """Adds up one hash range and keeps its most frequent entries; ties at the cut go together."""
-    keys, counts = [], []
-    for row in table.select(["keys", "target", "counts"]).to_pylist():
-        own = unpack(row["keys"])
-        keys.append(own)
-        count = np.frombuffer(pa.decompress(row["counts"], 4 * len(own), "zstd", asbytes=True), np.uint8).reshape(4, -1)
-        both = np.zeros((len(own), 2), np.int64)
-        both[np.arange(len(own)), np.unpackbits(np.frombuffer(row["target"], np.uint8), count=len(own))] = np.ascontiguousarray(count.T).view("<u4")[:, 0]
-        counts.append(both)
-    key, count = np.concatenate(keys), np.concatenate(counts)
-    order = np.argsort(key)
-    key, count = key[order], count[order]
-    head = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
-    key, count = key[head], np.add.reduceat(count, head, axis=0)
-    total = count.sum(axis=1)
-    if len(key) > most:
-        keep = total > np.partition(total, -most - 1)[-most - 1]
-        key, count = key[keep], count[keep]
-    return pa.table({"key": key, "background": count[:, 0], "target": count[:, 1]})
-
-
-@dataclass
-class DomainModels:
-    """Sorted keys of words and pairs with their counts in background and target texts."""
-
-    keys: np.ndarray
-    counts: np.ndarray  # one row for each model
-    totals: np.ndarray
-
-    def _seen(self, hashes: np.ndarray) -> np.ndarray:
-        key = (hashes >> np.uint64(1)).view(np.int64)
-        place = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-        return np.where(self.keys[place] == key, self.counts[:, place], 0)
-
-    def losses(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Words per text, and the mean loss per word of both models in nats."""
-        words = split_words(texts, lower=True)
-        if not len(self.keys) or not len(words.hashes):
-            return words.counts, np.zeros((2, len(words.counts)))
-        single = self._seen(words.hashes)
-        at, pairs = _pairs(words)
-        chance = WEIGHTS[1] * single / self.totals[:, None] + WEIGHTS[2] / len(self.keys)
-        before = single[:, at - 1]
-        chance[:, at] += WEIGHTS[0] * self._seen(pairs) / np.maximum(before, 1)
-        total = np.concatenate([np.zeros((2, 1)), np.cumsum(-np.log(chance), axis=1)], axis=1)
-        sums = total[:, words.bounds[1:]] - total[:, words.bounds[:-1]]
-        return words.counts, sums / np.maximum(words.counts, 1)
-
-
-def fit_domain_models(docs: DataFrame, target_ids: DataFrame, most_entries: int = MOST_ENTRIES) -> DomainModels:
-    """Count the texts of `target_ids` (`doc_id`) for the target model and all others for the background."""
-    spark = docs.sparkSession
-    parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # The ids grow with the corpus, so they are merged at every size.
-    marked = (
-        docs.select("doc_id", "text")
-        .join(target_ids.select("doc_id").distinct().withColumn("is_target", F.lit(True)).hint("merge"), "doc_id", "left")
-        .select("text", F.coalesce("is_target", F.lit(False)).alias("is_target"))
-    )
-    kept = (
-        marked.mapInArrow(_count(parts), "part int, keys binary, target binary, counts binary")
-        .groupBy("part").applyInArrow(lambda table: _merge(table, max(1, most_entries // parts)), "key bigint, background bigint, target bigint")
-        .toArrow().sort_by("key")
-    )
-    counts = np.stack([kept.column(c).to_numpy() for c in ("background", "target")]).astype(float)
-    return DomainModels(kept.column("key").to_numpy(), counts, np.maximum(counts.sum(axis=1), 1))
+def _merge(table: pa.Table) -> pa.Table:
+    """Adds up one hash range and answers each piece with the sums of its entries; the first row has the range's totals."""
+    keys = [unpack(k) for k in table.column("keys").to_pylist()]
+    counts = np.concatenate([_unpack_counts(c, len(k)) for c, k in zip(table.column("counts").to_pylist(), keys, strict=True)])
+    ends = np.cumsum([len(k) for k in keys])
+    key = np.concatenate(keys)
+    order = np.argsort(key, kind="stable")
+    new = np.concatenate(([True], np.diff(key[order]) != 0))
+    sums = np.add.reduceat(counts[order], np.flatnonzero(new), axis=0)
+    entry = np.empty(len(key), np.int64)
+    entry[order] = np.cumsum(new) - 1
+    totals = np.zeros((3, len(keys)), np.int64)
+    totals[:, 0] = len(sums), *sums.sum(axis=0)
+    return pa.table({
+        "part": table.column("part"), "piece": table.column("piece"),
+        "counts": pa.array([_pack_counts(sums[entry[b - len(k) : b]]) for k, b in zip(keys, ends, strict=True)], pa.binary()),
+        "entries": totals[0], "background": totals[1], "target": totals[2],
+    })
+
+
+def _score(parts: int, entries: int, totals: np.ndarray):
+    """Scores the documents of one piece by the sums of its entries."""
+
+    def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
+        words = split_words(docs.column("text"), lower=True)
+        losses = np.zeros((2, docs.num_rows))
+        if len(words.hashes):
+            found, at = _entries(words)
+            keys, entry = np.unique(found, return_inverse=True)
+            # Ranges and keys ascend alike.
+            packed = answers.sort_by("part").column("counts").to_pylist()
+            sizes = np.diff(_ranges(keys, parts))
+            counts = np.concatenate([_unpack_counts(c, n) for c, n in zip(packed, sizes[sizes > 0], strict=True)]).T
+            single, pairs = counts[:, entry[: len(words.hashes)]], counts[:, entry[len(words.hashes) :]]
+            chance = WEIGHTS[1] * single / totals[:, None] + WEIGHTS[2] / entries
+            chance[:, at] += WEIGHTS[0] * pairs / np.maximum(single[:, at - 1], 1)
+            total = np.concatenate([np.zeros((2, 1)), np.cumsum(-np.log(chance), axis=1)], axis=1)
+            losses = (total[:, words.bounds[1:]] - total[:, words.bounds[:-1]]) / np.maximum(words.counts, 1)
+        background, target = losses
+        return pa.table({
+            "doc_id": docs.column("doc_id"), "n_words": words.counts,
+            "target_loss": target, "background_loss": background, "score": background - target,
+        })
+
+    return run
 
 
-def score_domain(docs: DataFrame, target_ids: DataFrame, most_entries: int = MOST_ENTRIES) -> DataFrame:
+def score_domain(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     """Score every document by background loss minus target loss per word.
 
+    The texts of `target_ids` (`doc_id`) make the target model, all others the background.
     Reads `doc_id` and `text` and returns `doc_id`, `n_words`, both losses and `score`;
     above 0, a text is more like the target texts.  Texts without words score 0.
     Repeated rows keep their rows; other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(fit_domain_models(docs, target_ids, most_entries))
-
-    def losses(batch: pa.RecordBatch) -> dict[str, object]:
-        counts, (background, target) = shared.value.losses(batch.column("text"))
-        return {"n_words": counts, "target_loss": target, "background_loss": background, "score": background - target}
-
-    return map_texts(docs.select("doc_id", "text"), losses, [
-        ("n_words", "bigint"), ("target_loss", "double"), ("background_loss", "double"), ("score", "double")], ["doc_id"])
+    spark = docs.sparkSession
+    checkpoint_root(spark)
+    parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    chars = docs.agg(F.sum(F.length("text").cast("long"))).first()[0] or 0
+    piece = F.pmod(F.xxhash64("doc_id"), F.lit(chars // PIECE_CHARS + 1)).alias("piece")
+    texts = docs.select(piece, "doc_id", "text").groupBy("piece")
+    targets = target_ids.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType)).distinct().select(piece, "doc_id")
+    answers = (
+        texts.cogroup(targets.groupBy("piece")).applyInArrow(_count(parts), "part int, piece bigint, keys binary, counts binary")
+        .groupBy("part").applyInArrow(_merge, "part int, piece bigint, counts binary, entries bigint, background bigint, target bigint")
+        .checkpoint()
+    )
+    entries, *totals = (x or 0 for x in answers.agg(F.sum("entries"), F.sum("background"), F.sum("target")).first())
+    return texts.cogroup(answers.select("piece", "part", "counts").groupBy("piece")).applyInArrow(
+        _score(parts, entries, np.maximum(totals, 1)),
+        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words bigint, target_loss double, background_loss double, score double")
 
 
 def cross_entropy_difference(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,8 +39,17 @@ def test_good_texts_score_higher(spark, sf01):
     assert means[1] > means[0]
 
 
-def test_empty_tables_and_few_entries(spark):
+def test_rare_entries_count_among_very_many(spark):
+    docs = spark.range(60).selectExpr("id AS doc_id", "array_join(transform(sequence(1, 10000), i -> concat(id, 'w', i)), ' ') AS text")
+    total = 60 * (10_000 + 9_999)
+    first = WEIGHTS[1] / total + WEIGHTS[2] / total
+    expected = -(math.log(first) + 9_999 * math.log(first + WEIGHTS[0])) / 10_000
+    for row in score_domain(docs, docs.select("doc_id").limit(0)).collect():
+        assert row.background_loss == pytest.approx(expected)
+
+
+def test_empty_tables_and_one_text(spark):
     docs = spark.createDataFrame([(1, "a b a b c")], "doc_id long, text string")
     ids = docs.select("doc_id")
     assert score_domain(docs.limit(0), ids).collect() == []
-    assert score_domain(docs, ids, most_entries=1).count() == 1
+    assert score_domain(docs, ids).count() == 1
