@@ -3,9 +3,10 @@
 E-mail addresses, IP addresses, card and phone numbers in their strict formats are
 always found.  High-recall patterns also propose looser candidates, such as a phone
 number without its country code or an address with "(at)".  Boosted trees learn
-from the corpus which formats and surroundings real data has, taking candidates
-that hold a strict match as positive.  A threshold, set on candidates that the trees
-didn't learn from, admits further candidates only at a high precision.
+from the corpus which formats and surroundings real data has.  Their positive
+examples are strict matches and, in the same surroundings, what these become in a
+looser format.  A threshold, set on candidates that the trees didn't learn from,
+admits further candidates only at a high precision.
 
 All work on the texts is done with SQL functions.  The trees become a SQL
 expression, so that scoring is one pass over the texts without a shuffle.
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrichlab.llm.tables import read
+from enrichlab.session import checkpoint_root
 
 KINDS = ("email", "ip", "card", "phone")
 #: Possessive quantifiers and the guards at the start keep the time linear in the text's length.
@@ -37,8 +39,8 @@ LOOSE = {
 FEATURES = (
     "digits", "size", "separators", "plus", "parentheses", "dots", "at", "checksum", "cue", "glued",
 )
-#: Most candidates that the trees learn from: those with the smallest hashes.
-MOST_CANDIDATES = 20_000
+#: How a strict match is written loosely: what is replaced, and by what.
+LOOSER = {"email": [("@", " (at) "), ("@", "(at)"), ("@", " [at] ")], "phone": [(r"^\+(?:[17]|[2-9][0-9])[\x20.-]*", "")]}
 PRECISION = 0.99
 
 
@@ -130,6 +132,24 @@ def propose(found: DataFrame) -> DataFrame:
     return found.withColumn("candidates", F.transform(likely, _candidate))
 
 
+def loosened(found: DataFrame) -> DataFrame:
+    """Strict matches of `find_strict` in looser formats, each with its surroundings as a text of its own."""
+
+    def rewrite(kind: str, pattern: str, new: str):
+        def run(x: Column) -> Column:
+            before = F.substring(F.col("text"), F.greatest(x["start"] - 19, F.lit(1)), F.least(x["start"], F.lit(20)))
+            value = F.regexp_replace(x["value"], pattern, new)
+            span = F.struct(F.length(before).alias("start"), (F.length(before) + F.length(value)).alias("end"), value.alias("value"))
+            return F.struct(F.concat(before, value, F.substring(F.col("text"), x["end"] + 1, F.lit(20))).alias("text"), F.lit(kind).alias("kind"), span.alias("span"))
+
+        return run
+
+    made = F.concat(*[F.transform(kind, rewrite(kind, *how)) for kind, ways in LOOSER.items() for how in ways])
+    none = F.expr("CAST(array() AS array<struct<start:int,end:int,value:string>>)")
+    return found.select("doc_id", F.explode(made).alias("x")).select(
+        "doc_id", "x.text", *[F.when(F.col("x.kind") == kind, F.array("x.span")).otherwise(none).alias(kind) for kind in KINDS])
+
+
 @dataclass
 class CandidateModel:
     """Boosted trees over candidates: nested (feature, threshold, left, right) or a leaf's value, and their weights."""
@@ -155,22 +175,27 @@ def _nodes(node):
     return FEATURES[node.split().featureIndex()], float(node.split().threshold()), _nodes(node.leftChild()), _nodes(node.rightChild())
 
 
-def fit_candidates(proposed: DataFrame, most: int = MOST_CANDIDATES, precision: float = PRECISION) -> CandidateModel | None:
-    """Learn which candidates hold personal data; None if all or none of them do."""
-    order = F.xxhash64("doc_id", "x.start", "x.end")
-    sample = (
-        proposed.select("doc_id", F.explode("candidates").alias("x")).select(order.alias("order"), "x.*")
-        .orderBy("order", "start", "end").limit(most).select("order", "label", *FEATURES).checkpoint()
-    )
-    learnt = sample.where("order % 4 != 0")
+def fit_candidates(found: DataFrame, precision: float = PRECISION) -> CandidateModel | None:
+    """Learn from all candidates which hold personal data; None if all or none of them do."""
+    aside = (F.pmod(F.xxhash64("doc_id", "x.start"), F.lit(4)) == 0).alias("aside")
+    seen = [
+        propose(texts).select("doc_id", F.explode("candidates").alias("x")).select(aside, "x.label", *[f"x.{f}" for f in FEATURES])
+        # Of rewritten texts, only the rewritten match is an example.
+        .where(F.lit(kept) | (F.col("label") == 1))
+        for texts, kept in ((found, True), (loosened(found), False))
+    ]
+    # Candidates with the same features count as one example with their number as its weight.
+    sample = seen[0].union(seen[1]).groupBy("aside", "label", *FEATURES).agg(F.count("*").cast("double").alias("weight")).checkpoint()
+    learnt = sample.where("NOT aside")
     if learnt.select("label").distinct().count() < 2:
         return None
-    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(learnt).select("features", "label")
-    fitted = GBTClassifier(maxIter=10, maxDepth=3, seed=7).fit(rows)
+    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(learnt).select("features", "label", "weight")
+    fitted = GBTClassifier(maxIter=10, maxDepth=3, seed=7, weightCol="weight").fit(rows)
     model = CandidateModel([_nodes(t._java_obj.rootNode()) for t in fitted.trees], list(fitted.treeWeights), 2.0)
     aside = (
-        sample.where("order % 4 = 0").select(F.struct(*FEATURES).alias("x"), "label")
-        .select(model.probability(F.col("x")).alias("p"), "label").groupBy("p").agg(F.sum("label").alias("right"), F.count("*").alias("all"))
+        sample.where("aside").select(F.struct(*FEATURES).alias("x"), "label", "weight")
+        .select(model.probability(F.col("x")).alias("p"), "label", "weight")
+        .groupBy("p").agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("all"))
         .orderBy(F.desc("p")).collect()
     )
     right = count = 0
@@ -191,8 +216,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     of columns of the same name.  Ends are exclusive, in characters.  A null text has
     no matches.  Repeated rows keep their rows.
     """
-    proposed = propose(find_strict(docs))
-    model = fit_candidates(proposed)
+    checkpoint_root(docs.sparkSession)
+    found = find_strict(docs)
+    proposed = propose(found)
+    model = fit_candidates(found)
     if model is None:
         chosen = F.filter("candidates", lambda x: F.lit(False))
     else:

@@ -47,5 +47,15 @@ def test_spans_of_all_documents(spark, sf001):
         assert {f"{KINDS[i]}:{a}:{b}" for a, i, b in base} <= set(row.spans.split(","))
 
 
+def test_loose_formats_are_added(spark):
+    names = ["joe", "ann", "maria.lopez", "info", "tom", "k.smith", "sales"]
+    texts = [f"Please call +1 ({200 + i}) 555-0{100 + i} or mail {names[i % 7]}@{names[i % 5]}.com today, order {i + 1000000} of 2024-01-{i % 28 + 1:02}" for i in range(400)]
+    texts += ["Please call (415) 555-0199 today", "or mail joe (at) mail.com today", "order 1000777 of 2024-01-05"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    added = {r.doc_id: [texts[r.doc_id][x.start : x.end] for x in r.added] for r in find_personal_data(docs).collect()}
+    assert added[400] == ["(415) 555-0199"] and added[401][0].startswith("joe (at) mail.com")
+    assert not any(added[i] for i in [*range(400), 402])
+
+
 def test_empty_table(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).collect() == []
