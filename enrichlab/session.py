@@ -18,6 +18,7 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.unionOutputPartitioning": "false",
     "spark.ui.enabled": "false",
     # Remove reliable-checkpoint files once nothing references them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -44,6 +45,17 @@ def build_session(
     return spark
 
 
+def repartition_unions(spark: SparkSession) -> SparkSession:
+    """Make every session, whoever built it, deal the rows of a union anew before grouping them.
+
+    Spark 4.1 takes a union of tables that are dealt by the same key as dealt by that key too.
+    Adaptive execution may then merge the partitions of each table differently, so that one
+    group ends up in several tasks and results are wrong.
+    """
+    spark.conf.set("spark.sql.unionOutputPartitioning", "false")
+    return spark
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by spark.checkpoint.dir.
 

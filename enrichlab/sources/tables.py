@@ -12,6 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from enrichlab.session import repartition_unions
+
 S, L, I, D, DT, TS = (
     T.StringType(),
     T.LongType(),
@@ -99,7 +101,7 @@ def table_path(base_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one input table from `base_dir` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    return repartition_unions(spark).read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
 class Tables:
