@@ -182,9 +182,11 @@ def _decompose(table: pa.Table) -> pa.Table:
             np.add.at(found, own[below], value[left[below]])
             total[path] += found[label[path]]
         weight[path] -= weight[centroid][label[path]]
-        tops = np.sort(first[left[np.isin(parent[left], centroid)]])
-        inner = left[below & (left != c)]
-        label[inner] = len(whole) + np.searchsorted(tops, first[inner], "right") - 1
+        # Intervals of other components may lie between these, so a component's number comes first.
+        place = own * n + first[left]
+        inner = below & (left != c)
+        tops = np.sort(place[inner & (parent[left] == c)])
+        label[left[inner]] = len(whole) + np.searchsorted(tops, place[inner], "right") - 1
         left = left[left != c]
     for v, total in zip(VALUES, sums, strict=True):
         table = table.set_column(table.schema.get_field_index(v), v, pa.array(total))
@@ -202,7 +204,9 @@ def _intervals(parent: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.n
     up = np.append(parent, n)
     while (up < n).any():  # each step doubles the distance
         first, up = first + first[up], up[up]
-    return first[:n], first[:n] + weight
+    first = first[:n]
+    ascending = np.sort(first)
+    return np.searchsorted(ascending, first), np.searchsorted(ascending, first + weight)
 
 
 def ends_digest(ends: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from enrichlab.session import repartition_unions
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return repartition_unions(spark).read.parquet(f"{data_dir}/{name}.parquet")

@@ -4,6 +4,7 @@ from collections import defaultdict
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from enrichlab.llm import conversation_trie
@@ -51,6 +52,30 @@ def test_equals_the_plain_version(spark, monkeypatch, most_nodes):
     assert sorted(map(tuple, got.collect()), key=lambda r: r[:2]) == plain(turns, (300, 301))
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_decomposes_random_forests(seed):
+    rng = np.random.default_rng(seed)
+    n = 600
+    parent = np.array([-1, *(rng.integers(max(0, i - rng.integers(1, 40)), i) if rng.random() > 0.02 else -1 for i in range(1, n))])
+    convs, leaves, saved = rng.integers(1, 9, n), rng.integers(0, 2, n), rng.integers(0, 99, n)
+    weight, totals, depth, top = convs.copy(), np.stack([leaves, saved]), np.zeros(n, int), np.arange(n)
+    for i in range(1, n):
+        if parent[i] >= 0:
+            depth[i], top[i] = depth[parent[i]] + 1, top[parent[i]]
+    for i in range(n - 1, 0, -1):
+        if parent[i] >= 0:
+            weight[parent[i]] += weight[i]
+            totals[:, parent[i]] += totals[:, i]
+    order = rng.permutation(n)
+    table = pa.table({
+        "node": [b"%d" % i for i in order], "parent": [b"%d" % parent[i] if parent[i] >= 0 else None for i in order],
+        "_component": [b"%d" % top[i] for i in order], "depth": depth[order], "weight": weight[order],
+        "n_leaves": leaves[order], "saved_tokens": saved[order], "_sums": [[0, 0]] * n,
+    })
+    got = conversation_trie._decompose(table)
+    assert (np.stack([got.column(v).to_numpy() for v in ("n_leaves", "saved_tokens")]) == totals[:, order]).all()
+
+
 def test_empty_and_repeated(spark):
     assert trie_report(spark.createDataFrame([], TURNS)).collect() == []
     turns = [(5, 1, "user", "hello", "x")] * 3  # made-up turns
