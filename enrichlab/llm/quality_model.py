@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrichlab.llm.tables import read
-from enrichlab.llm.words import PUNCTUATION, WHITESPACE, map_texts, mix, split_words
+from enrichlab.llm.words import PUNCTUATION, WHITESPACE, map_texts, mix, pieces, split_words
 
 ROWS = 1 << 15
 SIZE = 32
@@ -49,7 +49,7 @@ def _row(hashes: np.ndarray) -> np.ndarray:
 def _index_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sums index vectors of neighbours by token row, over all texts of a task."""
     total = np.zeros(ROWS * SIZE)
-    for batch in batches:
+    for batch in pieces(batches):
         hashes, bounds = tokens(batch.column("text"))
         text = np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
         for start in range(0, len(hashes), SLICE * 8):
@@ -201,6 +201,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, most_labels: int = MOS
         docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"),
         lambda batch: {"x": list(pool(batch.column("text"), shared.value))}, [("x", "array<float>")], ["doc_id", "quality"],
     ).toArrow().sort_by("doc_id")
+    shared.destroy()
     y = rows.column("quality").to_numpy().astype(float)
     share = float(y.mean()) if len(y) else 0.5
     if len(np.unique(y)) < 2:

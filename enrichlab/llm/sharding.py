@@ -71,7 +71,7 @@ def assign_shards(docs: DataFrame, shards: int = 16, points: int = POINTS) -> Da
     `text_crc32`, `shard` and `slot`, which counts from 0 without gaps in each shard;
     these take the place of columns of the same name.  The place on the ring comes
     from `doc_id`; a null id has one too.  A null text counts as empty.  Repeated rows
-    all get a place.
+    all get a place, as far from each other as their shard allows.
     """
     spark = docs.sparkSession
     cells = 1 << max(10, (8 * shards * points - 1).bit_length())
@@ -99,9 +99,11 @@ def assign_shards(docs: DataFrame, shards: int = 16, points: int = POINTS) -> Da
     places = spark.sql(f"SELECT * FROM VALUES {values} AS runs(_arc, _start, _end, shard, _slot)")
     before = Window.partitionBy("_arc").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_before", F.coalesce(F.sum("count").over(before), F.lit(0))).drop("count")
-    order = Window.partitionBy("_arc", "_group").orderBy("doc_id", "text_crc32", "size")
+    # First all rows, then all first copies of them, and so on: copies lie apart and the order has no pattern.
+    copies = Window.partitionBy("_arc", "_group", "doc_id", "text_crc32", "size").orderBy("size")
+    order = Window.partitionBy("_arc", "_group").orderBy("_copy", F.xxhash64("doc_id", F.lit(2)), "doc_id", "text_crc32", "size")
     return (
-        placed.drop("shard", "slot").withColumn("_rank", F.row_number().over(order) - 1)
+        placed.drop("shard", "slot").withColumn("_copy", F.row_number().over(copies)).withColumn("_rank", F.row_number().over(order) - 1)
         .join(offsets, ["_arc", "_group"]).withColumn("_rank", F.col("_rank") + F.col("_before"))
         .join(F.broadcast(places), "_arc").where("_rank >= _start AND _rank < _end")
         .withColumn("slot", (F.col("_slot") + F.col("_rank") - F.col("_start")).cast("long"))
