@@ -113,7 +113,8 @@ def export_results(results: DataFrame, selection: DataFrame, export_root: str) -
 
     Every workbook has the header and up to ROWS_PER_WORKBOOK rows, so no task
     holds a large file; most files have one.  Rows are in order of all their
-    columns: writing again gives the same bytes.
+    columns: writing again gives the same bytes.  `export_root` should be a new
+    folder, so that no parts of an earlier, longer result lie beside the new ones.
     """
     order = [F.col(c) for c in ("file_name", "submitted_id", *catalog.FIELD_NAMES)]
     placed = ranking.global_positions(results, order)
@@ -173,7 +174,7 @@ def run_batch(
     )
 
     if export:
-        index = export_results(mine, selection, paths.exports)
+        index = export_results(mine, selection, f"{paths.exports}/{uuid.uuid4().hex}")
     else:
         index = mine.groupBy("file_name").agg(F.count(F.lit(1)).alias("row_count")).select(
             "file_name",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrichlab.operators import lookups, profile
+from enrichlab.operators import corrections, lookups, profile
 from enrichlab.operators import requests as rq
 from enrichlab.plans import catalog
 from enrichlab.plans.features import KEY_SQL
@@ -145,6 +145,24 @@ FROM r LEFT JOIN k ON r.tax_key = k.tax_key GROUP BY r.file_name
 """
 
 
+def suggest_tax_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Master keys one typing slip away from submitted ids that match no business."""
+    t = Tables(spark, data_dir)
+    return corrections.suggest_keys(rq.normalized_request_ids(t.request_rows), lookups.master_keys(t.entities))
+
+
+SUGGEST_TAX_IDS_SQL = f"""
+WITH r AS ({REQUEST_IDS_SQL}), k AS ({ENTITY_KEYS_SQL}),
+u AS (SELECT submitted_id, count(*) AS n_rows FROM r
+      WHERE submitted_id != '' AND (tax_key IS NULL OR tax_key NOT IN (SELECT tax_key FROM k)) GROUP BY submitted_id),
+w AS (SELECT tax_key, right(tax_key, CAST(n AS INTEGER)) AS written FROM k, range(1, 15) x(n)
+      WHERE n >= length(ltrim(tax_key, '0'))),
+f AS (SELECT DISTINCT u.submitted_id, w.tax_key AS suggested_key, u.n_rows FROM u, w
+      WHERE abs(length(w.written) - length(u.submitted_id)) <= 1 AND damerau_levenshtein(w.written, u.submitted_id) = 1)
+SELECT submitted_id, suggested_key, count(*) OVER (PARTITION BY submitted_id) AS n_suggestions, n_rows FROM f
+"""
+
+
 def requested_profile(t: Tables, p, requests: DataFrame, fields=catalog.FIELD_NAMES) -> DataFrame:
     """The profile restricted to the submitted keys, all 42 columns present.
 

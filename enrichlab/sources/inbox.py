@@ -46,9 +46,9 @@ def named_files(files: DataFrame) -> DataFrame:
     )
 
 
-def scan_requests(files: DataFrame) -> DataFrame:
+def scan_requests(files: DataFrame, mark_empty: bool = False) -> DataFrame:
     """Submitted ids of request workbooks: file_name, modified_at, row_no, raw_id, error."""
-    return workbooks.scan_workbooks(files, REQUEST_HEADERS, missing="no_id_column")
+    return workbooks.scan_workbooks(files, REQUEST_HEADERS, "no_id_column", mark_empty)
 
 
 def scan_responses(files: DataFrame) -> DataFrame:
@@ -61,10 +61,11 @@ def scan_responses(files: DataFrame) -> DataFrame:
 def request_rows_of(files: DataFrame) -> DataFrame:
     """Request workbooks shaped like `request_rows`, plus `error`.
 
-    A workbook that can't be read gives one row with its error and no sheet index.
+    A workbook that can't be read gives one row with its error and no sheet index,
+    and one without ids a row of nulls.
     """
-    sheet = F.when(F.col("error").isNull(), 0).cast("int").alias("sheet_index")
-    return scan_requests(files).select("file_name", "modified_at", sheet, "row_no", "raw_id", "error")
+    sheet = F.when(F.col("row_no").isNotNull(), 0).cast("int").alias("sheet_index")
+    return scan_requests(files, mark_empty=True).select("file_name", "modified_at", sheet, "row_no", "raw_id", "error")
 
 
 def read_request_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> DataFrame:
@@ -81,11 +82,15 @@ def read_response_workbooks(spark: SparkSession, folder: str, glob: str = "*.xls
     An answer's id is a hash of its content, so repeated exports repeat it.
     Exports that can't be read are listed by `scan_responses`.
     """
-    files = named_files(_files(spark, folder, glob))
+    return responses_of(named_files(_files(spark, folder, glob)))
+
+
+def responses_of(files: DataFrame) -> DataFrame:
+    """The answers in exported workbooks, shaped like `responses`; an empty choice is null."""
     answers = scan_responses(files).where("error IS NULL").join(files.select("file_name", "modified_at"), "file_name")
     return answers.select(
         F.xxhash64("request_id", "email", "selection").alias("response_id"),
-        F.col("modified_at").alias("submitted_at"), "request_id", "email", "selection",
+        F.col("modified_at").alias("submitted_at"), "request_id", "email", F.nullif("selection", F.lit("")).alias("selection"),
     )
 
 

@@ -122,13 +122,14 @@ def _columns_of(data: bytes, headers: list[str]) -> list[tuple] | None:
     return [(row_no, *[cells.get(c) for c in found]) for row_no, cells in rows if row_no > 1]
 
 
-def scan_workbooks(files: DataFrame, headers: dict[str, str], missing: str) -> DataFrame:
+def scan_workbooks(files: DataFrame, headers: dict[str, str], missing: str, mark_empty: bool = False) -> DataFrame:
     """The columns of the first sheet found by their headers in row 1, ignoring case.
 
     `files` has file_name, modified_at and content; `headers` maps each output
     column to its header.  One row per data row with any non-empty cell, `error`
     null.  A file that can't be read gives one row with error 'unreadable', one
-    that lacks a header one with `missing`; no file stops the others.
+    that lacks a header one with `missing`; no file stops the others.  With `mark_empty`,
+    a file without data rows gives one row of nulls.
     """
     names = list(headers)
     columns = ["file_name", "modified_at", "row_no", *names, "error"]
@@ -140,6 +141,8 @@ def scan_workbooks(files: DataFrame, headers: dict[str, str], missing: str) -> D
                 try:
                     rows = _columns_of(content, list(headers.values()))
                     found = [(*blank, missing)] if rows is None else [(*r, None) for r in rows]
+                    if mark_empty and not found:
+                        found = [(*blank, None)]
                 except UNREADABLE:
                     found = [(*blank, "unreadable")]
                 out = pd.DataFrame([(name, time, *r) for r in found], columns=columns)

@@ -2,7 +2,8 @@
 
 Files arriving in the inbox are read as a file stream (oldest first) with a
 declared schema, either as Parquet shaped like `request_rows` or as .xlsx
-workbooks through the `binaryFile` source.  Each micro-batch
+workbooks through the `binaryFile` source, or as uploads of any kind, empty ones
+included, through the library's own source.  Each micro-batch
 
   1. stores the rows of its files in the `received` table and the file names in
      a small table, both in folders of its own, so a replay adds nothing, then
@@ -22,11 +23,13 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from enrichlab.functions.text import request_id_from_name, trim_space
 from enrichlab.operators.params import FeatureParams
 from enrichlab.plans.batch import OutputPaths, read_outbox, run_batch
 from enrichlab.sources.inbox import named_files, request_rows_of
 from enrichlab.sources.storage import read_parquet_or_none
 from enrichlab.sources.tables import SCHEMAS, Tables
+from enrichlab.sources.uploads import UploadSource
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -75,6 +78,9 @@ def inbox_stream(spark: SparkSession, inbox: str, fmt: str = "parquet", max_file
             .option("pathGlobFilter", file_glob or "*.xlsx")
             .load(inbox)
         )
+    if fmt == "uploads":
+        spark.dataSource.register(UploadSource)
+        return spark.readStream.format(UploadSource.name()).load(inbox)
     raise ValueError(f"unknown inbox format {fmt!r}")
 
 
@@ -94,7 +100,7 @@ def drain_request_inbox(
     checkpoint = posixpath.join(out_root, "_inbox_checkpoint")
 
     def on_batch(batch: DataFrame, trigger: int) -> None:
-        rows = request_rows_of(named_files(batch)) if fmt == "xlsx" else batch
+        rows = batch if fmt == "parquet" else request_rows_of(named_files(batch) if fmt == "xlsx" else batch)
         _store_received(rows, out_root, trigger)
         pending = pending_rows(batch.sparkSession, out_root)
         if pending is not None:
@@ -114,3 +120,28 @@ def drain_request_inbox(
     if pending is not None:
         run_batch(spark, tables, out_root, p, request_rows=pending, export=export)
     return read_outbox(spark, OutputPaths(out_root))
+
+
+def answer_uploads(spark: SparkSession, tables: Tables, inbox: str, out_root: str, p: FeatureParams) -> DataFrame:
+    """Answer every workbook uploaded to `inbox` and tell what became of each.
+
+    `tables.responses` are the answers known now; a file that still waits for one is
+    answered by the next run after it arrives.  Returns one row per uploaded file:
+    `file_name`, `request_id`, `outcome` ('done', or why it isn't), the `email` that all its
+    answers agree on, and the `row_count` of its result.
+    """
+    outbox = drain_request_inbox(spark, tables, inbox, out_root, p, fmt="uploads")
+    done = None if outbox is None else outbox.select("file_name", "row_count", F.lit("done").alias("done"))
+    files = read_parquet_or_none(spark, f"{out_root}/received_files")
+    if files is None:
+        return spark.createDataFrame([], "file_name string, request_id string, outcome string, email string, row_count bigint")
+    files = files.select("file_name", request_id_from_name("file_name").alias("request_id")).distinct()
+    rejected = spark.read.parquet(OutputPaths(out_root).rejects).select("file_name", "reason")
+    email = F.coalesce("email", F.lit(""))
+    contacts = tables.responses.groupBy(trim_space("request_id").alias("request_id")).agg(
+        F.when(F.min(email) == F.max(email), F.nullif(F.min(email), F.lit(""))).alias("email"))
+    # A file is in the outbox from the moment it is finished, so that counts more than an older reject.
+    return (
+        files.join(done, "file_name", "left").join(rejected, "file_name", "left").join(contacts, "request_id", "left")
+        .select("file_name", "request_id", F.coalesce("done", "reason").alias("outcome"), "email", "row_count")
+    )

@@ -63,10 +63,11 @@ class MergeTable:
 
 @dataclass(frozen=True)
 class SeenLines:
-    """Ids of all counted lines by load date.
+    """Ids of all counted lines by load month.
 
     Copies of a line share `loaded_at`, so a trigger compares its lines only with
-    those loaded on the same dates, and a line may arrive any time later.
+    those loaded in the same months, and a line may arrive any time later.  Months
+    keep both the folders that a trigger writes and those that it reads few.
     """
 
     root: str
@@ -75,28 +76,28 @@ class SeenLines:
         """The distinct lines that no earlier trigger has counted."""
         spark = lines.sparkSession
         lines = lines.distinct()
-        # One row per calendar day.
-        days = [r[0] for r in lines.select(_load_day()).distinct().collect()]
-        if not days:
+        # One row per calendar month.
+        months = [r[0] for r in lines.select(_load_month()).distinct().collect()]
+        if not months:
             return lines
-        seen = read_parquet_or_none(spark, f"{self.root}/load_day={{{','.join(days)}}}", base_path=self.root)
+        seen = read_parquet_or_none(spark, f"{self.root}/load_month={{{','.join(months)}}}", base_path=self.root)
         if seen is None:
             return lines
         return lines.join(seen.where(F.col("trigger") < trigger).select("line_id"), "line_id", "left_anti")
 
     def add(self, lines: DataFrame, trigger: int) -> None:
         (
-            lines.select("line_id", _load_day(), F.lit(trigger).alias("trigger"))
-            .repartitionByRange("load_day", "line_id")
+            lines.select("line_id", _load_month(), F.lit(trigger).alias("trigger"))
+            .repartitionByRange("load_month", "line_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("load_day", "trigger")
+            .partitionBy("load_month", "trigger")
             .parquet(self.root)
         )
 
 
-def _load_day():
-    return F.coalesce(F.date_format("loaded_at", "yyyy-MM-dd"), F.lit("none")).alias("load_day")
+def _load_month():
+    return F.coalesce(F.date_format("loaded_at", "yyyy-MM"), F.lit("none")).alias("load_month")
 
 
 def add_new_lines(lines: DataFrame, trigger: int, seen: SeenLines, table: MergeTable,
