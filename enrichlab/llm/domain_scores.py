@@ -4,7 +4,9 @@ Both models are bigram models over the same table of words and word pairs, with
 same smoothing; they differ only in whose texts they counted.  The table grows with
 the texts and is never held as a whole.  Documents are dealt to pieces.  Each piece
 sends its own words and pairs with their counts to hash ranges, where they are added
-up, and gets the sums of just these entries back to score its documents.
+up, and gets the sums of just these entries back to score its documents.  No document
+is scored with its own words: its counts are taken out of the model that they went into,
+so that texts inside and outside the target set compare.
 """
 
 from __future__ import annotations
@@ -18,10 +20,12 @@ from pyspark.sql import functions as F
 from enrichlab.llm.repeated_passages import pack, unpack
 from enrichlab.llm.tables import read
 from enrichlab.llm.words import Words, combine, split_words
-from enrichlab.session import checkpoint_root
+from enrichlab.session import checkpoint_root, repartition_unions
 
 #: Characters of text in a piece, on average.
-PIECE_CHARS = 4 << 20
+PIECE_CHARS = 12 << 20
+#: Bits of an entry's key.
+KEY_BITS = 56
 #: Weights of the pair, the single word and the uniform chance.
 WEIGHTS = (0.6, 0.35, 0.05)
 
@@ -35,12 +39,12 @@ def _pairs(words: Words) -> tuple[np.ndarray, np.ndarray]:
 def _entries(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The key of each word and then of each pair, and the place of each pair's second word."""
     at, pairs = _pairs(words)
-    return (np.concatenate([words.hashes, pairs]) >> np.uint64(1)).view(np.int64), at
+    return (np.concatenate([words.hashes, pairs]) >> np.uint64(64 - KEY_BITS)).view(np.int64), at
 
 
 def _ranges(keys: np.ndarray, parts: int) -> np.ndarray:
     """Where each hash range starts in ascending keys, and the end."""
-    return np.concatenate(([0], np.searchsorted(keys, np.arange(1, parts) * (2**63 // parts)), [len(keys)]))
+    return np.concatenate(([0], np.searchsorted(keys, np.arange(1, parts) * (2**KEY_BITS // parts)), [len(keys)]))
 
 
 def _pack_counts(counts: np.ndarray) -> bytes:
@@ -53,6 +57,10 @@ def _unpack_counts(packed: bytes, entries: int) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<i8").reshape(-1, 2)
 
 
+def _is_target(docs: pa.Table, targets: pa.Table) -> np.ndarray:
+    return pc.is_in(docs.column("doc_id"), pc.drop_null(targets.column("doc_id"))).to_numpy()
+
+
 def _count(parts: int):
     """Counts the words and pairs of one piece, by hash range, for target and other texts."""
 
@@ -60,7 +68,7 @@ def _count(parts: int):
         rows = []
         if docs.num_rows:
             words = split_words(docs.column("text"), lower=True)
-            target = pc.is_in(docs.column("doc_id"), pc.drop_null(targets.column("doc_id"))).to_numpy()[words.text_of]
+            target = _is_target(docs, targets)[words.text_of]
             found, at = _entries(words)
             keys, entry = np.unique(found, return_inverse=True)
             both = np.bincount(2 * entry + np.concatenate([target, target[at]]), minlength=2 * len(keys)).reshape(-1, 2)
@@ -95,7 +103,7 @@ def _merge(table: pa.Table) -> pa.Table:
 
 
 def _score(parts: int, entries: int, totals: np.ndarray):
-    """Scores the documents of one piece by the sums of its entries."""
+    """Scores the documents of one piece by the sums of its entries, less each document's own counts."""
 
     def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
         words = split_words(docs.column("text"), lower=True)
@@ -104,11 +112,18 @@ def _score(parts: int, entries: int, totals: np.ndarray):
             found, at = _entries(words)
             keys, entry = np.unique(found, return_inverse=True)
             # Ranges and keys ascend alike.
-            packed = answers.sort_by("part").column("counts").to_pylist()
+            packed = answers.filter(pc.field("counts").is_valid()).sort_by("part").column("counts").to_pylist()
             sizes = np.diff(_ranges(keys, parts))
             counts = np.concatenate([_unpack_counts(c, n) for c, n in zip(packed, sizes[sizes > 0], strict=True)]).T
-            single, pairs = counts[:, entry[: len(words.hashes)]], counts[:, entry[len(words.hashes) :]]
-            chance = WEIGHTS[1] * single / totals[:, None] + WEIGHTS[2] / entries
+            text, target = words.text_of, _is_target(docs, answers)
+            of = np.concatenate([text, text[at]]).astype(np.int64)
+            _, which, own = np.unique(of * len(keys) + entry, return_inverse=True, return_counts=True)
+            found = counts[:, entry]
+            found[target[of].astype(int), np.arange(len(of))] -= own[which]
+            single, pairs = found[:, : len(text)], found[:, len(text) :]
+            others = np.repeat(totals[:, None], docs.num_rows, axis=1)
+            others[target.astype(int), np.arange(docs.num_rows)] -= words.counts + np.maximum(words.counts - 1, 0)
+            chance = WEIGHTS[1] * single / np.maximum(others, 1)[:, text] + WEIGHTS[2] / entries
             chance[:, at] += WEIGHTS[0] * pairs / np.maximum(single[:, at - 1], 1)
             total = np.concatenate([np.zeros((2, 1)), np.cumsum(-np.log(chance), axis=1)], axis=1)
             losses = (total[:, words.bounds[1:]] - total[:, words.bounds[:-1]]) / np.maximum(words.counts, 1)
@@ -124,12 +139,13 @@ def _score(parts: int, entries: int, totals: np.ndarray):
 def score_domain(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     """Score every document by background loss minus target loss per word.
 
-    The texts of `target_ids` (`doc_id`) make the target model, all others the background.
+    The texts of `target_ids` (`doc_id`) make the target model, all others the background, and
+    each is scored as if it had been left out.
     Reads `doc_id` and `text` and returns `doc_id`, `n_words`, both losses and `score`;
     above 0, a text is more like the target texts.  Texts without words score 0.
     Repeated rows keep their rows; other columns are ignored.
     """
-    spark = docs.sparkSession
+    spark = repartition_unions(docs.sparkSession)
     checkpoint_root(spark)
     parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     chars = docs.agg(F.sum(F.length("text").cast("long"))).first()[0] or 0
@@ -142,7 +158,8 @@ def score_domain(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
         .checkpoint()
     )
     entries, *totals = (x or 0 for x in answers.agg(F.sum("entries"), F.sum("background"), F.sum("target")).first())
-    return texts.cogroup(answers.select("piece", "part", "counts").groupBy("piece")).applyInArrow(
+    known = answers.select("piece", "part", "counts").unionByName(targets, allowMissingColumns=True)
+    return texts.cogroup(known.groupBy("piece")).applyInArrow(
         _score(parts, entries, np.maximum(totals, 1)),
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words bigint, target_loss double, background_loss double, score double")
 

@@ -103,7 +103,7 @@ def assign_shards(docs: DataFrame, shards: int = 16, points: int = POINTS) -> Da
     copies = Window.partitionBy("_arc", "_group", "doc_id", "text_crc32", "size").orderBy("size")
     order = Window.partitionBy("_arc", "_group").orderBy("_copy", F.xxhash64("doc_id", F.lit(2)), "doc_id", "text_crc32", "size")
     return (
-        placed.drop("shard", "slot").withColumn("_copy", F.row_number().over(copies)).withColumn("_rank", F.row_number().over(order) - 1)
+        placed.drop("shard", "slot").repartition("_arc", "_group").withColumn("_copy", F.row_number().over(copies)).withColumn("_rank", F.row_number().over(order) - 1)
         .join(offsets, ["_arc", "_group"]).withColumn("_rank", F.col("_rank") + F.col("_before"))
         .join(F.broadcast(places), "_arc").where("_rank >= _start AND _rank < _end")
         .withColumn("slot", (F.col("_slot") + F.col("_rank") - F.col("_start")).cast("long"))

@@ -22,8 +22,10 @@ def test_losses_match_plain_counts(spark):
     size = len(counts[0] | counts[1])
     for row in score_domain(docs, target).collect():
         own = words[row.doc_id]
-        for count, loss in zip(counts, (row.background_loss, row.target_loss)):
-            total = sum(count.values())
+        left = [Counter(c) for c in counts]
+        left[row.doc_id in (1, 2)].subtract([*own, *zip(own, own[1:])])
+        for count, loss in zip(left, (row.background_loss, row.target_loss)):
+            total = max(1, sum(count.values()))
             losses = [-math.log(
                 WEIGHTS[2] / size + WEIGHTS[1] * count[w] / total + (WEIGHTS[0] * count[own[i - 1], w] / max(1, count[own[i - 1]]) if i else 0)
             ) for i, w in enumerate(own)]
@@ -39,10 +41,18 @@ def test_good_texts_score_higher(spark, sf01):
     assert means[1] > means[0]
 
 
+def test_good_texts_score_alike_in_and_out_of_the_target_set(spark, sf01):
+    docs, labels = read(spark, sf01, "documents"), read(spark, sf01, "labels").where("quality = 1")
+    half = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    scores = score_domain(docs, labels.where(half)).join(labels, "doc_id").groupBy(half.alias("inside")).agg(F.median("score"))
+    inside, outside = (dict(scores.collect())[side] for side in (True, False))
+    assert abs(inside - outside) < 0.5
+
+
 def test_rare_entries_count_among_very_many(spark):
-    docs = spark.range(60).selectExpr("id AS doc_id", "array_join(transform(sequence(1, 10000), i -> concat(id, 'w', i)), ' ') AS text")
-    total = 60 * (10_000 + 9_999)
-    first = WEIGHTS[1] / total + WEIGHTS[2] / total
+    docs = spark.range(60).selectExpr("id AS doc_id", "array_join(transform(sequence(1, 10000), i -> concat(id DIV 2, 'w', i)), ' ') AS text")
+    each = 10_000 + 9_999
+    first = WEIGHTS[1] / (59 * each) + WEIGHTS[2] / (30 * each)  # the other text with the same words is left
     expected = -(math.log(first) + 9_999 * math.log(first + WEIGHTS[0])) / 10_000
     for row in score_domain(docs, docs.select("doc_id").limit(0)).collect():
         assert row.background_loss == pytest.approx(expected)
