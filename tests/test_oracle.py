@@ -4,13 +4,13 @@ import os
 
 import pytest
 
-from enrichlab.plans import batch, buyers, features, profile, reports, requests, star_schema, streams
+from enrichlab.plans import batch, buyers, features, history, profile, reports, requests, star_schema, streams
 from tests.oracle import assert_same, data_dir, duck
 
 
 def _pairs():
     out = {}
-    for mod in (features, profile, requests, reports, batch, streams, buyers, star_schema):
+    for mod in (features, profile, requests, reports, batch, streams, buyers, star_schema, history):
         for attr in dir(mod):
             if attr.endswith("_SQL"):
                 fn = getattr(mod, attr[: -len("_SQL")].lower(), None)
