@@ -40,4 +40,6 @@ class CatalogTables(Tables):
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
+        if name in self._cache:
+            return self._cache[name]
         return self.spark.table(f"`{self.database}`.`{'sales' if name == 'sell_out' else name}`")

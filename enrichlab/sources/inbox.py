@@ -86,11 +86,11 @@ def read_response_workbooks(spark: SparkSession, folder: str, glob: str = "*.xls
 
 
 def responses_of(files: DataFrame) -> DataFrame:
-    """The answers in exported workbooks, shaped like `responses`; an empty choice is null."""
+    """The answers in exported workbooks, shaped like `responses`."""
     answers = scan_responses(files).where("error IS NULL").join(files.select("file_name", "modified_at"), "file_name")
     return answers.select(
         F.xxhash64("request_id", "email", "selection").alias("response_id"),
-        F.col("modified_at").alias("submitted_at"), "request_id", "email", F.nullif("selection", F.lit("")).alias("selection"),
+        F.col("modified_at").alias("submitted_at"), "request_id", "email", "selection",
     )
 
 

@@ -7,6 +7,7 @@ scan receives pushed-down filters and a pruned read schema.
 
 from __future__ import annotations
 
+import copy
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -112,6 +113,12 @@ class Tables:
         self.base_dir = base_dir
         self._cache: dict[str, DataFrame] = dict(overrides or {})
 
+    def replaced(self, **tables: DataFrame) -> Tables:
+        """The same tables, but for those given."""
+        other = copy.copy(self)
+        other._cache = self._cache | tables
+        return other
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)

@@ -130,6 +130,9 @@ def answer_uploads(spark: SparkSession, tables: Tables, inbox: str, out_root: st
     `file_name`, `request_id`, `outcome` ('done', or why it isn't), the `email` that all its
     answers agree on, and the `row_count` of its result.
     """
+    # Two answers that differ only in how they leave out a value are one.
+    given = {c: F.nullif(c, F.lit("")) for c in ("email", "selection")}
+    tables = tables.replaced(responses=tables.responses.withColumns(given))
     outbox = drain_request_inbox(spark, tables, inbox, out_root, p, fmt="uploads")
     done = None if outbox is None else outbox.select("file_name", "row_count", F.lit("done").alias("done"))
     files = read_parquet_or_none(spark, f"{out_root}/received_files")
@@ -137,7 +140,7 @@ def answer_uploads(spark: SparkSession, tables: Tables, inbox: str, out_root: st
         return spark.createDataFrame([], "file_name string, request_id string, outcome string, email string, row_count bigint")
     files = files.select("file_name", request_id_from_name("file_name").alias("request_id")).distinct()
     rejected = spark.read.parquet(OutputPaths(out_root).rejects).select("file_name", "reason")
-    email = F.coalesce("email", F.lit(""))
+    email = F.coalesce("email", F.lit(""))  # an answer without an address differs from one with it
     contacts = tables.responses.groupBy(trim_space("request_id").alias("request_id")).agg(
         F.when(F.min(email) == F.max(email), F.nullif(F.min(email), F.lit(""))).alias("email"))
     # A file is in the outbox from the moment it is finished, so that counts more than an older reject.
