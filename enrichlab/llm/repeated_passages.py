@@ -1,17 +1,15 @@
-"""Remove passages that repeat an earlier document, with prefix-partitioned suffix trees.
-
-The suffix tree of all texts over words would hold a leaf for every word of the
-corpus.  It is built in parts and only as deep as the shortest passage that
-counts: below a node at that depth, all leaves share a passage.  Suffixes are dealt
-to parts by a prefix of variable length.  One word is enough where few suffixes
-start with it; frequent beginnings are split by longer prefixes until their
-suffixes fit in memory.  In each part, sorting the suffixes lines up the leaves of
-every deep node, and all leaves but those of its first document repeat a passage.
+"""Remove passages that repeat an earlier document, by grouping equal word windows.
+
+A passage of the shortest length that counts, or longer, repeats exactly where all its
+windows of that length do.  So every window is hashed, equal hashes meet in one group, and
+all but those of the first document repeat a passage.  Windows are dealt to parts by a
+prefix of variable length: one word is enough where few windows start with it, and
+frequent beginnings are split by longer prefixes until a part fits in memory.
 Neighbouring repeated windows join to maximal repeats in the text.
 
-Before suffixes leave a task, each node there keeps only its first document's: the
-others are known to repeat it.  A passage in a third of all documents so costs one
-leaf per task rather than one per document.
+Before windows leave a task, only those of the first document there are kept open: the
+others are known to repeat it.  A passage in a third of all documents so costs one window
+per task rather than one per document.
 """
 
 from __future__ import annotations
