@@ -17,7 +17,7 @@ import datetime as dt
 import inspect
 
 from enrichlab.operators import profile
-from enrichlab.plans import batch, buyers, features, models, reports, requests
+from enrichlab.plans import batch, buyers, features, history, models, reports, requests, star_schema
 from enrichlab.plans import profile as profile_jobs
 from enrichlab.plans.run import AS_OF_CONF, feature_params
 from enrichlab.session import build_session
@@ -25,7 +25,7 @@ from enrichlab.sources.tables import Tables
 from enrichlab.streaming import inbox
 
 TABLE_JOBS = {}
-for _mod in (features, profile_jobs, requests, reports, buyers, models):
+for _mod in (features, profile_jobs, requests, reports, buyers, models, history, star_schema):
     for _name in dir(_mod):
         _fn = getattr(_mod, _name)
         if callable(_fn) and getattr(_fn, "__module__", "") == _mod.__name__ and not _name.startswith("_"):

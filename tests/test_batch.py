@@ -229,3 +229,19 @@ def test_empty_workbook_content_is_reported(spark):
                                   "file_name string, modified_at timestamp, content binary")
     found = inbox_src.scan_requests(files).collect() + inbox_src.scan_responses(files).collect()
     assert [r["error"] for r in found] == ["unreadable"] * 4
+
+
+def test_a_shorter_rerun_leaves_only_its_own_parts(spark, monkeypatch):
+    """A run that stopped before the outbox is repeated over fewer rows."""
+    monkeypatch.setattr(batch, "ROWS_PER_WORKBOOK", 10)
+    monkeypatch.setattr(batch, "read_outbox", lambda spark, paths: None)
+    spark_rows = lambda n: spark.createDataFrame(
+        [("7_ids.xlsx", None, 0, i + 2, str(i + 1)) for i in range(n)],
+        "file_name string, modified_at timestamp, sheet_index int, row_no int, raw_id string")
+    # A made-up form answer.
+    answer = spark.createDataFrame([(1, None, "7", "a@x", "[]")], "response_id long, submitted_at timestamp, request_id string, email string, selection string")
+    t = Tables(spark, data_dir("sf0.001")).replaced(responses=answer)
+    root = tempfile.mkdtemp(prefix="shorter-")
+    for n, sizes in ((25, [10, 10, 5]), (12, [10, 2])):
+        index = batch.run_batch(spark, t, root, FeatureParams(as_of="2025-06-30"), request_rows=spark_rows(n))["exports"].first()
+        assert index.row_count == n and [len(p) - 1 for p in _parts(index.output_path).values()] == sizes
