@@ -40,6 +40,10 @@ TILE = 2048
 COUNTERS = 1 << 22
 #: Rows in which a task's counters are sent.
 SLICES = 64
+#: Classes of set sizes for each step from a set to the largest one that it can be linked with.
+SIZE_STEPS = 8
+#: Most entries of inverted lists that one task sorts.
+RANGE_ENTRIES = 1 << 22
 
 
 def _apart(size: int, other: int, percent: int) -> int:
@@ -116,20 +120,26 @@ def _count(words: int):
     return run
 
 
-def _add_counts(table: pa.Table) -> pa.Table:
-    total = np.zeros(COUNTERS // SLICES, np.int64)
-    for packed in table.column("counts").to_pylist():
-        planes = np.frombuffer(pa.decompress(packed, total.nbytes, "zstd", asbytes=True), np.uint8).reshape(8, -1)
-        total += np.ascontiguousarray(planes.T).view(np.int64).ravel()
+def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds the tasks' counters slice by slice; memory doesn't grow with the number of tasks."""
+    total: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for i, packed in zip(*(batch.column(c).to_pylist() for c in ("slice", "counts")), strict=True):
+            own = total.setdefault(i, np.zeros(COUNTERS // SLICES, np.int64))
+            planes = np.frombuffer(pa.decompress(packed, own.nbytes, "zstd", asbytes=True), np.uint8).reshape(8, -1)
+            own += np.ascontiguousarray(planes.T).view(np.int64).ravel()
     # Past 2**31 texts, all are equally common.
-    return pa.table({"slice": table.column("slice")[:1], "counts": [np.minimum(total, 2**31 - 1).astype(np.int32).tobytes()]})
+    yield pa.RecordBatch.from_arrays([
+        pa.array(list(total), pa.int32()),
+        pa.array([np.minimum(own, 2**31 - 1).astype(np.int32).tobytes() for own in total.values()], pa.binary()),
+    ], names=["slice", "counts"])
 
 
 def common_grams(docs: DataFrame, words: int) -> np.ndarray:
     """How common the n-grams of each counter are in the column `text`."""
     found = (
         docs.select("text").mapInArrow(_count(words), "slice int, counts binary")
-        .groupBy("slice").applyInArrow(_add_counts, "slice int, counts binary").toArrow().to_pylist()
+        .repartition("slice").mapInArrow(_add_counts, "slice int, counts binary").toArrow().to_pylist()
     )
     total = np.zeros((SLICES, COUNTERS // SLICES), np.int32)
     for row in found:
@@ -190,8 +200,14 @@ def _slices(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     ).cast(pa.binary())
 
 
-def _deal(parts: int):
-    """Collects each batch's postings by list range; a set that repeats in the batch counts once."""
+def _size_classes(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Classes of set sizes; those of linked sets are at most `SIZE_STEPS` + 1 apart."""
+    step = max(np.log(100 / percent), 1e-3) / SIZE_STEPS
+    return np.minimum(np.log(np.maximum(sizes, 1)) / step, 2**16 - 1).astype(np.uint16)
+
+
+def _deal(parts: int, percent: int):
+    """Collects each batch's postings by list range."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -199,6 +215,7 @@ def _deal(parts: int):
             lengths = np.diff(np.frombuffer(data.buffers()[1], np.int32)[data.offset : data.offset + len(data) + 1]) // 8
             found = np.frombuffer(b"".join(data.to_pylist()), np.uint64)
             node = np.repeat(batch.column("node").to_numpy(), lengths)
+            sizes = np.repeat(_size_classes(batch.column("n_shingles").to_numpy(), percent), lengths)
             part = (found % np.uint64(parts)).astype(np.uint16 if parts < 1 << 16 else np.int64)
             order = np.argsort(part, kind="stable")
             ends = np.concatenate(([0], np.cumsum(np.bincount(part, minlength=parts))))
@@ -209,20 +226,26 @@ def _deal(parts: int):
                 pa.array(full, pa.int32()),
                 _slices(short[order], ends * 4).take(pa.array(full)),
                 _slices(node[order], ends * 8).take(pa.array(full)),
-            ], names=["part", "signatures", "nodes"])
+                _slices(sizes[order], ends * 2).take(pa.array(full)),
+            ], names=["part", "signatures", "nodes", "sizes"])
 
     return run
 
 
 def _lists(table: pa.Table) -> pa.Table:
-    """The nodes of each inverted list in one range that has two or more; lists of the same nodes get the same name."""
-    found = np.frombuffer(b"".join(table.column("signatures").to_pylist()), np.uint32)
-    node = np.frombuffer(b"".join(table.column("nodes").to_pylist()), np.int64)
-    order = np.lexsort((node, found))
-    found, node = found[order], node[order]
+    """The nodes of each inverted list in one range that has two or more; lists of the same nodes get the same name.
+
+    A list is cut between sets where the next larger one is too large to be linked with any before it.
+    """
+    found, node, size = (
+        np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+        for name, kind in (("signatures", np.uint32), ("nodes", np.int64), ("sizes", np.uint16))
+    )
+    order = np.lexsort((node, size, found))
+    found, node, size = found[order], node[order], size[order].astype(np.int64)
     new = np.concatenate(([True], (found[1:] != found[:-1]) | (node[1:] != node[:-1])))
-    found, node = found[new], node[new]
-    starts = np.flatnonzero(np.concatenate(([True], found[1:] != found[:-1])))
+    found, node, size = found[new], node[new], size[new]
+    starts = np.flatnonzero(np.concatenate(([True], (found[1:] != found[:-1]) | (np.diff(size) > SIZE_STEPS + 1))))
     sizes = np.diff(np.append(starts, len(found)))
     names = np.add.reduceat(mix(node.view(np.uint64)), starts).view(np.int64)
     several = np.repeat(sizes > 1, sizes)
@@ -355,10 +378,11 @@ def jaccard_components(docs: DataFrame, words: int = 3, percent: int = 90, tile:
         docs.select("doc_id", "text"), lambda batch: _nodes(batch, words, percent, common.value),
         [("node", "bigint"), ("n_shingles", "bigint"), ("signatures", "binary"), ("sketch", "binary")], ["doc_id"],
     ).checkpoint()
-    parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    entries = nodes.agg(F.sum(F.length("signatures").cast("long"))).first()[0] or 0
+    parts = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), entries // (8 * RANGE_ENTRIES))
     lists = (
-        nodes.where("n_shingles > 0").select("node", "signatures")
-        .mapInArrow(_deal(parts), "part int, signatures binary, nodes binary")
+        nodes.where("n_shingles > 0").select("node", "n_shingles", "signatures")
+        .mapInArrow(_deal(parts, percent), "part int, signatures binary, nodes binary, sizes binary")
         .groupBy("part").applyInArrow(_lists, "component bigint, node bigint").distinct().checkpoint()
     )
     listed = KeyFilter(lists.select("node").distinct(), "node").likely(nodes.select("node", "sketch"))
