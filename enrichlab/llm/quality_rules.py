@@ -106,36 +106,50 @@ def votes(rules: tuple[Rule, ...] = RULES) -> Column:
     ])
 
 
-def fit_label_model(patterns: list[str], counts: list[int], passes: int = 100) -> np.ndarray:
-    """The posterior probability that a text is good, for each pattern of votes.
+@dataclass(frozen=True)
+class LabelModel:
+    """What the votes say about the rules and about each pattern of votes."""
+
+    quality: np.ndarray  # for each pattern, the probability that the text is good
+    detections: np.ndarray  # for each rule, how often it votes bad on texts with its fault
+    false_alarms: np.ndarray  # and on all others
+
+
+def fit_label_model(patterns: list[str], counts: list[int], passes: int = 1000) -> LabelModel:
+    """Estimate how accurate each rule is and which patterns of votes good texts show.
 
     Bad texts mostly show one fault, so that most rules vote good on them.  The model
     therefore has one class of good texts and, for each rule, one class of texts with
-    its fault.  Expectation-maximisation starts from the rules' own word (a text with
-    bad votes belongs to the classes of those rules) and then estimates how common
-    each class is and how accurate each rule is in it, over the texts where the rule
-    doesn't abstain.  A class keeps its meaning: its own rule finds at least nine in
-    ten of its texts.  A small prior count keeps every vote possible in every class.
+    its fault.  A rule has two accuracies: how often it votes bad on texts with its
+    fault, and how often on any others, over the texts where it doesn't abstain.  The
+    second is what tells an unreliable rule: it also votes bad on texts with other
+    faults, as often as on the rest, while real faults seldom meet.
+
+    Expectation-maximisation starts undecided, with a text that has bad votes half in
+    the good class and half in those of the rules.  Weak prior counts keep every vote
+    possible and favour rules that find their fault.
     """
     table = np.array([[int(v) for v in p] for p in patterns])
     weight = np.array(counts, float)[:, None]
     bad, fine = (table == 0).astype(float), (table == 2).astype(float)
-    share = np.hstack([bad.sum(axis=1, keepdims=True) == 0, bad]).astype(float)
-    share /= share.sum(axis=1, keepdims=True)
-    rules = np.arange(table.shape[1])
+    votes = bad.sum(axis=1, keepdims=True)
+    share = np.hstack([np.where(votes > 0, 0.5, 1.0), bad / np.maximum(2 * votes, 1)])
     for _ in range(passes):
-        found, missed = (weight * share).T @ bad + 0.01, (weight * share).T @ fine + 0.01
-        chance = found / (found + missed)
-        chance[rules + 1, rules] = np.maximum(chance[rules + 1, rules], 0.9)
-        chance = np.clip(chance, 1e-9, 1 - 1e-9)
-        fit = np.log((weight * share).sum(axis=0) + 0.1) + bad @ np.log(chance).T + fine @ np.log(1 - chance).T
+        own = weight * share[:, 1:]
+        others = weight - own
+        detections = ((own * bad).sum(axis=0) + 9) / ((own * (bad + fine)).sum(axis=0) + 10)
+        false_alarms = ((others * bad).sum(axis=0) + 0.01) / ((others * (bad + fine)).sum(axis=0) + 1)
+        clean = bad * np.log(false_alarms) + fine * np.log(1 - false_alarms)
+        faulty = bad * np.log(detections) + fine * np.log(1 - detections)
+        total = clean.sum(axis=1, keepdims=True)
+        fit = np.hstack([total, total - clean + faulty]) + np.log((weight * share).sum(axis=0) + 0.1)
         now = np.exp(fit - fit.max(axis=1, keepdims=True))
         now /= now.sum(axis=1, keepdims=True)
-        done = np.abs(now - share).max() < 1e-6
+        done = np.abs(now - share).max() < 1e-7
         share = now
         if done:
             break
-    return share[:, 0]
+    return LabelModel(share[:, 0], detections, false_alarms)
 
 
 def judge_quality(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -153,7 +167,7 @@ def judge_quality(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     counted = measured.where("n_words > 0").groupBy("votes").count().orderBy("votes").collect()
     quality = F.lit(0.0)
     if counted:
-        good = fit_label_model([r["votes"] for r in counted], [r["count"] for r in counted])
+        good = fit_label_model([r["votes"] for r in counted], [r["count"] for r in counted]).quality
         known = F.create_map(*[F.lit(x) for r, p in zip(counted, good, strict=True) for x in (r["votes"], float(p))])
         quality = F.coalesce(known[F.col("votes")], quality)
     return measured.withColumn("quality", quality).withColumn(

@@ -1,8 +1,9 @@
 """The rules' measures against plain Python, and the verdict against known labels."""
 
-import os
 import re
+from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from enrichlab.llm.quality_rules import fit_label_model, judge_quality
@@ -45,9 +46,21 @@ def test_verdict_agrees_with_labels(spark, sf01):
 
 
 def test_one_fault_outweighs_many_good_votes():
-    good = fit_label_model(["022", "200", "222", "221", "202"], [50, 50, 900, 20, 3])
+    good = fit_label_model(["022", "200", "222", "221", "202"], [50, 50, 900, 20, 3]).quality
     assert good[0] < 0.1 and good[1] < 0.1 and good[2] > 0.9 and good[3] > 0.9
 
 
+def test_an_unreliable_rule_is_overruled():
+    rng = np.random.default_rng(1)
+    fault = rng.choice(5, 20_000, p=[0.8, 0.05, 0.05, 0.05, 0.05])
+    votes = np.where(fault[:, None] == np.arange(1, 6), rng.random((20_000, 5)) < 0.95, rng.random((20_000, 5)) < 0.005)
+    votes[:, 4] = rng.random(20_000) < 0.2  # the last rule votes bad on every fifth text, whatever its quality
+    patterns = Counter("".join("0" if bad else "2" for bad in row) for row in votes)
+    model = fit_label_model(list(patterns), list(patterns.values()))
+    quality = dict(zip(patterns, model.quality))
+    assert abs(model.false_alarms[4] - 0.2) < 0.02 and model.false_alarms[:4].max() < 0.02
+    assert quality["22220"] > 0.8 and all(quality[p] < 0.2 for p in ("02222", "20222", "22022", "22202", "02220"))
+
+
 def test_empty_table(spark):
     assert judge_quality(spark.createDataFrame([], "doc_id long, text string")).collect() == []
