@@ -1,5 +1,6 @@
 """Strict matches against Python's regular expressions; all data here is made up for the test."""
 
+import hashlib
 import re
 
 from enrichlab.llm.personal_data import KINDS, find_personal_data, personal_data_spans
@@ -44,7 +45,9 @@ def test_spans_of_all_documents(spark, sf001):
     assert len(rows) == len(texts)
     for row in rows:
         base = sorted((a, i, b) for i, kind in enumerate(KINDS) for a, b in expected(texts[row.doc_id], kind))
-        assert {f"{KINDS[i]}:{a}:{b}" for a, i, b in base} <= set(row.spans.split(","))
+        listed = [f"{KINDS[i]}:{a}:{b}" for a, i, b in base]
+        assert set(filter(None, listed)) <= set(row.spans.split(","))
+        assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
 
 
 def test_loose_formats_are_added(spark):
