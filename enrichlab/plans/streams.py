@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from enrichlab.plans.run import feature_params
 from enrichlab.session import fresh_work_dir
-from enrichlab.sources.tables import Tables
+from enrichlab.sources.tables import Tables, stream_path
 from enrichlab.streaming import daily_sales, features, inbox
 
 
@@ -18,8 +18,7 @@ def drain_request_inbox(spark: SparkSession, data_dir: str, as_of=None) -> DataF
     """Enrich and announce every request file of the inbox exactly once; returns the outbox."""
     t = Tables(spark, data_dir)
     return inbox.drain_request_inbox(
-        spark, t, data_dir, fresh_work_dir(spark, "inbox"), feature_params(spark, as_of),
-        file_glob="request_rows.parquet",
+        spark, t, stream_path(data_dir, "request_rows"), fresh_work_dir(spark, "inbox"), feature_params(spark, as_of)
     )
 
 

@@ -152,3 +152,28 @@ def test_workbook_inbox_equals_batch_over_the_same_workbooks(spark):
     got = sorted(tuple(r) for r in read_results(spark, OutputPaths(streamed)).collect())
     want = sorted(tuple(r) for r in ref["results"].collect())
     assert got == want and len(got) > 0
+
+
+STREAM_JOBS = {
+    "drain_request_inbox": ("request_rows", None),
+}
+
+
+@pytest.mark.parametrize("job", STREAM_JOBS)
+def test_stream_jobs_read_a_table_kept_as_a_folder_of_files(spark, job):
+    table, sql = STREAM_JOBS[job]
+    d, split = data_dir("sf0.001"), tempfile.mkdtemp(prefix="split-tables-")
+    for name in os.listdir(d):
+        if name != f"{table}.parquet":
+            os.symlink(os.path.join(d, name), os.path.join(split, name))
+    rows = pq.read_table(os.path.join(d, f"{table}.parquet"))
+    os.makedirs(os.path.join(split, f"{table}.parquet"))
+    half = len(rows) // 2
+    for i, part in enumerate((rows[:half], rows[half:])):
+        pq.write_table(part, os.path.join(split, f"{table}.parquet", f"part-{i}.parquet"))
+    got = getattr(streams, job)(spark, split)
+    if sql:
+        assert_same(got, duck(d), sql)
+    else:
+        rejected = {r["file_name"] for r in batch.request_rejects(spark, d).collect()}
+        assert sorted(r["file_name"] for r in got.collect()) == sorted(set(rows["file_name"].to_pylist()) - rejected)
