@@ -33,8 +33,7 @@ def incremental_entity_features(spark: SparkSession, data_dir: str, as_of=None)
     """The per-buyer feature table kept current from streaming sale lines."""
     t = Tables(spark, data_dir)
     return features.run_incremental_features(
-        spark, data_dir, t, fresh_work_dir(spark, "features"), feature_params(spark, as_of),
-        file_glob="sell_out.parquet",
+        spark, stream_path(data_dir, "sell_out"), t, fresh_work_dir(spark, "features"), feature_params(spark, as_of)
     )
 
 
