@@ -25,7 +25,7 @@ def drain_request_inbox(spark: SparkSession, data_dir: str, as_of=None) -> DataF
 def streaming_daily_sales(spark: SparkSession, data_dir: str, late_days: int = 7) -> DataFrame:
     """Daily volume, revenue, lines and late lines, maintained as lines stream in."""
     return daily_sales.run_daily_sales(
-        spark, data_dir, fresh_work_dir(spark, "daily_sales"), late_days, file_glob="sell_out.parquet"
+        spark, stream_path(data_dir, "sell_out"), fresh_work_dir(spark, "daily_sales"), late_days
     )
 
 

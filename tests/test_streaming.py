@@ -157,6 +157,7 @@ def test_workbook_inbox_equals_batch_over_the_same_workbooks(spark):
 STREAM_JOBS = {
     "drain_request_inbox": ("request_rows", None),
     "incremental_entity_features": ("sell_out", features.ENTITY_FEATURES_SQL),
+    "streaming_daily_sales": ("sell_out", streams.DAILY_SALES_SQL),
 }
 
 
