@@ -4,7 +4,9 @@ Comparing every submitted id with every key isn't needed.  Two ids that differ b
 wrong, missing, added or swapped digit become equal when each loses one digit at most.
 So both sides are joined on what is left of them without one digit, leading zeros
 aside, and only these few candidates are compared exactly.  At most about 150 keys share
-such a rest, whatever the size of the master.
+such a rest, whatever the size of the master.  Every key has up to 15 rests, which the
+planner's size estimate leaves out: both sides are merged, so that the driver never
+gathers them for a broadcast.
 """
 
 from __future__ import annotations
@@ -41,10 +43,11 @@ def suggest_keys(requests: DataFrame, master_keys: DataFrame) -> DataFrame:
     """
     ids = requests.where("submitted_id != ''").groupBy("submitted_id", "tax_key").agg(F.count("*").alias("n_rows"))
     # An id without a key stays; a longer one than a key and one more digit can't be one slip away.
-    unmatched = ids.join(master_keys, "tax_key", "left_anti").where(F.length("submitted_id") <= KEY_WIDTH + 1)
+    unmatched = ids.join(master_keys.hint("merge"), "tax_key", "left_anti").where(F.length("submitted_id") <= KEY_WIDTH + 1)
+    rests = master_keys.select(F.col("tax_key").alias("suggested_key"), _rests("tax_key").alias("rest"))
     candidates = (
         unmatched.select("submitted_id", "n_rows", _rests("submitted_id").alias("rest"))
-        .join(master_keys.select(F.col("tax_key").alias("suggested_key"), _rests("tax_key").alias("rest")), "rest")
+        .join(rests.hint("merge"), "rest")
         .select("submitted_id", "n_rows", "suggested_key").distinct()
     )
     least = F.greatest(F.length(F.ltrim("suggested_key", F.lit("0"))), F.lit(1))

@@ -65,3 +65,9 @@ def test_reports_scan_the_sale_lines_once(spark, sf001, capsys):
         capsys.readouterr()
         job(spark, sf001).explain()
         assert capsys.readouterr().out.count("sell_out.parquet") == 1, job.__name__
+
+
+def test_suggested_keys_are_found_without_a_broadcast_of_the_master(spark, sf001, capsys):
+    capsys.readouterr()
+    requests.suggest_tax_ids(spark, sf001).explain()
+    assert "Broadcast" not in capsys.readouterr().out
