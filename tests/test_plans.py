@@ -67,6 +67,14 @@ def test_reports_scan_the_sale_lines_once(spark, sf001, capsys):
         assert capsys.readouterr().out.count("sell_out.parquet") == 1, job.__name__
 
 
+def test_keys_repeated_for_a_join_are_never_broadcast(spark, sf001, capsys):
+    """Their estimated size leaves out the repetition, so that a broadcast could fill the driver."""
+    t = Tables(spark, sf001)
+    capsys.readouterr()
+    sales.lines_of_buyers(t.sell_out, lookups.master_keys(t.entities), FeatureParams(as_of="2025-06-30").as_of).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_suggested_keys_are_found_without_a_broadcast_of_the_master(spark, sf001, capsys):
     capsys.readouterr()
     requests.suggest_tax_ids(spark, sf001).explain()
