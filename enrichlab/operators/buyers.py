@@ -112,9 +112,12 @@ def changed_fields(before: DataFrame, after: DataFrame, fields: list[str]) -> Da
         after.select("tax_key", *fields, F.lit(True).alias("_after"))
     )
 
-    def values(field: str, side):
-        return F.array_sort(F.collect_set(F.when(side, F.struct(field))))
+    def values(field: str, side: str):
+        return F.array_sort(F.array_distinct(F.transform(side, lambda row: F.struct(row[field]))))
 
-    new = F.col("_after")
-    changed = [F.when(values(f, new) != values(f, ~new), F.lit(f)) for f in fields]
-    return rows.groupBy("tax_key").agg(F.array_compact(F.array(*changed)).alias("changed")).where(F.size("changed") > 0)
+    new, row = F.col("_after"), F.struct(*fields)
+    sides = rows.groupBy("tax_key").agg(
+        F.collect_set(F.when(~new, row)).alias("_old"), F.collect_set(F.when(new, row)).alias("_new")
+    )
+    changed = [F.when(values(f, "_old") != values(f, "_new"), F.lit(f)) for f in fields]
+    return sides.select("tax_key", F.array_compact(F.array(*changed)).alias("changed")).where(F.size("changed") > 0)
