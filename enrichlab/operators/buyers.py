@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from enrichlab.functions import dates
 from enrichlab.operators import lookups, sales
+from enrichlab.operators.history import assignment_stretches
 
 
 def buyer_retention(sell_out: DataFrame, as_of: dt.date) -> DataFrame:
@@ -56,25 +57,26 @@ def consultant_sales_history(sell_out: DataFrame, portfolio: DataFrame, as_of: d
     """Monthly sales credited to every consultant who held the buyer on the day of sale.
 
     Lines are summed per buyer and day before the join, so a large buyer brings at
-    most one row per day to it.
+    most one row per day to it.  A consultant's stretches with a buyer don't overlap, so
+    the joined rows need no DISTINCT and shrink at once to one per buyer and month.
     """
     lines = sales.sale_lines(sell_out, as_of, columns=["sale_date", "volume", "revenue"])
     days = lines.groupBy("tax_key", "sale_date").agg(
         F.sum("volume").alias("volume"), F.sum("revenue").alias("revenue"), F.count("*").alias("n_lines")
     )
-    held = lookups.keyed(portfolio).where("consultant IS NOT NULL").select(
-        F.col("tax_key").alias("held_key"), "consultant", "assigned_on", "released_on"
-    ).distinct()
+    held = assignment_stretches(portfolio, as_of).withColumnRenamed("tax_key", "held_key")
     covers = (
-        (F.col("tax_key") == F.col("held_key")) & (F.col("sale_date") >= F.col("assigned_on"))
-        & (F.col("released_on").isNull() | (F.col("sale_date") < F.col("released_on")))
+        (F.col("tax_key") == F.col("held_key")) & (F.col("sale_date") >= F.col("start")) & (F.col("sale_date") < F.col("end"))
     )
-    credited = days.join(held, covers, "left").select(*days.columns, "consultant").distinct()
-    return credited.groupBy(dates.year_month("sale_date").alias("sale_month"), "consultant").agg(
+    sums = [F.sum(c).alias(c) for c in ("volume", "revenue", "n_lines")]
+    credited = days.join(held, covers, "left").groupBy(
+        "tax_key", dates.year_month("sale_date").alias("sale_month"), "consultant"
+    ).agg(*sums)
+    return credited.groupBy("sale_month", "consultant").agg(
         F.sum("volume").cast("decimal(28,3)").alias("volume"),
         F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
         F.sum("n_lines").alias("n_lines"),
-        F.count_distinct("tax_key").alias("n_buyers"),
+        F.count("*").alias("n_buyers"),
     )
 
 

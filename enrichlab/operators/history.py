@@ -45,21 +45,29 @@ def sales_completeness(sell_out: DataFrame, ref_month: int) -> DataFrame:
         (F.coalesce(F.sum("n").over(so_far), F.lit(0)) / F.sum("n").over(Window.partitionBy("month"))).alias("share_loaded"))
 
 
-def assignment_gaps(portfolio: DataFrame, sell_out: DataFrame, as_of: dt.date) -> DataFrame:
-    """Periods in which a business had no consultant after its first one, or several at once, with its sales then."""
+def assignment_stretches(portfolio: DataFrame, as_of: dt.date) -> DataFrame:
+    """The days up to `as_of` on which a consultant held a business: from `start` to before `end`.
+
+    Overlapping and adjoining rows of one consultant make one stretch, so that each day lies in one at most.
+    """
     after = F.lit(as_of + dt.timedelta(days=1))
     held = (
         with_tax_key(portfolio).where("tax_key IS NOT NULL AND consultant IS NOT NULL")
         .select("tax_key", "consultant", F.col("assigned_on").alias("start"), F.least(F.coalesce("released_on", after), after).alias("end"))
         .where("start < end").distinct()
     )
-    # Overlapping and adjoining rows of one consultant make one stretch.
     own = Window.partitionBy("tax_key", "consultant").orderBy("start", "end")
     before = F.max("end").over(own.rowsBetween(Window.unboundedPreceding, -1))
-    stretches = (
+    return (
         held.withColumn("new", F.when(F.col("start") <= before, 0).otherwise(1)).withColumn("stretch", F.sum("new").over(own))
         .groupBy("tax_key", "consultant", "stretch").agg(F.min("start").alias("start"), F.max("end").alias("end"))
     )
+
+
+def assignment_gaps(portfolio: DataFrame, sell_out: DataFrame, as_of: dt.date) -> DataFrame:
+    """Periods in which a business had no consultant after its first one, or several at once, with its sales then."""
+    after = F.lit(as_of + dt.timedelta(days=1))
+    stretches = assignment_stretches(portfolio, as_of)
     # Between two changes the number of consultants stays the same.
     changes = stretches.select("tax_key", F.explode(F.array(
         F.struct(F.col("start").alias("day"), F.lit(1).alias("step")), F.struct(F.col("end").alias("day"), F.lit(-1).alias("step")))).alias("c"))

@@ -2,7 +2,7 @@
 
 import tempfile
 
-from enrichlab.operators import lookups, profile, sales
+from enrichlab.operators import buyers, lookups, profile, sales
 from enrichlab.operators.params import FeatureParams
 from enrichlab.plans import batch, features, reports, requests
 from enrichlab.sources.tables import Tables
@@ -79,3 +79,10 @@ def test_suggested_keys_are_found_without_a_broadcast_of_the_master(spark, sf001
     capsys.readouterr()
     requests.suggest_tax_ids(spark, sf001).explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_consultants_sales_need_no_distinct_after_the_join(spark, sf001, capsys):
+    t = Tables(spark, sf001)
+    capsys.readouterr()
+    buyers.consultant_sales_history(t.sell_out, t.portfolio, FeatureParams(as_of="2025-06-30").as_of).explain("extended")
+    assert "distinct" not in capsys.readouterr().out.split("== Optimized Logical Plan ==")[1]
