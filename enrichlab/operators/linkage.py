@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from enrichlab.functions.keys import with_tax_key
 
 NEIGHBOURS = 20
+#: Within a block, businesses are sorted by these.
+ORDER = ("legal_name", "street", "trade_name", "id")
 #: Compared fields besides the legal name.
 FIELDS = ("trade_name", "contacts", "street", "street_number", "postcode", "district", "city", "segment", "sub_segment")
 
@@ -50,7 +52,12 @@ def _blocks() -> F.Column:
 
 
 def _comparable(records: DataFrame) -> DataFrame:
-    return records.select("id", *[_plain(f).alias(f) for f in ("legal_name", *FIELDS)])
+    """Records as they are compared and shuffled: fields that are only tested for equality become 64-bit hashes."""
+    def short(field: str) -> F.Column:
+        text = _plain(field)
+        return text if field in ORDER else F.when(text.isNotNull(), F.xxhash64(text))
+
+    return records.select("id", *[short(f).alias(f) for f in ("legal_name", *FIELDS)])
 
 
 def random_pairs(records: DataFrame) -> DataFrame:
@@ -63,17 +70,20 @@ def random_pairs(records: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(records: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
-    """Pairs `a` and `b` of records that share a block, the smaller id first, each pair once."""
+    """Pairs of records that share a block, the smaller id first, each pair once: the ids `a.id` and `b.id`, and the `pattern`.
+
+    Fields are compared where two records meet, so that pairs are shuffled without them.
+    """
     plain = _comparable(records)
     one = F.struct("id", "legal_name", *FIELDS)
-    following = Window.partitionBy("block").orderBy("legal_name", "street", "trade_name", "id").rowsBetween(1, neighbours)
+    following = Window.partitionBy("block").orderBy(*ORDER).rowsBetween(1, neighbours)
     met = (
         plain.withColumn("block", F.explode(_blocks()))
         .select(one.alias("a"), F.collect_list(one).over(following).alias("next"))
         .select("a", F.explode("next").alias("b")).where("a.id != b.id")
     )
-    ordered = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))  # structs compare by id first
-    return ordered.dropDuplicates(["a", "b"])
+    first, second = (F.struct(pick("a.id", "b.id").alias("id")) for pick in (F.least, F.greatest))
+    return met.select(first.alias("a"), second.alias("b"), _pattern().alias("pattern")).distinct()
 
 
 def _pattern() -> F.Column:
@@ -119,7 +129,7 @@ def duplicate_records(records: DataFrame, least: float = 0.5) -> DataFrame:
     Returns `id_a`, `id_b` and `p_same`.  Ids are no evidence.  Missing fields count neither
     way, and a record without any block meets no other.
     """
-    pairs = candidate_pairs(records).select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"), _pattern().alias("pattern")).checkpoint()
+    pairs = candidate_pairs(records).select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"), "pattern").checkpoint()
     # At most 4 * 3^9 patterns exist, however many pairs there are.
     counts, apart = (
         {r["pattern"]: r["count"] for r in own.groupBy("pattern").count().orderBy("pattern").collect()}

@@ -33,3 +33,9 @@ def test_nothing_to_learn_from(spark):
     assert learn_patterns({}, {}) == {}
     assert duplicate_records(spark.createDataFrame([], COLUMNS)).collect() == []
     assert duplicate_records(spark.createDataFrame([("1", *[None] * 10), ("2", *[None] * 10)], COLUMNS)).collect() == []
+
+
+def test_pairs_are_shuffled_without_their_fields(spark):
+    pairs = candidate_pairs(spark.createDataFrame([_record(i, contacts="a@x") for i in range(3)], COLUMNS))
+    assert pairs.dtypes == [("a", "struct<id:string>"), ("b", "struct<id:string>"), ("pattern", "string")]
+    assert pairs.count() == 3
