@@ -2,7 +2,7 @@
 
 import tempfile
 
-from enrichlab.operators import buyers, lookups, profile, sales
+from enrichlab.operators import buyers, lookups, models, profile, sales
 from enrichlab.operators.params import FeatureParams
 from enrichlab.plans import batch, features, reports, requests
 from enrichlab.sources.tables import Tables
@@ -81,6 +81,12 @@ def test_suggested_keys_are_found_without_a_broadcast_of_the_master(spark, sf001
     assert "Broadcast" not in capsys.readouterr().out
 
 
+def test_sellers_and_months_are_counted_without_repeating_lines(spark, sf001, capsys):
+    t = Tables(spark, sf001)
+    plan = _plan(models.buyer_features(t.sell_out, t.products, FeatureParams(as_of="2025-06-30")), capsys)
+    assert "Expand" not in plan
+
+
 def test_consultants_sales_need_no_distinct_after_the_join(spark, sf001, capsys):
     t = Tables(spark, sf001)
     capsys.readouterr()
