@@ -3,7 +3,8 @@
 import datetime as dt
 from decimal import Decimal
 
-from enrichlab.operators import buyers
+from enrichlab.operators import buyers, models
+from enrichlab.operators.params import FeatureParams
 from enrichlab.sources.tables import SCHEMAS
 
 AS_OF = dt.date(2025, 6, 30)
@@ -22,3 +23,12 @@ def test_overlapping_assignments_of_one_consultant_credit_a_line_once(spark):
     got = buyers.consultant_sales_history(lines, spark.createDataFrame(held, SCHEMAS["portfolio"]), AS_OF)
     assert {(r.sale_month, r.consultant, r.n_lines, r.n_buyers) for r in got.collect()} == {
         (202501, "A", 2, 1), (202501, "B", 1, 1), (202502, "A", 1, 1)}
+
+
+def test_months_and_sellers_of_the_last_year_are_counted_once(spark):
+    day = dt.date
+    lines = _lines(spark, ("s", day(2024, 6, 30)), ("t", day(2025, 6, 1)), ("s", day(2025, 6, 30)), (None, day(2025, 5, 1)), ("u", day(2024, 6, 29)))
+    products = spark.createDataFrame([(1, "p", "FS", "c")], SCHEMAS["products"])
+    got = models.buyer_features(lines, products, FeatureParams(as_of=AS_OF)).first()
+    assert (got.active_months_12, got.sellers_365d, got.lines_365d, got.lines_total, got.volume_365d) == (3, 2, 4, 5, 8)
+    assert (got.recency_days, got.tenure_days, got.fs_share_365d, got.status_active) == (0, 366, 1, 1)
