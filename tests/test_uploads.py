@@ -6,7 +6,7 @@ from enrichlab.operators.params import FeatureParams
 from enrichlab.plans.batch import OutputPaths, read_results
 from enrichlab.sources.inbox import scan_requests
 from enrichlab.sources.tables import Tables
-from enrichlab.sources.uploads import UploadSource
+from enrichlab.sources.uploads import TASK_BYTES, UploadSource
 from enrichlab.sources.workbooks import workbook_bytes
 from enrichlab.streaming.inbox import answer_uploads
 
@@ -43,6 +43,17 @@ def test_source_returns_every_file_once(spark, tmp_path):
     assert drain() == drain() == ["0 same time.xlsx", "a 1#é%.xlsx", "empty.xlsx", "later.xlsx"]
 
 
+def test_small_files_share_a_task(spark, tmp_path):
+    spark.dataSource.register(UploadSource)
+    for i in range(150):
+        _put(str(tmp_path), f"{i}.xlsx", b"%d" % i, i)
+    _put(str(tmp_path), "large.xlsx", bytes(TASK_BYTES + 1), 1)
+    files = spark.read.format("uploads").load(str(tmp_path))
+    assert files.rdd.getNumPartitions() <= 5
+    sizes = {r.file_name: r.size for r in files.selectExpr("file_name", "length(content) AS size").collect()}
+    assert sizes == {f"{i}.xlsx": len(str(i)) for i in range(150)} | {"large.xlsx": TASK_BYTES + 1}
+
+
 def test_every_upload_has_an_outcome(spark, sf001, tmp_path):
     inbox, out = str(tmp_path / "inbox"), str(tmp_path / "out")
     os.makedirs(inbox)
