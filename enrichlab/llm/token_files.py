@@ -21,6 +21,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,48 +36,94 @@ END_ID = 2
 PASS_RULES = 2048
 LEAST_USES = 16
 LEAST_SAVING = 0.02
-MOST_CACHED = 500_000
+MOST_CACHED = 1_000_000
 #: Spaces between two visible characters: no token of byte-level BPE crosses the start of one.
 BREAK = re.compile(r"(?<=\S) (?=\S)")
 
 
+def joined(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Slices of `data`, one after another."""
+    ends = np.cumsum(sizes)
+    return data[np.repeat(starts - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)]
+
+
 class Encoder:
     """Encodes texts piece by piece and remembers the ids of pieces."""
 
     def __init__(self, specification: str):
         self.tokenizer = Tokenizer.from_str(specification)
-        self.known: dict[str, bytes] = {}
         vocabulary = self.tokenizer.get_vocab()
         self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
         self.opens[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True  # how tokens spell a space
+        self._forget()
+
+    def _forget(self) -> None:
+        """The ids of all known pieces follow each other; `known` numbers the pieces and `bounds` has their places."""
+        self.known: dict[str, int] = {}
+        self.ids, self.bounds = np.zeros(0, "<u4"), np.zeros(1, np.int64)
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode words without spaces together; each one's ids start at a token with a space."""
-        for start in range(0, len(words), 1000):
-            own = words[start : start + 1000]
-            ids = self._ids(" " + " ".join(own))
-            at = [*(4 * np.flatnonzero(self.opens[ids])).tolist(), 4 * len(ids)]
-            data = ids.tobytes()
-            self.known.update(zip(own, [data[a:b] for a, b in zip(at, at[1:])], strict=True))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit numbers, as the tokenizer gives them for the whole text."""
-        split = [t.split(" ") for t in texts]
-        new = set().union(*split).difference(self.known)
-        # Next to other white space, a single space may belong to a longer token.
-        odd = {x for x in new if not x or x[0].isspace() or x[-1].isspace()}
+    def _learn(self, new: list[str]) -> list[int]:
+        """Encode pieces that follow a space, and number them.
+
+        Words without spaces are encoded together, as each one's ids start at a token with a space.
+        """
+        words = [x for x in new if " " not in x and not x[-1].isspace()]
+        others = [x for x in new if " " in x or x[-1].isspace()]
+        together = [self._ids(" " + " ".join(words[i : i + 100])) for i in range(0, len(words), 100)]
+        alone = [self._ids(" " + x) for x in others]
+        ids = np.concatenate([self.ids[:0], *together])
+        ends = np.append(np.flatnonzero(self.opens[ids])[1:], len(ids))[: len(words)]
+        ends = np.concatenate([ends, len(ids) + np.cumsum([len(x) for x in alone], dtype=np.int64)])
+        self.known.update(zip(words + others, range(len(self.known), len(self.known) + len(new)), strict=True))
+        self.bounds = np.concatenate([self.bounds, len(self.ids) + ends])
+        self.ids = np.concatenate([self.ids, ids, *alone])
+        return [self.known[x] for x in new]
+
+    def _numbered(self, split: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The distinct pieces of split texts, their numbers (-1: not known) and which of them each piece is."""
+        pieces = split.flatten().dictionary_encode()
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        return distinct, np.array([self.known.get(x, -1) for x in distinct], np.int64), np.asarray(pieces.indices)
+
+    def encode_together(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, as the tokenizer gives them for each whole text, and the bounds of each text in them."""
+        texts = texts.fill_null("").cast(pa.string())
+        split = pc.split_pattern(texts, " ")
+        distinct, number, which = self._numbered(split)
+        odd = [i for i in np.flatnonzero(number < 0).tolist() if not (x := distinct[i]) or x[0].isspace() or x[-1].isspace()]
         if odd:
-            split = [own if odd.isdisjoint(own) else BREAK.split(t) for t, own in zip(texts, split, strict=True)]
-            new = set().union(*split).difference(self.known)
+            # Next to other white space, a single space may belong to a longer token.
+            rows = np.unique(np.searchsorted(split.offsets, np.flatnonzero(np.isin(which, odd)), "right") - 1)
+            again = pa.array([BREAK.split(x) for x in texts.take(pa.array(rows)).to_pylist()], split.type)
+            order = np.arange(len(texts))
+            order[rows] = len(texts) + np.arange(len(rows))
+            split = pa.concat_arrays([split, again]).take(pa.array(order))
+            distinct, number, which = self._numbered(split)
+        offsets = np.asarray(split.offsets)
+        follows = np.ones(len(which), bool)
+        follows[offsets[:-1]] = False  # no space stands before the first piece of a text
+        used = np.bincount(which[follows], minlength=len(distinct)) > 0
+        new = np.flatnonzero(used & (number < 0))
         if len(self.known) + len(new) > MOST_CACHED:
-            self.known = {}
-            new = set().union(*split)
-        self._learn([x for x in new if " " not in x and x and not x[0].isspace() and not x[-1].isspace()])
-        self.known.update((x, self._ids(" " + x).tobytes()) for x in new.difference(self.known) if x)
-        return [self._ids(own[0]).tobytes() + b"".join(map(self.known.__getitem__, own[1:])) for own in split]
+            self._forget()
+            new = np.flatnonzero(used)
+            number[:] = -1
+        number[new] = self._learn([distinct[i] for i in new.tolist()])
+        first = [self._ids(distinct[i]) for i in which[offsets[:-1]].tolist()]
+        piece = number[which]
+        piece[offsets[:-1]] = len(self.known) + np.arange(len(first))
+        bounds = np.concatenate([self.bounds, len(self.ids) + np.cumsum([len(x) for x in first], dtype=np.int64)])
+        sizes = np.diff(bounds)[piece]
+        ids = joined(np.concatenate([self.ids, *first]), bounds[piece], sizes)
+        return ids, np.concatenate(([0], np.cumsum(sizes)))[offsets]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit numbers."""
+        ids, bounds = self.encode_together(pa.array(texts, pa.string()))
+        return [ids[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
 
 
 @lru_cache(1)
@@ -130,10 +177,13 @@ def compress(ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def expansions(rules: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray]:
     """All ids that each new symbol stands for, one after another, and their lengths."""
-    known: list[np.ndarray] = []
-    for pair in rules:
-        known.append(np.concatenate([known[s - first] if s >= first else np.array([s], "<u4") for s in pair.astype(np.int64)]))
-    return np.concatenate(known) if known else np.zeros(0, "<u4"), np.array([len(k) for k in known], "<u4")
+    data, known = rules.astype("<u4").tobytes(), []
+    for at, (left, right) in enumerate(rules.tolist()):
+        known.append(
+            (known[left - first] if left >= first else data[8 * at : 8 * at + 4])
+            + (known[right - first] if right >= first else data[8 * at + 4 : 8 * at + 8])
+        )
+    return np.frombuffer(b"".join(known), "<u4"), np.array([len(k) // 4 for k in known], "<u4")
 
 
 def decode(sequence: np.ndarray, expanded: np.ndarray, lengths: np.ndarray, first: int) -> np.ndarray:
@@ -155,10 +205,9 @@ def _write_shards(specification: Broadcast, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = encoder_for(specification.value), TaskContext.get().partitionId()
         for number, batch in enumerate(pieces(batches)):
-            end = np.array([end_id], "<u4").tobytes()
-            texts = [x + end for x in encoder.encode([t or "" for t in batch.column("text").to_pylist()])]
-            bounds = np.cumsum([0, *map(len, texts)]) // 4
-            sequence, places, rules, first = compress(np.frombuffer(b"".join(texts), "<u4"), bounds)
+            ids, bounds = encoder.encode_together(batch.column("text"))
+            ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+            sequence, places, rules, first = compress(ids, bounds)
             row = {
                 "shard": part << 33 | number, "n_tokens": int(bounds[-1]), "doc_ids": batch.column("doc_id").to_pylist(),
                 "places": places.tolist(), "first_symbol": first, "rules": rules.tobytes(),

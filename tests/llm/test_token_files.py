@@ -5,11 +5,13 @@ import zlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from enrichlab.llm import token_files
 from enrichlab.llm.tables import read
 from enrichlab.llm.token_files import Encoder, compress, decode, expansions, summarize_token_files, write_token_files
 
@@ -28,6 +30,14 @@ def test_pieces_give_the_ids_of_the_whole_text(tools, text):
     assert list(np.frombuffer(encoder.encode([text])[0], "<u4")) == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_ids_stay_right_when_pieces_are_forgotten(tools, monkeypatch):
+    monkeypatch.setattr(token_files, "MOST_CACHED", 6)
+    encoder, plain = Encoder(Path(PATH).read_text()), tools[1]
+    for texts in (["one two three", None, "two  two\n"], ["four five six seven", "", " one"], ["seven eight two three", "x\n y \n", "six one"]):
+        ids, bounds = encoder.encode_together(pa.array(texts, pa.large_string()))
+        assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_compression_round_trip(seed):
     rng = np.random.default_rng(seed)
