@@ -15,8 +15,9 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -26,9 +27,10 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from enrichlab.llm.tables import read
-from enrichlab.llm.words import pieces
+from enrichlab.llm.words import pieces, text_buffer
 from enrichlab.session import fresh_work_dir
 
 END_ID = 2
@@ -37,8 +39,19 @@ PASS_RULES = 2048
 LEAST_USES = 16
 LEAST_SAVING = 0.02
 MOST_CACHED = 1_000_000
+#: Length of the hashes by which pairs are counted.
+SLOT_BITS = 18
 #: Spaces between two visible characters: no token of byte-level BPE crosses the start of one.
 BREAK = re.compile(r"(?<=\S) (?=\S)")
+#: Latin and Cyrillic letters, as every version of Unicode has them.
+LETTERS = "".join(chr(x) for x in (*range(0x250), *range(0x400, 0x482)) if chr(x).isalpha())
+#: How tokens spell bytes, and a space among them.
+BYTES, SPACE = ByteLevel(add_prefix_space=False, use_regex=False), "\u0120"
+
+
+def flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of the lists, one after another, and the bounds of each list in them."""
+    return np.fromiter(chain.from_iterable(lists), "<u4"), np.cumsum([0, *map(len, lists)])
 
 
 def joined(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -47,77 +60,107 @@ def joined(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarra
     return data[np.repeat(starts - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)]
 
 
-class Encoder:
-    """Encodes texts piece by piece and remembers the ids of pieces."""
+class Remembered:
+    """Strings and their ids, each encoded once until too many are known.
 
-    def __init__(self, specification: str):
-        self.tokenizer = Tokenizer.from_str(specification)
-        vocabulary = self.tokenizer.get_vocab()
-        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.opens[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True  # how tokens spell a space
+    The ids of all known strings follow each other; `known` numbers the strings and `bounds` has their places.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
+        self.encode = encode
         self._forget()
 
     def _forget(self) -> None:
-        """The ids of all known pieces follow each other; `known` numbers the pieces and `bounds` has their places."""
         self.known: dict[str, int] = {}
         self.ids, self.bounds = np.zeros(0, "<u4"), np.zeros(1, np.int64)
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+    def places(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of each string start in `ids`, and how many they are."""
+        strings = strings.dictionary_encode()
+        distinct = strings.dictionary.to_numpy(zero_copy_only=False).tolist()
+        number = np.array([self.known.get(x, -1) for x in distinct], np.int64)
+        new = np.flatnonzero(number < 0)
+        if len(self.known) + len(new) > MOST_CACHED:
+            self._forget()
+            new = np.arange(len(distinct))
+        unknown, numbers = [distinct[i] for i in new.tolist()], range(len(self.known), len(self.known) + len(new))
+        number[new] = numbers
+        self.known.update(zip(unknown, numbers, strict=True))
+        ids, bounds = flat(self.encode(unknown))
+        self.bounds = np.concatenate([self.bounds, len(self.ids) + bounds[1:]])
+        self.ids = np.concatenate([self.ids, ids])
+        number = number[np.asarray(strings.indices)]
+        return self.bounds[number], self.bounds[number + 1] - self.bounds[number]
+
 
-    def _learn(self, new: list[str]) -> list[int]:
-        """Encode pieces that follow a space, and number them.
+class Encoder:
+    """Encodes texts word by word and remembers the ids of words."""
 
-        Words without spaces are encoded together, as each one's ids start at a token with a space.
+    def __init__(self, specification: str):
+        self.tokenizer = Tokenizer.from_str(specification)
+        self.words, self.others = Remembered(self._merged), Remembered(self._encoded)
+
+    def _encoded(self, texts: list[str]) -> list[list[int]]:
+        return [self.tokenizer.encode(x, add_special_tokens=False).ids for x in texts]
+
+    def _merged(self, words: list[str]) -> list[list[int]]:
+        """The ids of words that follow a space: letters are never split, so their bytes can be merged at once."""
+        merge = self.tokenizer.model.tokenize
+        foreign = " ".join(x for x in words if not x.isascii())
+        spelled = iter(BYTES.pre_tokenize_str(" " + foreign)[0][0].split(SPACE)[1:])
+        return [[token.id for token in merge(SPACE + (x if x.isascii() else next(spelled)))] for x in words]
+
+    def _after_space(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of pieces that follow a space, and each one's bounds.
+
+        The letters that a piece starts with are encoded apart from the rest: no token
+        crosses from a letter to a digit, a mark or white space.
         """
-        words = [x for x in new if " " not in x and not x[-1].isspace()]
-        others = [x for x in new if " " in x or x[-1].isspace()]
-        together = [self._ids(" " + " ".join(words[i : i + 100])) for i in range(0, len(words), 100)]
-        alone = [self._ids(" " + x) for x in others]
-        ids = np.concatenate([self.ids[:0], *together])
-        ends = np.append(np.flatnonzero(self.opens[ids])[1:], len(ids))[: len(words)]
-        ends = np.concatenate([ends, len(ids) + np.cumsum([len(x) for x in alone], dtype=np.int64)])
-        self.known.update(zip(words + others, range(len(self.known), len(self.known) + len(new)), strict=True))
-        self.bounds = np.concatenate([self.bounds, len(self.ids) + ends])
-        self.ids = np.concatenate([self.ids, ids, *alone])
-        return [self.known[x] for x in new]
-
-    def _numbered(self, split: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
-        """The distinct pieces of split texts, their numbers (-1: not known) and which of them each piece is."""
-        pieces = split.flatten().dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        return distinct, np.array([self.known.get(x, -1) for x in distinct], np.int64), np.asarray(pieces.indices)
+        data, offsets = text_buffer(pieces)
+        rest = np.asarray(pc.binary_length(pc.utf8_ltrim(pieces, LETTERS)))
+        cut = offsets[1:] - rest
+        follows = np.append(data, 0)[cut]  # the first byte after the letters
+        apart = (cut > offsets[:-1]) & ((rest == 0) | (follows < 128))
+        halves = np.append(np.stack([offsets[:-1], cut], axis=1).ravel(), offsets[-1:])
+        halves = pa.LargeStringArray.from_buffers(len(halves) - 1, pa.py_buffer(halves), pa.py_buffer(data))
+        chosen = 2 * np.arange(len(pieces))
+        starts, sizes = np.zeros((2, len(pieces), 2), np.int64)
+        starts[apart, 0], sizes[apart, 0] = self.words.places(halves.take(pa.array(chosen[apart])))
+        rests = halves.take(pa.array(chosen[apart] + 1))
+        whole = pc.binary_join_element_wise("", pieces.filter(pa.array(~apart)), " ").cast(rests.type)
+        order = np.concatenate([np.flatnonzero(apart), np.flatnonzero(~apart)])
+        starts[order, 1], sizes[order, 1] = self.others.places(pa.concat_arrays([rests, whole]))
+        starts[:, 1] += len(self.words.ids)
+        ids = joined(np.concatenate([self.words.ids, self.others.ids]), starts.ravel(), sizes.ravel())
+        return ids, np.concatenate(([0], np.cumsum(sizes.sum(axis=1))))
 
     def encode_together(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, as the tokenizer gives them for each whole text, and the bounds of each text in them."""
         texts = texts.fill_null("").cast(pa.string())
         split = pc.split_pattern(texts, " ")
-        distinct, number, which = self._numbered(split)
-        odd = [i for i in np.flatnonzero(number < 0).tolist() if not (x := distinct[i]) or x[0].isspace() or x[-1].isspace()]
-        if odd:
+        pieces = split.flatten().dictionary_encode()
+        inner = np.asarray(pc.binary_length(pc.utf8_trim_whitespace(pieces.dictionary)))
+        odd = (inner == 0) | (inner < np.asarray(pc.binary_length(pieces.dictionary)))
+        if odd.any():
             # Next to other white space, a single space may belong to a longer token.
-            rows = np.unique(np.searchsorted(split.offsets, np.flatnonzero(np.isin(which, odd)), "right") - 1)
+            rows = np.unique(np.searchsorted(split.offsets, np.flatnonzero(odd[np.asarray(pieces.indices)]), "right") - 1)
             again = pa.array([BREAK.split(x) for x in texts.take(pa.array(rows)).to_pylist()], split.type)
             order = np.arange(len(texts))
             order[rows] = len(texts) + np.arange(len(rows))
             split = pa.concat_arrays([split, again]).take(pa.array(order))
-            distinct, number, which = self._numbered(split)
-        offsets = np.asarray(split.offsets)
-        follows = np.ones(len(which), bool)
-        follows[offsets[:-1]] = False  # no space stands before the first piece of a text
-        used = np.bincount(which[follows], minlength=len(distinct)) > 0
-        new = np.flatnonzero(used & (number < 0))
-        if len(self.known) + len(new) > MOST_CACHED:
-            self._forget()
-            new = np.flatnonzero(used)
-            number[:] = -1
-        number[new] = self._learn([distinct[i] for i in new.tolist()])
-        first = [self._ids(distinct[i]) for i in which[offsets[:-1]].tolist()]
-        piece = number[which]
-        piece[offsets[:-1]] = len(self.known) + np.arange(len(first))
-        bounds = np.concatenate([self.bounds, len(self.ids) + np.cumsum([len(x) for x in first], dtype=np.int64)])
+            pieces = split.flatten().dictionary_encode()
+        offsets, piece = np.asarray(split.offsets), np.array(pieces.indices, np.int64)
+        heads = offsets[:-1]  # no space stands before the first piece of a text
+        first, first_bounds = flat(self._encoded(pieces.dictionary.take(pa.array(piece[heads])).to_pylist()))
+        follows = np.ones(len(piece), bool)
+        follows[heads] = False
+        used = np.bincount(piece[follows], minlength=len(pieces.dictionary)) > 0
+        ids, bounds = self._after_space(pieces.dictionary.filter(pa.array(used)))
+        piece = (np.cumsum(used) - 1)[piece]
+        piece[heads] = len(bounds) - 1 + np.arange(len(heads))
+        bounds = np.concatenate([bounds, len(ids) + first_bounds[1:]])
         sizes = np.diff(bounds)[piece]
-        ids = joined(np.concatenate([self.ids, *first]), bounds[piece], sizes)
+        ids = joined(np.concatenate([ids, first]), bounds[piece], sizes)
         return ids, np.concatenate(([0], np.cumsum(sizes)))[offsets]
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -132,6 +175,11 @@ def encoder_for(specification: str) -> Encoder:
     return Encoder(specification)
 
 
+def slots_of(pairs: np.ndarray) -> np.ndarray:
+    """A short hash of each pair."""
+    return ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).view(np.int64)
+
+
 def compress(ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
     """Re-Pair over documents at `bounds`: the sequence, its bounds, the rules' pairs and the first new symbol."""
     first = int(ids.max()) + 1 if len(ids) else 0
@@ -141,21 +189,30 @@ def compress(ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
     symbols = first
     while len(sequence) > 1:
         pairs = sequence[:-1] << np.uint64(32) | sequence[1:]
-        ordered = np.sort(pairs[~last[:-1]])
-        head = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1]))) if len(ordered) else np.zeros(0, np.int64)
-        uses = np.diff(np.append(head, len(ordered)))
-        often = np.flatnonzero(uses >= LEAST_USES)
+        # Pairs are first counted by a short hash, so that only those that may be frequent are sorted.
+        slot = slots_of(pairs)
+        slot[last[:-1]] = 1 << SLOT_BITS  # no pair crosses the end of a document
+        slots = np.bincount(slot, minlength=(1 << SLOT_BITS) + 1)
+        slots[-1] = 0
+        least = max(LEAST_USES, int(np.partition(slots, -PASS_RULES)[-PASS_RULES]) * 3 // 4)
+        while True:
+            at = np.flatnonzero((slots >= least)[slot])
+            found, uses = np.unique(pairs[at], return_counts=True)
+            often = np.flatnonzero(uses >= least)
+            if len(often) >= PASS_RULES or least == LEAST_USES:
+                break
+            least = max(LEAST_USES, least // 2)
         if len(often) > PASS_RULES:
             often = often[np.argsort(-uses[often], kind="stable")[:PASS_RULES]]
-        chosen = np.sort(ordered[head[often]])
-        if not len(chosen):
+        if not len(often):
             break
-        # A small table of hashed pairs rules out most positions before the exact look-up.
-        slot = (pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(48)
-        likely = np.zeros(1 << 16, bool)
-        likely[(chosen * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(48)] = True
-        at = np.flatnonzero(likely[slot] & ~last[:-1])
-        rule = np.minimum(np.searchsorted(chosen, pairs[at]), len(chosen) - 1)
+        # Of pairs with the same hash, one becomes a symbol now and the others in later passes.
+        chosen = found[often]
+        own, at_first = np.unique(slots_of(chosen), return_index=True)
+        chosen = chosen[at_first]
+        rule_of = np.zeros(len(slots), np.int64)
+        rule_of[own] = np.arange(len(chosen))
+        rule = rule_of[slot[at]]
         same = chosen[rule] == pairs[at]
         at, rule = at[same], rule[same]
         # Of overlapping pairs in a row, every other one is replaced.

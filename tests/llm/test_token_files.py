@@ -38,6 +38,14 @@ def test_ids_stay_right_when_pieces_are_forgotten(tools, monkeypatch):
         assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
+def test_a_word_is_encoded_once_whatever_follows_it(tools):
+    encoder, plain = Encoder(Path(PATH).read_text()), tools[1]
+    text = "A word word, word. word's word\nword2 größe größe! e\u0301, 漢字, a漢 x<|endoftext|>y 5th -- <|endoftext|> слово; ß"
+    ids, _ = encoder.encode_together(pa.array([text, text]))
+    assert ids.tolist() == 2 * plain.encode(text, add_special_tokens=False).ids
+    assert sorted(encoder.words.known) == sorted(["word", "größe", "x", "слово", "ß"])
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_compression_round_trip(seed):
     rng = np.random.default_rng(seed)
